@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from teranga.operators.messages import judge_payment_messages, to_stored_payments
+from teranga.operators.messages import judge_payment_messages, stored_payment_columns
 
 ARRIVAL_ORDER = ("kafka_ts", "kafka_partition", "kafka_offset")
 
@@ -43,11 +43,10 @@ def first_valid_arrivals(judged: DataFrame) -> DataFrame:
     times is reduced map-side before the shuffle.
     """
     valid = judged.where("is_valid")
-    rows = to_stored_payments(valid)
     staged = valid.select(
         "transaction_id",
         F.struct(*[F.col(c) for c in ARRIVAL_ORDER]).alias("_order"),
-        F.struct(*[rows[c] for c in rows.columns]).alias("_row"),
+        F.struct(*stored_payment_columns()).alias("_row"),
     )
     winners = staged.groupBy("transaction_id").agg(F.min_by("_row", "_order").alias("_row"))
     return winners.select("_row.*")

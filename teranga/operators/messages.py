@@ -163,26 +163,31 @@ def payment_message_validation(landed: DataFrame) -> DataFrame:
     )
 
 
-def to_stored_payments(valid: DataFrame) -> DataFrame:
-    """Valid decoded messages as rows of the payment table.
+def stored_payment_columns() -> list[Column]:
+    """Expressions turning decoded payment messages into rows of the payment table.
 
     Text as sent, ``montant`` the JSON number rounded half away from zero to
     2 places, the event time parsed with any zone offset ignored, and
     ``created_at`` the message's arrival time.
     """
-    return valid.select(
-        "transaction_id",
+    return [
+        F.col("transaction_id"),
         F.round("_montant_exact", 2).cast(schemas.MONEY).alias("montant"),
-        "devise",
-        "methode_paiement",
-        "numero_telephone",
-        "pays",
+        F.col("devise"),
+        F.col("methode_paiement"),
+        F.col("numero_telephone"),
+        F.col("pays"),
         parse_iso_timestamp(F.col("timestamp_transaction")).alias("timestamp_transaction"),
-        "statut",
-        "client_id",
-        "produit_id",
+        F.col("statut"),
+        F.col("client_id"),
+        F.col("produit_id"),
         F.col("kafka_ts").alias("created_at"),
-    )
+    ]
+
+
+def to_stored_payments(valid: DataFrame) -> DataFrame:
+    """Valid decoded messages as rows of the payment table (see :func:`stored_payment_columns`)."""
+    return valid.select(*stored_payment_columns())
 
 
 def decode_rate_fields(msgs: DataFrame) -> DataFrame:
