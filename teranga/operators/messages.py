@@ -62,15 +62,24 @@ def _json_type(value: Column, key: str) -> Column:
     return F.schema_of_variant(F.variant_get(value, f"$.{key}", "variant"))
 
 
-def _parse_object(msgs: DataFrame) -> DataFrame:
-    """Parse ``msg_value`` once; ``parsed`` is true for a JSON object.
+def _parse_object(msgs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Parse ``msg_value`` once and type each of ``keys``.
 
-    Valid JSON whose first character is ``{`` is an object, which is much
-    cheaper to test than the type of the whole parsed value.
+    Adds ``_v`` (the parsed value), ``parsed`` (true for a JSON object: valid
+    JSON whose first character is ``{``, much cheaper to test than the type of
+    the whole value) and ``_t_<key>`` for each key.
+
+    These come out of a one-row ``inline`` generator.  Its outputs are new
+    attributes, so a later filter on validity or on a decoded field stays
+    above it; pushed below, the optimizer would substitute the parse into
+    every reference of the filter and parse each message dozens of times.
     """
-    parsed = msgs.withColumn("_v", F.try_parse_json("msg_value"))
-    is_object = F.col("_v").isNotNull() & F.col("msg_value").rlike(r"^\s*\{")
-    return parsed.withColumn("parsed", F.coalesce(is_object, F.lit(False)))
+    with_value = msgs.select(*msgs.columns, F.try_parse_json("msg_value").alias("_v"))
+    value = F.col("_v")
+    is_object = F.coalesce(value.isNotNull() & F.col("msg_value").rlike(r"^\s*\{"), F.lit(False))
+    types = [F.when(is_object, _json_type(value, k)).alias(f"_t_{k}") for k in keys]
+    typed = F.inline(F.array(F.struct(is_object.alias("parsed"), *types)))
+    return with_value.select(*msgs.columns, "_v", typed)
 
 
 def _text(key: str) -> Column:
@@ -89,11 +98,7 @@ def decode_payment_fields(msgs: DataFrame) -> DataFrame:
     sent, ``montant`` as a double, ``timestamp_transaction`` as text) and
     ``_montant_exact``, the JSON number as an exact decimal.
     """
-    df = _parse_object(msgs)
-    df = df.select(
-        "*",
-        *[F.when(F.col("parsed"), _json_type(F.col("_v"), k)).alias(f"_t_{k}") for k in PAYMENT_KEYS],
-    )
+    df = _parse_object(msgs, PAYMENT_KEYS)
     present = F.array_compact(F.array(*[F.when(F.col(f"_t_{k}").isNotNull(), F.lit(k)) for k in sorted(PAYMENT_KEYS)]))
     fields = {k: _text(k) for k in PAYMENT_TEXT_KEYS}
     fields["montant"] = F.when(_is_number("montant"), F.try_variant_get("_v", "$.montant", "double"))
@@ -192,9 +197,8 @@ def to_stored_payments(valid: DataFrame) -> DataFrame:
 
 def decode_rate_fields(msgs: DataFrame) -> DataFrame:
     """Decode rate messages, applying defaults for absent keys; keeps internal columns."""
-    df = _parse_object(msgs)
     keys = ("devise_source", "devise_cible", "taux", "timestamp", "source")
-    df = df.select("*", *[F.when(F.col("parsed"), _json_type(F.col("_v"), k)).alias(f"_t_{k}") for k in keys])
+    df = _parse_object(msgs, keys)
     texts = {}
     for key, default in RATE_TEXT_DEFAULTS.items():
         texts[key] = F.when(F.col("parsed"), F.when(F.col(f"_t_{key}").isNull(), F.lit(default)).otherwise(_text(key)))
