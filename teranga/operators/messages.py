@@ -1,8 +1,8 @@
 """Decoding and validation of landed payment and exchange-rate messages.
 
-Each message value is parsed once into Spark's VARIANT type.  That keeps the
-distinctions the stored tables need and that a schema-driven ``from_json``
-loses: an absent key versus an explicit JSON null, and a JSON number versus a
+Each message value is parsed once, every key read as Spark's VARIANT type.
+That keeps the distinctions the stored tables need and that typed fields
+lose: an absent key versus an explicit JSON null, and a JSON number versus a
 quoted number.  Every check is a Column expression, so a bad message yields a
 ``reasons`` array instead of stopping the job.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from teranga import schemas
 from teranga.functions.expressions import fits_decimal, parse_iso_timestamp
@@ -57,34 +58,39 @@ def distinct_messages(landed: DataFrame) -> DataFrame:
     return landed.distinct()
 
 
-def _json_type(value: Column, key: str) -> Column:
-    """Variant type name of ``key`` in a parsed object; NULL when the key is absent, 'VOID' for JSON null."""
-    return F.schema_of_variant(F.variant_get(value, f"$.{key}", "variant"))
-
-
 def _parse_object(msgs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Parse ``msg_value`` once and type each of ``keys``.
 
-    Adds ``_v`` (the parsed value), ``parsed`` (true for a JSON object: valid
-    JSON whose first character is ``{``, much cheaper to test than the type of
-    the whole value) and ``_t_<key>`` for each key.
-
-    These come out of a one-row ``inline`` generator.  Its outputs are new
-    attributes, so a later filter on validity or on a decoded field stays
-    above it; pushed below, the optimizer would substitute the parse into
-    every reference of the filter and parse each message dozens of times.
+    ``from_json`` with one VARIANT field per key reads the object in a single
+    pass: an absent key gives SQL NULL, a JSON null a variant null, and a
+    repeated key its last value.  Adds ``_j`` (the per-key values),
+    ``parsed`` (true for a well-formed JSON object) and ``_t_<key>``, the
+    value's type name ('STRING', 'DECIMAL(9,2)', 'VOID' for null, ...).
+
+    ``parsed`` and the types come out of a one-row ``inline`` generator.  Its
+    outputs are new attributes, so a later filter on validity or on a decoded
+    field stays above it; pushed below, the optimizer would substitute the
+    parse into every reference of the filter and parse each message many
+    times over.
     """
-    with_value = msgs.select(*msgs.columns, F.try_parse_json("msg_value").alias("_v"))
-    value = F.col("_v")
-    is_object = F.coalesce(value.isNotNull() & F.col("msg_value").rlike(r"^\s*\{"), F.lit(False))
-    types = [F.when(is_object, _json_type(value, k)).alias(f"_t_{k}") for k in keys]
+    schema = T.StructType([*(T.StructField(k, T.VariantType()) for k in keys), T.StructField("_corrupt", T.StringType())])
+    options = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+    with_value = msgs.select(*msgs.columns, F.from_json("msg_value", schema, options).alias("_j"))
+    is_object = F.coalesce(
+        F.col("msg_value").rlike(r"^\s*\{") & F.col("_j").isNotNull() & F.col("_j._corrupt").isNull(), F.lit(False)
+    )
+    types = [F.when(is_object, F.schema_of_variant(F.col(f"_j.{k}"))).alias(f"_t_{k}") for k in keys]
     typed = F.inline(F.array(F.struct(is_object.alias("parsed"), *types)))
-    return with_value.select(*msgs.columns, "_v", typed)
+    return with_value.select(*msgs.columns, "_j", typed)
+
+
+def _value(key: str, type_name: str) -> Column:
+    return F.try_variant_get(F.col(f"_j.{key}"), "$", type_name)
 
 
 def _text(key: str) -> Column:
     """The key's JSON string exactly; NULL for an absent key, JSON null or a non-string value."""
-    return F.when(F.col(f"_t_{key}") == "STRING", F.try_variant_get("_v", f"$.{key}", "string"))
+    return F.when(F.col(f"_t_{key}") == "STRING", _value(key, "string"))
 
 
 def _is_number(key: str) -> Column:
@@ -101,14 +107,14 @@ def decode_payment_fields(msgs: DataFrame) -> DataFrame:
     df = _parse_object(msgs, PAYMENT_KEYS)
     present = F.array_compact(F.array(*[F.when(F.col(f"_t_{k}").isNotNull(), F.lit(k)) for k in sorted(PAYMENT_KEYS)]))
     fields = {k: _text(k) for k in PAYMENT_TEXT_KEYS}
-    fields["montant"] = F.when(_is_number("montant"), F.try_variant_get("_v", "$.montant", "double"))
+    fields["montant"] = F.when(_is_number("montant"), _value("montant", "double"))
     return df.select(
         *MESSAGE_META,
         "msg_value",
         "parsed",
         F.when(F.col("parsed"), present).otherwise(F.array().cast("array<string>")).alias("present_keys"),
         *[fields[k].alias(k) for k in PAYMENT_KEYS],
-        F.when(_is_number("montant"), F.try_variant_get("_v", "$.montant", EXACT_NUMBER)).alias("_montant_exact"),
+        F.when(_is_number("montant"), _value("montant", EXACT_NUMBER)).alias("_montant_exact"),
         *[F.col(f"_t_{k}") for k in PAYMENT_KEYS],
     )
 
@@ -204,10 +210,10 @@ def decode_rate_fields(msgs: DataFrame) -> DataFrame:
         texts[key] = F.when(F.col("parsed"), F.when(F.col(f"_t_{key}").isNull(), F.lit(default)).otherwise(_text(key)))
     rate_text = _text("taux")
     rate_text_ok = F.coalesce(rate_text.rlike(PLAIN_DECIMAL_PATTERN), F.lit(False))
-    taux = F.when(_is_number("taux"), F.try_variant_get("_v", "$.taux", "double")).when(
+    taux = F.when(_is_number("taux"), _value("taux", "double")).when(
         rate_text_ok, rate_text.try_cast("double")
     )
-    exact = F.when(_is_number("taux"), F.try_variant_get("_v", "$.taux", EXACT_NUMBER)).when(
+    exact = F.when(_is_number("taux"), _value("taux", EXACT_NUMBER)).when(
         rate_text_ok, rate_text.try_cast(EXACT_NUMBER)
     )
     collected = F.when(
