@@ -21,10 +21,21 @@ def dated_path(root: str, prefix: str, day: str) -> str:
     return f"{root.rstrip('/')}/{prefix}/year={year}/month={month}/day={dd}"
 
 
+# Text exports keep values as stored: timestamps to the microsecond and text
+# with its leading and trailing spaces (the CSV writer trims them by default).
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def _writer(df: DataFrame, fmt: str):
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        return writer.option("header", "true").format("csv")
+        return writer.options(**CSV_OPTIONS).format("csv")
     if fmt == "json":
         return writer.options(**JSON_OPTIONS).format("json")
     return writer.format(fmt)
@@ -40,10 +51,12 @@ def write_dated(df: DataFrame, root: str, prefix: str, day: str, fmt: str = "csv
 def write_dated_partitions(df: DataFrame, date_col: str, root: str, prefix: str, fmt: str = "csv", order: list[str] | None = None) -> str:
     """Write rows of many days into their dated folders in one job.
 
-    Rows are range-partitioned on ``order`` (defaulting to the date) and
-    sorted within partitions, so a busy day is spread over several tasks and
-    each part file is in order; part numbers follow the range order.  Only the
-    days present in ``df`` are replaced.
+    Rows are range-partitioned on ``order`` (defaulting to the date), so a
+    busy day is spread over several tasks and part numbers follow time.
+    Within a task rows are sorted by the dated-folder columns and then by
+    ``order``: the writer needs the folder columns first and, finding them
+    already there, keeps the order within each day.  Only the days present
+    in ``df`` are replaced.
     """
     year, month, day = date_parts(F.col(date_col))
     keys = order or [date_col]
@@ -52,11 +65,11 @@ def write_dated_partitions(df: DataFrame, date_col: str, root: str, prefix: str,
         .withColumn("month", month)
         .withColumn("day", day)
         .repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
+        .sortWithinPartitions("year", "month", "day", *keys)
     )
     path = f"{root.rstrip('/')}/{prefix}"
     (
-        _writer(staged.drop(date_col) if date_col not in df.columns else staged, fmt)
+        _writer(staged.drop(date_col), fmt)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month", "day")
         .save(path)

@@ -49,9 +49,15 @@ def read_kafka_stream(
     topic: str,
     starting_offsets: str,
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
     options: dict | None = None,
 ) -> DataFrame:
-    """A broker topic as landed messages; timestamps are read in the session time zone."""
+    """A broker topic as landed messages; timestamps are read in the session time zone.
+
+    ``min_partitions`` splits each micro-batch's offset ranges into at least
+    that many tasks, so decoding is not limited to the topic's partition
+    count (the payment topic has only a few partitions).
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -61,6 +67,8 @@ def read_kafka_stream(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     raw = reader.load()

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from teranga import schemas
 from teranga.operators.ingest import first_valid_arrivals, new_payments, restrict_to_keys
-from teranga.operators.messages import judge_payments, judge_rates, to_stored_rates
+from teranga.operators.messages import distinct_messages, judge_payments, judge_rates, to_stored_rates
 from teranga.operators.publish import anomaly_messages
 from teranga.operators.rules import detect_message_anomalies
 from teranga.sinks.writers import publish_messages, write_batch
@@ -74,13 +74,17 @@ class Output:
         write_batch(df, self.path, batch_id)
 
 
-def _unseen(batch: DataFrame, seen: Output, batch_id: int) -> DataFrame:
-    """The batch's messages, once each, leaving out those processed by earlier batches."""
-    msgs = batch.dropDuplicates(MESSAGE_KEYS)
-    spark = batch.sparkSession
+def _unseen(batch: DataFrame, seen: Output, batch_id: int) -> tuple[DataFrame, DataFrame, int]:
+    """The batch's messages, once each, leaving out those processed by earlier batches.
+
+    Returns the batch's distinct messages (cached; the caller unpersists
+    them), those not seen before, and the distinct count, which bounds the
+    keys broadcast against the stored tables.
+    """
+    msgs = distinct_messages(batch).persist()
     n = msgs.count()
-    earlier = restrict_to_keys(seen.before(spark, batch_id).select(*MESSAGE_KEYS), msgs, MESSAGE_KEYS, n)
-    return msgs.join(earlier, MESSAGE_KEYS, "left_anti")
+    earlier = restrict_to_keys(seen.before(batch.sparkSession, batch_id).select(*MESSAGE_KEYS), msgs, MESSAGE_KEYS, n)
+    return msgs, msgs.join(earlier, MESSAGE_KEYS, "left_anti"), n
 
 
 class PaymentIngest:
@@ -115,9 +119,9 @@ class PaymentIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        judged = judge_payments(_unseen(batch, self.seen, batch_id)).persist()
+        cached, unseen, n_messages = _unseen(batch, self.seen, batch_id)
+        judged = judge_payments(unseen).persist()
         try:
-            n_messages = judged.count()
             tag = F.lit(batch_id).cast("bigint").alias("batch_id")
             self.rejects.write(
                 judged.where(~F.col("is_valid")).select("kafka_partition", "kafka_offset", "kafka_ts", "msg_value", "reasons", tag),
@@ -142,6 +146,7 @@ class PaymentIngest:
             self.seen.write(judged.select(*MESSAGE_KEYS, tag), batch_id)
         finally:
             judged.unpersist()
+            cached.unpersist()
 
 
 class RateIngest:
@@ -158,7 +163,8 @@ class RateIngest:
             output.create(spark)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        judged = judge_rates(_unseen(batch, self.seen, batch_id)).persist()
+        cached, unseen, _ = _unseen(batch, self.seen, batch_id)
+        judged = judge_rates(unseen).persist()
         try:
             tag = F.lit(batch_id).cast("bigint").alias("batch_id")
             self.rejects.write(
@@ -169,6 +175,7 @@ class RateIngest:
             self.seen.write(judged.select(*MESSAGE_KEYS, tag), batch_id)
         finally:
             judged.unpersist()
+            cached.unpersist()
 
 
 def start_foreach_batch(stream: DataFrame, handler, checkpoint: str, available_now: bool = True, processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
