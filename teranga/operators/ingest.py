@@ -15,7 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from teranga.operators.messages import judge_payment_messages, stored_payment_columns
+from teranga.operators.messages import (
+    FIRST_VALID_ARRIVALS_SQL,
+    JUDGED_PAYMENT_MESSAGES_SQL,
+    JUDGED_RATE_MESSAGES_SQL,
+    judge_payment_messages,
+    stored_payment_columns,
+)
 
 ARRIVAL_ORDER = ("kafka_ts", "kafka_partition", "kafka_offset")
 
@@ -79,3 +85,24 @@ def load_blockers(candidates: DataFrame, stored: DataFrame) -> DataFrame:
         "transaction_id", "n_messages", F.coalesce(F.col("already_stored"), F.lit(False)).alias("already_stored")
     )
     return flagged.where((F.col("n_messages") >= 2) | F.col("already_stored"))
+
+
+# DuckDB SQL stating the payments a full pass of the payment stream adds to the store.
+INGEST_PAYMENTS_SQL = JUDGED_PAYMENT_MESSAGES_SQL + FIRST_VALID_ARRIVALS_SQL + "SELECT * FROM new_payments"
+
+# DuckDB SQL stating the first valid arrival of every transaction id.
+FIRST_ARRIVALS_SQL = JUDGED_PAYMENT_MESSAGES_SQL + FIRST_VALID_ARRIVALS_SQL + "SELECT transaction_id, kafka_partition, kafka_offset, kafka_ts FROM arrivals"
+
+# DuckDB SQL stating the transaction ids that block a bulk load of the landed payment messages.
+LOAD_BLOCKERS_SQL = JUDGED_PAYMENT_MESSAGES_SQL + """
+SELECT v.transaction_id, COUNT(*) AS n_messages,
+       bool_or(EXISTS (SELECT 1 FROM paiements p WHERE p.transaction_id = v.transaction_id)) AS already_stored
+FROM valid v GROUP BY 1
+HAVING COUNT(*) >= 2 OR bool_or(EXISTS (SELECT 1 FROM paiements p WHERE p.transaction_id = v.transaction_id))
+"""
+
+
+# DuckDB SQL stating the valid rates a full pass of the rate stream appends.
+INGEST_RATES_SQL = JUDGED_RATE_MESSAGES_SQL + """
+SELECT devise_source, devise_cible, taux_stored AS taux, timestamp_collecte, source FROM valid_rates
+"""

@@ -1,8 +1,7 @@
 """Decoding and validation of landed payment and exchange-rate messages.
 
-Each message value is parsed once, every key read as Spark's VARIANT type.
-That keeps the distinctions the stored tables need and that typed fields
-lose: an absent key versus an explicit JSON null, and a JSON number versus a
+Each message value is parsed once into Spark's VARIANT type.  That keeps the
+distinctions the stored tables need and that typed fields lose: an absent key versus an explicit JSON null, and a JSON number versus a
 quoted number.  Every check is a Column expression, so a bad message yields a
 ``reasons`` array instead of stopping the job.
 """
@@ -11,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from teranga import schemas
 from teranga.functions.expressions import fits_decimal, parse_iso_timestamp
@@ -61,11 +59,13 @@ def distinct_messages(landed: DataFrame) -> DataFrame:
 def _parse_object(msgs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Parse ``msg_value`` once and type each of ``keys``.
 
-    ``from_json`` with one VARIANT field per key reads the object in a single
-    pass: an absent key gives SQL NULL, a JSON null a variant null, and a
-    repeated key its last value.  Adds ``_j`` (the per-key values),
-    ``parsed`` (true for a well-formed JSON object) and ``_t_<key>``, the
-    value's type name ('STRING', 'DECIMAL(9,2)', 'VOID' for null, ...).
+    Spark's JSON readers stop at the end of the first value and ignore what
+    follows, so a value only counts as an object when ``[value,0]`` is an
+    array of exactly two elements: text after the object either breaks that
+    array or changes its length.  Truncated text and repeated keys fail the
+    parse itself.  Adds ``_v`` (the parsed value), ``parsed`` (true for a JSON object) and
+    ``_t_<key>``, the key's type name ('STRING', 'DECIMAL(9,2)', 'VOID' for
+    null, NULL when absent).
 
     ``parsed`` and the types come out of a one-row ``inline`` generator.  Its
     outputs are new attributes, so a later filter on validity or on a decoded
@@ -73,19 +73,21 @@ def _parse_object(msgs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     parse into every reference of the filter and parse each message many
     times over.
     """
-    schema = T.StructType([*(T.StructField(k, T.VariantType()) for k in keys), T.StructField("_corrupt", T.StringType())])
-    options = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
-    with_value = msgs.select(*msgs.columns, F.from_json("msg_value", schema, options).alias("_j"))
-    is_object = F.coalesce(
-        F.col("msg_value").rlike(r"^\s*\{") & F.col("_j").isNotNull() & F.col("_j._corrupt").isNull(), F.lit(False)
-    )
-    types = [F.when(is_object, F.schema_of_variant(F.col(f"_j.{k}"))).alias(f"_t_{k}") for k in keys]
+    with_value = msgs.select(*msgs.columns, F.try_parse_json("msg_value").alias("_v"))
+    value = F.col("_v")
+    # Valid JSON whose first character is '{' is an object: far cheaper to
+    # test than the type of the whole parsed value.
+    nothing_after = F.json_array_length(F.concat(F.lit("["), F.col("msg_value"), F.lit(",0]"))) == 2
+    is_object = F.coalesce(value.isNotNull() & F.col("msg_value").rlike(r"^\s*\{") & nothing_after, F.lit(False))
+    types = [
+        F.when(is_object, F.schema_of_variant(F.variant_get(value, f"$.{k}", "variant"))).alias(f"_t_{k}") for k in keys
+    ]
     typed = F.inline(F.array(F.struct(is_object.alias("parsed"), *types)))
-    return with_value.select(*msgs.columns, "_j", typed)
+    return with_value.select(*msgs.columns, "_v", typed)
 
 
 def _value(key: str, type_name: str) -> Column:
-    return F.try_variant_get(F.col(f"_j.{key}"), "$", type_name)
+    return F.try_variant_get(F.col("_v"), f"$.{key}", type_name)
 
 
 def _text(key: str) -> Column:
@@ -287,3 +289,199 @@ def to_stored_rates(valid: DataFrame) -> DataFrame:
         "timestamp_collecte",
         "source",
     )
+
+
+# DuckDB SQL stating the decoded and judged distinct payment messages, as a
+# WITH clause ending in the relation ``judged``; the queries built on the
+# payment stream add their final SELECT to it.
+JUDGED_PAYMENT_MESSAGES_SQL = r"""
+WITH m AS (SELECT DISTINCT * FROM paiement_messages),
+p AS (
+  SELECT *, CASE WHEN json_valid(msg_value) THEN CAST(msg_value AS JSON) END AS j FROM m),
+o AS (
+  SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS parsed FROM p),
+t AS (
+  SELECT *,
+    CASE WHEN parsed THEN json_type(j, '$.transaction_id') END AS t_transaction_id,
+    CASE WHEN parsed THEN json_type(j, '$.montant') END AS t_montant,
+    CASE WHEN parsed THEN json_type(j, '$.devise') END AS t_devise,
+    CASE WHEN parsed THEN json_type(j, '$.methode_paiement') END AS t_methode_paiement,
+    CASE WHEN parsed THEN json_type(j, '$.numero_telephone') END AS t_numero_telephone,
+    CASE WHEN parsed THEN json_type(j, '$.pays') END AS t_pays,
+    CASE WHEN parsed THEN json_type(j, '$.timestamp_transaction') END AS t_timestamp_transaction,
+    CASE WHEN parsed THEN json_type(j, '$.statut') END AS t_statut,
+    CASE WHEN parsed THEN json_type(j, '$.client_id') END AS t_client_id,
+    CASE WHEN parsed THEN json_type(j, '$.produit_id') END AS t_produit_id
+  FROM o),
+decoded AS (
+  SELECT kafka_partition, kafka_offset, kafka_ts, msg_key, msg_value, parsed,
+    CASE WHEN parsed THEN list_filter([
+      CASE WHEN t_client_id IS NOT NULL THEN 'client_id' END,
+      CASE WHEN t_devise IS NOT NULL THEN 'devise' END,
+      CASE WHEN t_methode_paiement IS NOT NULL THEN 'methode_paiement' END,
+      CASE WHEN t_montant IS NOT NULL THEN 'montant' END,
+      CASE WHEN t_numero_telephone IS NOT NULL THEN 'numero_telephone' END,
+      CASE WHEN t_pays IS NOT NULL THEN 'pays' END,
+      CASE WHEN t_produit_id IS NOT NULL THEN 'produit_id' END,
+      CASE WHEN t_statut IS NOT NULL THEN 'statut' END,
+      CASE WHEN t_timestamp_transaction IS NOT NULL THEN 'timestamp_transaction' END,
+      CASE WHEN t_transaction_id IS NOT NULL THEN 'transaction_id' END], lambda x: x IS NOT NULL)
+    ELSE CAST([] AS VARCHAR[]) END AS present_keys,
+    CASE WHEN t_transaction_id = 'VARCHAR' THEN json_extract_string(j, '$.transaction_id') END AS transaction_id,
+    CASE WHEN t_montant IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.montant') AS DOUBLE) END AS montant,
+    CASE WHEN t_devise = 'VARCHAR' THEN json_extract_string(j, '$.devise') END AS devise,
+    CASE WHEN t_methode_paiement = 'VARCHAR' THEN json_extract_string(j, '$.methode_paiement') END AS methode_paiement,
+    CASE WHEN t_numero_telephone = 'VARCHAR' THEN json_extract_string(j, '$.numero_telephone') END AS numero_telephone,
+    CASE WHEN t_pays = 'VARCHAR' THEN json_extract_string(j, '$.pays') END AS pays,
+    CASE WHEN t_timestamp_transaction = 'VARCHAR' THEN json_extract_string(j, '$.timestamp_transaction') END AS timestamp_transaction,
+    CASE WHEN t_statut = 'VARCHAR' THEN json_extract_string(j, '$.statut') END AS statut,
+    CASE WHEN t_client_id = 'VARCHAR' THEN json_extract_string(j, '$.client_id') END AS client_id,
+    CASE WHEN t_produit_id = 'VARCHAR' THEN json_extract_string(j, '$.produit_id') END AS produit_id,
+    CASE WHEN t_montant IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(json_extract_string(j, '$.montant') AS DECIMAL(38,18)) END AS montant_exact,
+    t_transaction_id, t_montant, t_devise, t_methode_paiement, t_timestamp_transaction, t_statut
+  FROM t),
+checked AS (
+  SELECT *,
+    TRY_CAST(round(montant_exact, 2) AS DECIMAL(15,2)) AS montant_stored,
+    CASE WHEN regexp_full_match(timestamp_transaction, '(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?')
+      THEN TRY_CAST(regexp_extract(timestamp_transaction, '^(\d{4}-\d{2}-\d{2})', 1) || ' ' ||
+                    regexp_extract(timestamp_transaction, '^\d{4}-\d{2}-\d{2}[T ](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)', 1) AS TIMESTAMP)
+    END AS ts_parsed
+  FROM decoded),
+judged AS (
+  SELECT *,
+    CASE WHEN parsed THEN list_filter([
+      CASE WHEN t_transaction_id IS NULL THEN 'missing_transaction_id' END,
+      CASE WHEN t_montant IS NULL THEN 'missing_montant' END,
+      CASE WHEN t_devise IS NULL THEN 'missing_devise' END,
+      CASE WHEN t_methode_paiement IS NULL THEN 'missing_methode_paiement' END,
+      CASE WHEN t_timestamp_transaction IS NULL THEN 'missing_timestamp_transaction' END,
+      CASE WHEN t_statut IS NULL THEN 'missing_statut' END,
+      CASE WHEN t_transaction_id IS NOT NULL AND transaction_id IS NULL THEN 'transaction_id_not_text' END,
+      CASE WHEN t_methode_paiement IS NOT NULL AND methode_paiement IS NULL THEN 'methode_paiement_not_text' END,
+      CASE WHEN t_montant IS NOT NULL AND t_montant NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN 'montant_not_number' END,
+      CASE WHEN t_montant IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND montant_stored IS NULL THEN 'montant_out_of_range' END,
+      CASE WHEN t_timestamp_transaction IS NOT NULL AND ts_parsed IS NULL THEN 'bad_timestamp_transaction' END,
+      CASE WHEN length(transaction_id) > 100 THEN 'transaction_id_too_long' END,
+      CASE WHEN length(devise) > 3 THEN 'devise_too_long' END,
+      CASE WHEN length(methode_paiement) > 50 THEN 'methode_paiement_too_long' END,
+      CASE WHEN length(numero_telephone) > 20 THEN 'numero_telephone_too_long' END,
+      CASE WHEN length(pays) > 3 THEN 'pays_too_long' END,
+      CASE WHEN length(statut) > 20 THEN 'statut_too_long' END,
+      CASE WHEN length(client_id) > 100 THEN 'client_id_too_long' END,
+      CASE WHEN length(produit_id) > 100 THEN 'produit_id_too_long' END], lambda x: x IS NOT NULL)
+    ELSE ['not_json_object'] END AS reasons
+  FROM checked),
+valid AS (
+  SELECT * FROM judged WHERE len(reasons) = 0)
+"""
+
+DECODE_PAYMENT_MESSAGES_SQL = JUDGED_PAYMENT_MESSAGES_SQL + """
+SELECT kafka_partition, kafka_offset, kafka_ts, msg_key, parsed, present_keys, transaction_id, montant, devise,
+       methode_paiement, numero_telephone, pays, timestamp_transaction, statut, client_id, produit_id
+FROM decoded
+"""
+
+PAYMENT_MESSAGE_VALIDATION_SQL = JUDGED_PAYMENT_MESSAGES_SQL + """
+SELECT kafka_partition, kafka_offset, transaction_id, len(reasons) = 0 AS is_valid, reasons FROM judged
+"""
+
+# Rule hits of every distinct payment message that the anomaly table can store.
+MESSAGE_HITS_SQL = r"""
+, cand AS (
+  SELECT * FROM checked
+  WHERE montant IS NOT NULL AND transaction_id IS NOT NULL AND montant_stored IS NOT NULL
+    AND length(transaction_id) <= 100 AND coalesce(length(pays) <= 3, true)
+    AND coalesce(length(methode_paiement) <= 50, true)),
+hits AS (
+  SELECT kafka_partition, kafka_offset, transaction_id, 'MONTANT_SUSPECT' AS type_anomalie,
+         'Montant ' || format('{:,.0f}', montant) || ' XOF dépasse le seuil de 500,000 XOF' AS description,
+         montant_stored AS montant, methode_paiement, pays, kafka_ts AS timestamp_detection,
+         CASE WHEN montant > 1000000 THEN 'HIGH' ELSE 'MEDIUM' END AS severite
+  FROM cand WHERE montant > 500000
+  UNION ALL
+  SELECT kafka_partition, kafka_offset, transaction_id, 'PAYS_BLOQUE',
+         'Transaction depuis pays non autorisé : ' || coalesce(pays, 'None'),
+         montant_stored, methode_paiement, pays, kafka_ts, 'CRITICAL'
+  FROM cand WHERE pays IS NULL OR pays NOT IN ('SN', 'ML', 'CI', 'BF', 'GN')
+  UNION ALL
+  SELECT kafka_partition, kafka_offset, transaction_id, 'ECHEC_MONTANT_ELEVE',
+         'Échec d''une transaction de ' || format('{:,.0f}', montant) || ' XOF',
+         montant_stored, methode_paiement, pays, kafka_ts, 'MEDIUM'
+  FROM cand WHERE statut = 'FAILED' AND montant > 100000)
+"""
+
+# First valid message of every transaction id in arrival order.
+FIRST_VALID_ARRIVALS_SQL = r"""
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY kafka_ts, kafka_partition, kafka_offset) AS rn
+  FROM valid),
+arrivals AS (
+  SELECT transaction_id, montant_stored AS montant, devise, methode_paiement, numero_telephone, pays,
+         ts_parsed AS timestamp_transaction, statut, client_id, produit_id, kafka_ts AS created_at,
+         kafka_partition, kafka_offset, kafka_ts
+  FROM ranked WHERE rn = 1),
+new_payments AS (
+  SELECT transaction_id, montant, devise, methode_paiement, numero_telephone, pays, timestamp_transaction, statut,
+         client_id, produit_id, created_at
+  FROM arrivals a WHERE NOT EXISTS (SELECT 1 FROM paiements p WHERE p.transaction_id = a.transaction_id))
+"""
+
+# Decoded and judged distinct rate messages, as a WITH clause ending in ``valid_rates``.
+JUDGED_RATE_MESSAGES_SQL = r"""
+WITH rm AS (SELECT DISTINCT * FROM taux_messages),
+rp AS (SELECT *, CASE WHEN json_valid(msg_value) THEN CAST(msg_value AS JSON) END AS j FROM rm),
+ro AS (SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS parsed FROM rp),
+rt AS (
+  SELECT *,
+    CASE WHEN parsed THEN json_type(j, '$.devise_source') END AS t_devise_source,
+    CASE WHEN parsed THEN json_type(j, '$.devise_cible') END AS t_devise_cible,
+    CASE WHEN parsed THEN json_type(j, '$.taux') END AS t_taux,
+    CASE WHEN parsed THEN json_type(j, '$.timestamp') END AS t_timestamp,
+    CASE WHEN parsed THEN json_type(j, '$.source') END AS t_source,
+    json_extract_string(j, '$.taux') AS taux_text,
+    json_extract_string(j, '$.timestamp') AS ts_text
+  FROM ro),
+rates_decoded AS (
+  SELECT kafka_partition, kafka_offset, kafka_ts, parsed,
+    CASE WHEN parsed THEN CASE WHEN t_devise_source IS NULL THEN 'XOF'
+      WHEN t_devise_source = 'VARCHAR' THEN json_extract_string(j, '$.devise_source') END END AS devise_source,
+    CASE WHEN parsed THEN CASE WHEN t_devise_cible IS NULL THEN 'USD'
+      WHEN t_devise_cible = 'VARCHAR' THEN json_extract_string(j, '$.devise_cible') END END AS devise_cible,
+    CASE WHEN t_taux IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.taux') AS DOUBLE)
+         WHEN t_taux = 'VARCHAR' AND regexp_full_match(taux_text, '-?\d+(\.\d+)?') THEN CAST(taux_text AS DOUBLE) END AS taux,
+    CASE WHEN parsed THEN CASE WHEN t_timestamp IS NULL THEN kafka_ts
+      WHEN t_timestamp = 'VARCHAR' AND regexp_full_match(ts_text, '(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?')
+      THEN TRY_CAST(regexp_extract(ts_text, '^(\d{4}-\d{2}-\d{2})', 1) || ' ' ||
+                    regexp_extract(ts_text, '^\d{4}-\d{2}-\d{2}[T ](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)', 1) AS TIMESTAMP) END END
+      AS timestamp_collecte,
+    CASE WHEN parsed THEN CASE WHEN t_source IS NULL THEN 'Kafka'
+      WHEN t_source = 'VARCHAR' THEN json_extract_string(j, '$.source') END END AS source,
+    CASE WHEN t_taux IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(taux_text AS DECIMAL(38,18))
+         WHEN t_taux = 'VARCHAR' AND regexp_full_match(taux_text, '-?\d+(\.\d+)?') THEN TRY_CAST(taux_text AS DECIMAL(38,18)) END
+      AS taux_exact,
+    t_taux
+  FROM rt),
+rates_judged AS (
+  SELECT *,
+    TRY_CAST(round(taux_exact, 6) AS DECIMAL(10,6)) AS taux_stored,
+    CASE WHEN parsed THEN list_filter([
+      CASE WHEN t_taux IS NULL THEN 'missing_taux' END,
+      CASE WHEN t_taux IS NOT NULL AND taux_exact IS NULL THEN 'taux_not_number' END,
+      CASE WHEN taux_exact IS NOT NULL AND TRY_CAST(round(taux_exact, 6) AS DECIMAL(10,6)) IS NULL THEN 'taux_out_of_range' END,
+      CASE WHEN timestamp_collecte IS NULL THEN 'bad_timestamp' END,
+      CASE WHEN length(devise_source) > 3 THEN 'devise_source_too_long' END,
+      CASE WHEN length(devise_cible) > 3 THEN 'devise_cible_too_long' END,
+      CASE WHEN length(source) > 50 THEN 'source_too_long' END], lambda x: x IS NOT NULL)
+    ELSE ['not_json_object'] END AS reasons
+  FROM rates_decoded),
+valid_rates AS (SELECT * FROM rates_judged WHERE len(reasons) = 0)
+"""
+
+DECODE_RATE_MESSAGES_SQL = JUDGED_RATE_MESSAGES_SQL + """
+SELECT kafka_partition, kafka_offset, parsed, devise_source, devise_cible, taux, timestamp_collecte, source FROM rates_decoded
+"""
+
+RATE_MESSAGE_VALIDATION_SQL = JUDGED_RATE_MESSAGES_SQL + """
+SELECT kafka_partition, kafka_offset, len(reasons) = 0 AS is_valid, reasons FROM rates_judged
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from teranga.operators.messages import PAYMENT_KEYS, judge_payment_messages
+from teranga.operators.messages import JUDGED_PAYMENT_MESSAGES_SQL, PAYMENT_KEYS, judge_payment_messages
 from teranga.operators.rules import rule_hits
 
 
@@ -134,3 +134,15 @@ SELECT CAST(timestamp_transaction AS DATE) AS date, COUNT(*) AS n_payments,
        MAX(CAST(trunc((epoch_us(created_at) - epoch_us(timestamp_transaction)) / 1000000.0) AS BIGINT)) AS max_delay_seconds
 FROM paiements GROUP BY 1 ORDER BY 1
 """
+
+
+# DuckDB SQL stating the transaction ids whose valid messages carry differing payment fields.
+CONFLICTING_REDELIVERIES_SQL = JUDGED_PAYMENT_MESSAGES_SQL + """
+, versions AS (
+  SELECT transaction_id, montant, devise, methode_paiement, numero_telephone, pays, timestamp_transaction, statut,
+         client_id, produit_id, COUNT(*) AS n, MIN(kafka_ts) AS f, MAX(kafka_ts) AS l
+  FROM valid GROUP BY ALL)
+SELECT transaction_id, CAST(SUM(n) AS BIGINT) AS n_messages, COUNT(*) AS n_versions, MIN(f) AS first_arrival,
+       MAX(l) AS last_arrival
+FROM versions GROUP BY 1 HAVING SUM(n) >= 2 AND COUNT(*) >= 2
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from teranga import schemas
 from teranga.functions.expressions import fits_decimal, format_amount
+from teranga.operators.messages import JUDGED_PAYMENT_MESSAGES_SQL, MESSAGE_HITS_SQL
 
 # Thresholds in XOF; every comparison is strict.
 SUSPECT_AMOUNT = 500_000
@@ -230,3 +231,11 @@ def message_hits(**params) -> Column:
     no_hits = F.array().cast("array<struct<type_anomalie:string,severite:string,description:string>>")
     hits = rule_hits(F.col("montant"), F.col("pays"), F.col("statut"), **params)
     return F.when(F.coalesce(checked, F.lit(False)), hits).otherwise(no_hits)
+
+
+# DuckDB SQL stating the rule hits of the landed payment messages.
+DETECT_MESSAGE_ANOMALIES_SQL = JUDGED_PAYMENT_MESSAGES_SQL + MESSAGE_HITS_SQL + """
+SELECT kafka_partition, kafka_offset, transaction_id, type_anomalie, description, montant, methode_paiement, pays,
+       timestamp_detection, severite
+FROM hits
+"""

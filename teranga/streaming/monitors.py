@@ -23,7 +23,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from teranga import schemas
 from teranga.functions.expressions import conditional_count
-from teranga.operators.messages import decode_payment_fields, judge_payments
+from teranga.operators.messages import (
+    FIRST_VALID_ARRIVALS_SQL,
+    JUDGED_PAYMENT_MESSAGES_SQL,
+    MESSAGE_HITS_SQL,
+    decode_payment_fields,
+    judge_payments,
+)
 from teranga.operators.reports import ORANGE_MONEY, WAVE
 from teranga.operators.rules import detect_message_anomalies, message_hits
 
@@ -146,3 +152,31 @@ def windowed_volume(payments: DataFrame, length: str = WINDOW_LENGTH, slide: str
         F.count(F.lit(1)).alias("n_payments"), _volume(F.col("montant")).alias("montant_total")
     )
     return grouped.select(F.col("w.start").alias("window_start"), "methode_paiement", "n_payments", "montant_total")
+
+
+# DuckDB SQL stating the final values of the monitors after a whole stream.
+STREAM_ANOMALY_COUNTS_SQL = JUDGED_PAYMENT_MESSAGES_SQL + MESSAGE_HITS_SQL + """
+SELECT type_anomalie, severite, COUNT(*) AS nb FROM hits GROUP BY 1, 2
+"""
+
+STREAM_COUNTERS_SQL = JUDGED_PAYMENT_MESSAGES_SQL + MESSAGE_HITS_SQL + """
+SELECT (SELECT COUNT(*) FROM decoded) AS payments_read, (SELECT COUNT(*) FROM hits) AS anomalies_raised,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM taux_messages)) AS rates_read
+"""
+
+LIVE_DAILY_TOTALS_SQL = JUDGED_PAYMENT_MESSAGES_SQL + FIRST_VALID_ARRIVALS_SQL + """
+SELECT CAST(timestamp_transaction AS DATE) AS date, COUNT(*) AS total_transactions,
+       CAST(SUM(montant) AS DECIMAL(25,2)) AS montant_total_xof,
+       CAST(SUM(CASE WHEN methode_paiement = 'WAVE' THEN 1 ELSE 0 END) AS BIGINT) AS nb_paiements_wave,
+       CAST(SUM(CASE WHEN methode_paiement = 'ORANGE_MONEY' THEN 1 ELSE 0 END) AS BIGINT) AS nb_paiements_orange
+FROM new_payments GROUP BY 1
+"""
+
+SLIDING_WINDOW_PAYMENT_VOLUME_SQL = JUDGED_PAYMENT_MESSAGES_SQL + FIRST_VALID_ARRIVALS_SQL + """
+, starts AS (
+  SELECT time_bucket(INTERVAL 15 MINUTE, timestamp_transaction) - k * INTERVAL 15 MINUTE AS window_start,
+         methode_paiement, montant
+  FROM new_payments, unnest([0, 1, 2, 3]) AS s(k))
+SELECT window_start, methode_paiement, COUNT(*) AS n_payments, CAST(SUM(montant) AS DECIMAL(25,2)) AS montant_total
+FROM starts GROUP BY 1, 2
+"""

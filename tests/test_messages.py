@@ -37,6 +37,10 @@ def test_absent_null_and_quoted_values(spark):
         "",
         '{"transaction_id": "T3", "montant": 12',
         None,
+        FULL + "}",
+        FULL + "]",
+        FULL + ", 5",
+        FULL + "  ",
     ]
     got = by_offset(messages.decode_payment_messages(landed(spark, values)))
     assert got[0].parsed and got[0].montant == 1500.5 and got[0].present_keys == sorted(messages.PAYMENT_KEYS)
@@ -44,8 +48,9 @@ def test_absent_null_and_quoted_values(spark):
     two = got[1]
     assert two.parsed and two.montant is None and two.devise is None and two.pays is None
     assert two.present_keys == ["devise", "montant", "pays", "transaction_id"]
-    for offset in (2, 3, 4, 5, 6):
+    for offset in (2, 3, 4, 5, 6, 7, 8, 9):
         assert got[offset].parsed is False and got[offset].present_keys == [] and got[offset].transaction_id is None
+    assert got[10].parsed is True
 
 
 def test_landing_copies_count_once(spark):

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duckdb_rows, rows_of
-from teranga.operators import catalog, quality, reports, stats
-from teranga.plans import queries as q
+from teranga.operators import catalog, ingest, messages, quality, reports, rules, stats
+from teranga.plans import job_queries, queries as q, stream_queries
+from teranga.streaming import monitors
 
 DAY = q.REPORT_DAY
 
@@ -43,6 +44,25 @@ CASES = {
     "orphan_anomalies": (q.orphan_anomalies, quality.ORPHAN_ANOMALIES_SQL, False),
     "duplicate_anomalies": (q.duplicate_anomalies, quality.DUPLICATE_ANOMALIES_SQL, False),
     "late_payment_arrivals": (q.late_payment_arrivals, quality.LATE_PAYMENT_ARRIVALS_SQL, True),
+    "conflicting_redeliveries": (q.conflicting_redeliveries, quality.CONFLICTING_REDELIVERIES_SQL, False),
+    "decode_payment_messages": (q.decode_payment_messages, messages.DECODE_PAYMENT_MESSAGES_SQL, False),
+    "payment_message_validation": (q.payment_message_validation, messages.PAYMENT_MESSAGE_VALIDATION_SQL, False),
+    "decode_rate_messages": (q.decode_rate_messages, messages.DECODE_RATE_MESSAGES_SQL, False),
+    "rate_message_validation": (q.rate_message_validation, messages.RATE_MESSAGE_VALIDATION_SQL, False),
+    "detect_message_anomalies": (q.detect_message_anomalies, rules.DETECT_MESSAGE_ANOMALIES_SQL, False),
+    "history_bulk_load": (job_queries.history_bulk_load, ingest.LOAD_BLOCKERS_SQL, False),
+}
+
+# Stream queries drain the landed tables through checkpointed streams; their
+# final results are stated by the same SQL as the batch computation.
+STREAM_CASES = {
+    "payment_stream_ingest": (stream_queries.payment_stream_ingest, ingest.INGEST_PAYMENTS_SQL),
+    "payment_stream_dedup": (stream_queries.payment_stream_dedup, ingest.FIRST_ARRIVALS_SQL),
+    "rate_stream_ingest": (stream_queries.rate_stream_ingest, ingest.INGEST_RATES_SQL),
+    "stream_anomaly_counts": (stream_queries.stream_anomaly_counts, monitors.STREAM_ANOMALY_COUNTS_SQL),
+    "stream_counters": (stream_queries.stream_counters, monitors.STREAM_COUNTERS_SQL),
+    "live_daily_totals": (stream_queries.live_daily_totals, monitors.LIVE_DAILY_TOTALS_SQL),
+    "sliding_window_payment_volume": (stream_queries.sliding_window_payment_volume, monitors.SLIDING_WINDOW_PAYMENT_VOLUME_SQL),
 }
 
 
@@ -52,3 +72,9 @@ def test_query_matches_sql(spark, request, name, folder):
     tables = request.getfixturevalue(folder)
     query, sql, ordered = CASES[name]
     assert_same_rows(rows_of(query(spark, tables)), duckdb_rows(sql, tables), ordered)
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_CASES))
+def test_stream_query_matches_sql(spark, tables_dir, name):
+    query, sql = STREAM_CASES[name]
+    assert_same_rows(rows_of(query(spark, tables_dir)), duckdb_rows(sql, tables_dir), ordered=False)
