@@ -246,3 +246,91 @@ def merge_night(stored: DataFrame, lines: DataFrame, rates: DataFrame, day: str,
         F.lit(day).cast("date").alias("jour_fichier"), "*", F.lit(now).cast("timestamp_ntz").alias("date_maj")
     )
     return merge_products(stored, stamped), priced, rejected
+
+
+# DuckDB SQL stating the typed and judged catalogue lines.
+VALIDATE_CATALOG_LINES_SQL = r"""
+WITH c AS (
+  SELECT ligne, jour_fichier, NULLIF(produit_id, '') AS produit_id, NULLIF(nom, '') AS nom,
+         NULLIF(categorie, '') AS categorie, NULLIF(fournisseur, '') AS fournisseur, NULLIF(prix_xof, '') AS prix_t,
+         NULLIF(stock, '') AS stock_t, NULLIF(date_ajout, '') AS date_t
+  FROM catalogue_lignes),
+v AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(prix_t, ' *-? *\d+(\.\d{1,2})? *') THEN TRY_CAST(replace(prix_t, ' ', '') AS DECIMAL(15,2)) END AS prix_xof,
+    CASE WHEN regexp_full_match(stock_t, ' *-?\d+(\.0)? *') THEN TRY_CAST(regexp_replace(trim(stock_t), '\.0$', '') AS INTEGER) END AS stock,
+    CASE WHEN regexp_full_match(date_t, '\d{4}-\d{2}-\d{2}') THEN TRY_CAST(date_t AS DATE) END AS date_ajout
+  FROM c),
+judged AS (
+  SELECT ligne, jour_fichier, produit_id, nom, categorie, prix_xof, stock, fournisseur, date_ajout,
+    list_filter([
+      CASE WHEN produit_id IS NULL THEN 'missing_produit_id' END,
+      CASE WHEN length(produit_id) > 100 THEN 'produit_id_too_long' END,
+      CASE WHEN nom IS NULL THEN 'missing_nom' END,
+      CASE WHEN length(nom) > 255 THEN 'nom_too_long' END,
+      CASE WHEN length(categorie) > 100 THEN 'categorie_too_long' END,
+      CASE WHEN length(fournisseur) > 255 THEN 'fournisseur_too_long' END,
+      CASE WHEN prix_t IS NULL THEN 'missing_prix_xof' END,
+      CASE WHEN prix_t IS NOT NULL AND prix_xof IS NULL THEN 'bad_prix_xof' END,
+      CASE WHEN stock_t IS NOT NULL AND stock IS NULL THEN 'bad_stock' END,
+      CASE WHEN date_t IS NOT NULL AND date_ajout IS NULL THEN 'bad_date_ajout' END], lambda x: x IS NOT NULL) AS reasons
+  FROM v),
+valid_lines AS (SELECT * FROM judged WHERE len(reasons) = 0),
+latest AS (
+  SELECT coalesce((SELECT taux FROM taux_change WHERE devise_source = 'XOF' AND devise_cible = 'USD'
+                   ORDER BY timestamp_collecte DESC, taux DESC LIMIT 1), 0.00167) AS r)
+"""
+
+CATALOG_ROW_VALIDATION_SQL = VALIDATE_CATALOG_LINES_SQL + """
+SELECT ligne, jour_fichier, produit_id, nom, categorie, prix_xof, stock, fournisseur, date_ajout,
+       len(reasons) = 0 AS is_valid, reasons
+FROM judged
+"""
+
+ENRICH_CATALOG_SQL = VALIDATE_CATALOG_LINES_SQL + """
+SELECT ligne, produit_id, nom, categorie, prix_xof, stock, fournisseur, date_ajout,
+       CAST(round_even(CAST(prix_xof AS DOUBLE) * CAST(r AS DOUBLE) * 100, 0) / 100 AS DECIMAL(15,2)) AS prix_usd
+FROM valid_lines, latest WHERE jour_fichier = DATE '{day}'
+"""
+
+# Stored products after applying priced lines ``priced`` (with night, ligne,
+# prix_usd and date_maj): last line wins, first date_ajout for new ids.
+_MERGE_PRODUCTS_SQL = """
+, last_line AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY produit_id ORDER BY jour_fichier DESC, ligne DESC) AS rn
+                 FROM priced) WHERE rn = 1),
+first_line AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY produit_id ORDER BY jour_fichier, ligne) AS rn
+                 FROM priced) WHERE rn = 1)
+SELECT coalesce(s.produit_id, l.produit_id) AS produit_id,
+       CASE WHEN l.produit_id IS NOT NULL THEN l.nom ELSE s.nom END AS nom,
+       CASE WHEN l.produit_id IS NOT NULL THEN l.categorie ELSE s.categorie END AS categorie,
+       CASE WHEN l.produit_id IS NOT NULL THEN l.prix_xof ELSE s.prix_xof END AS prix_xof,
+       CASE WHEN l.produit_id IS NOT NULL THEN l.prix_usd ELSE s.prix_usd END AS prix_usd,
+       CASE WHEN l.produit_id IS NOT NULL THEN l.stock ELSE s.stock END AS stock,
+       CASE WHEN l.produit_id IS NOT NULL THEN l.fournisseur ELSE s.fournisseur END AS fournisseur,
+       CASE WHEN s.produit_id IS NOT NULL THEN s.date_ajout ELSE f.date_ajout END AS date_ajout,
+       CASE WHEN l.produit_id IS NOT NULL THEN l.date_maj ELSE s.date_maj END AS date_maj
+FROM produits s FULL OUTER JOIN last_line l ON s.produit_id = l.produit_id
+LEFT JOIN first_line f ON f.produit_id = coalesce(s.produit_id, l.produit_id)
+"""
+
+NIGHTLY_PRODUCTS_SQL = VALIDATE_CATALOG_LINES_SQL + """
+, priced AS (
+  SELECT v.*, CAST(round_even(CAST(prix_xof AS DOUBLE) * CAST(r AS DOUBLE) * 100, 0) / 100 AS DECIMAL(15,2)) AS prix_usd,
+         TIMESTAMP '{now}' AS date_maj
+  FROM valid_lines v, latest WHERE jour_fichier = DATE '{day}')
+""" + _MERGE_PRODUCTS_SQL
+
+UPSERT_PRODUCTS_SQL = VALIDATE_CATALOG_LINES_SQL + """
+, nights AS (
+  SELECT n.jour_fichier,
+         coalesce((SELECT taux FROM taux_change t WHERE devise_source = 'XOF' AND devise_cible = 'USD'
+                     AND t.timestamp_collecte <= CAST(n.jour_fichier AS TIMESTAMP) + INTERVAL 2 HOUR
+                   ORDER BY timestamp_collecte DESC, taux DESC LIMIT 1), 0.00167) AS r
+  FROM (SELECT DISTINCT jour_fichier FROM valid_lines) n),
+priced AS (
+  SELECT v.*, CAST(round_even(CAST(prix_xof AS DOUBLE) * CAST(r AS DOUBLE) * 100, 0) / 100 AS DECIMAL(15,2)) AS prix_usd,
+         CAST(v.jour_fichier AS TIMESTAMP) + INTERVAL 2 HOUR AS date_maj
+  FROM valid_lines v JOIN nights USING (jour_fichier))
+""" + _MERGE_PRODUCTS_SQL

@@ -408,6 +408,9 @@ def recent_active_anomalies(anomalies: DataFrame, payments: DataFrame, n: int =
     return active_anomalies(anomalies, payments).limit(n)
 
 
+RECENT_ACTIVE_ANOMALIES_SQL = ACTIVE_ANOMALIES_SQL + " LIMIT {n}"
+
+
 def recent_anomalies(anomalies: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` most recently detected anomalies, resolved or not."""
     return (
@@ -569,3 +572,21 @@ STATS_HISTORY_SQL = """
 SELECT date_stats, total_transactions, montant_total_xof, nb_paiements_wave, nb_paiements_orange, nb_anomalies
 FROM stats_quotidiennes ORDER BY date_stats DESC LIMIT {n}
 """
+
+
+ANOMALY_REPORT_SQL = """
+WITH d AS (SELECT * FROM anomalies WHERE CAST(timestamp_detection AS DATE) = DATE '{day}'),
+bt AS (SELECT type_anomalie AS k, COUNT(*) AS n FROM d WHERE type_anomalie IS NOT NULL GROUP BY 1),
+bs AS (SELECT severite AS k, COUNT(*) AS n FROM d WHERE severite IS NOT NULL GROUP BY 1)
+SELECT DATE '{day}' AS date,
+       (SELECT COUNT(*) FROM d) AS total_anomalies,
+       coalesce((SELECT map_from_entries(list(struct_pack(k := k, v := n))) FROM bt), MAP {}) AS par_type,
+       coalesce((SELECT map_from_entries(list(struct_pack(k := k, v := n))) FROM bs), MAP {}) AS par_severite,
+       coalesce((SELECT list(struct_pack(transaction_id := transaction_id, type_anomalie := type_anomalie,
+                                         description := description, montant := montant,
+                                         methode_paiement := methode_paiement, pays := pays, severite := severite,
+                                         timestamp_detection := timestamp_detection)
+                             ORDER BY timestamp_detection DESC NULLS FIRST, transaction_id, type_anomalie, severite,
+                                      description, montant, methode_paiement, pays)
+                 FROM d), []) AS anomalies
+"""

@@ -239,3 +239,39 @@ SELECT kafka_partition, kafka_offset, transaction_id, type_anomalie, description
        timestamp_detection, severite
 FROM hits
 """
+
+# DuckDB SQL stating each rule's hits over the stored payments.
+RULE_HIGH_AMOUNT_SQL = """
+SELECT transaction_id, montant, 'MONTANT_SUSPECT' AS type_anomalie,
+       CASE WHEN montant > 1000000 THEN 'HIGH' ELSE 'MEDIUM' END AS severite,
+       'Montant ' || format('{:,.0f}', CAST(montant AS DOUBLE)) || ' XOF dépasse le seuil de 500,000 XOF' AS description
+FROM paiements WHERE montant > 500000
+"""
+
+RULE_BLOCKED_COUNTRY_SQL = """
+SELECT transaction_id, pays, 'PAYS_BLOQUE' AS type_anomalie, 'CRITICAL' AS severite,
+       'Transaction depuis pays non autorisé : ' || coalesce(pays, 'None') AS description
+FROM paiements WHERE pays IS NULL OR pays NOT IN ('SN', 'ML', 'CI', 'BF', 'GN')
+"""
+
+RULE_FAILED_HIGH_AMOUNT_SQL = """
+SELECT transaction_id, montant, 'ECHEC_MONTANT_ELEVE' AS type_anomalie, 'MEDIUM' AS severite,
+       'Échec d''une transaction de ' || format('{:,.0f}', CAST(montant AS DOUBLE)) || ' XOF' AS description
+FROM paiements WHERE statut = 'FAILED' AND montant > 100000
+"""
+
+DETECT_ANOMALIES_SQL = """
+SELECT transaction_id, type_anomalie, description, montant, methode_paiement, pays,
+       TIMESTAMP '{detected_at}' AS timestamp_detection, severite, false AS resolu
+FROM (
+  SELECT p.*, r.type_anomalie, r.severite, r.description FROM paiements p JOIN (""" + RULE_HIGH_AMOUNT_SQL + """) r USING (transaction_id)
+  UNION ALL
+  SELECT p.*, r.type_anomalie, r.severite, r.description FROM paiements p JOIN (""" + RULE_BLOCKED_COUNTRY_SQL + """) r USING (transaction_id)
+  UNION ALL
+  SELECT p.*, r.type_anomalie, r.severite, r.description FROM paiements p JOIN (""" + RULE_FAILED_HIGH_AMOUNT_SQL + """) r USING (transaction_id))
+"""
+
+CLEAN_PAYMENTS_SQL = """
+SELECT * FROM paiements
+WHERE montant <= 500000 AND pays IN ('SN', 'ML', 'CI', 'BF', 'GN') AND NOT coalesce(statut = 'FAILED' AND montant > 100000, false)
+"""

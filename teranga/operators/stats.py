@@ -94,8 +94,9 @@ def daily_stats(
     )
 
 
-DAILY_STATS_SQL = """
-WITH days AS (SELECT CAST(d AS DATE) AS date_stats FROM range(DATE '{start}', DATE '{end}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
+# The statistics of the dates listed by the subquery {days} (one column, date_stats).
+DAILY_STATS_OF_DAYS_SQL = """
+WITH days AS (SELECT DISTINCT date_stats FROM ({days})),
 p AS (SELECT CAST(timestamp_transaction AS DATE) AS date_stats, COUNT(*) AS n, SUM(montant) AS s,
              CAST(SUM(montant) * 100 AS HUGEINT) AS c,
              SUM(CASE WHEN methode_paiement = 'WAVE' THEN 1 ELSE 0 END) AS w,
@@ -114,9 +115,12 @@ SELECT d.date_stats,
        CAST(CAST(sign(r.rs) * ((2 * abs(r.rs) + r.rn) // (2 * r.rn)) AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(10,6))
          AS taux_change_moyen
 FROM days d LEFT JOIN p USING (date_stats) LEFT JOIN a USING (date_stats) LEFT JOIN r USING (date_stats)
-ORDER BY 1
 """
 
+DATE_RANGE_SQL = "SELECT CAST(d AS DATE) AS date_stats FROM range(DATE '{start}', DATE '{end}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)"
+
+DAILY_STATS_SQL = DAILY_STATS_OF_DAYS_SQL.replace("{days}", DATE_RANGE_SQL)
+
 
 def upsert_daily_stats(stored: DataFrame, incoming: DataFrame, now: str) -> DataFrame:
     """Merge computed statistics into the stored table on ``date_stats``.
@@ -162,3 +166,34 @@ def stats_drift(stored: DataFrame, payments: DataFrame, anomalies: DataFrame, ra
         F.col("c.montant_total_xof").cast(schemas.MONEY_TOTAL).alias("computed_montant_total_xof"),
     )
     return drift.where(F.size("differing") > 0).orderBy("date_stats")
+
+
+UPSERT_DAILY_STATS_SQL = "WITH incoming AS (" + DAILY_STATS_SQL + """)
+SELECT coalesce(n.date_stats, s.date_stats) AS date_stats,
+       CASE WHEN n.date_stats IS NOT NULL THEN n.total_transactions ELSE CAST(s.total_transactions AS BIGINT) END AS total_transactions,
+       CASE WHEN n.date_stats IS NOT NULL THEN n.montant_total_xof ELSE CAST(s.montant_total_xof AS DECIMAL(25,2)) END AS montant_total_xof,
+       CASE WHEN n.date_stats IS NOT NULL THEN n.montant_moyen_xof ELSE s.montant_moyen_xof END AS montant_moyen_xof,
+       CASE WHEN n.date_stats IS NOT NULL THEN n.nb_paiements_wave ELSE CAST(s.nb_paiements_wave AS BIGINT) END AS nb_paiements_wave,
+       CASE WHEN n.date_stats IS NOT NULL THEN n.nb_paiements_orange ELSE CAST(s.nb_paiements_orange AS BIGINT) END AS nb_paiements_orange,
+       CASE WHEN n.date_stats IS NOT NULL THEN n.nb_anomalies ELSE CAST(s.nb_anomalies AS BIGINT) END AS nb_anomalies,
+       CASE WHEN n.date_stats IS NOT NULL THEN n.taux_change_moyen ELSE s.taux_change_moyen END AS taux_change_moyen,
+       CASE WHEN s.date_stats IS NOT NULL THEN s.created_at ELSE TIMESTAMP '{now}' END AS created_at
+FROM stats_quotidiennes s FULL OUTER JOIN incoming n ON s.date_stats = n.date_stats
+"""
+
+STATS_DRIFT_SQL = "WITH c AS (" + DAILY_STATS_OF_DAYS_SQL.replace("{days}", "SELECT date_stats FROM stats_quotidiennes") + """),
+j AS (SELECT s.date_stats,
+        list_filter([
+          CASE WHEN s.montant_moyen_xof IS DISTINCT FROM c.montant_moyen_xof THEN 'montant_moyen_xof' END,
+          CASE WHEN s.montant_total_xof IS DISTINCT FROM c.montant_total_xof THEN 'montant_total_xof' END,
+          CASE WHEN s.nb_anomalies IS DISTINCT FROM c.nb_anomalies THEN 'nb_anomalies' END,
+          CASE WHEN s.nb_paiements_orange IS DISTINCT FROM c.nb_paiements_orange THEN 'nb_paiements_orange' END,
+          CASE WHEN s.nb_paiements_wave IS DISTINCT FROM c.nb_paiements_wave THEN 'nb_paiements_wave' END,
+          CASE WHEN s.taux_change_moyen IS DISTINCT FROM c.taux_change_moyen THEN 'taux_change_moyen' END,
+          CASE WHEN s.total_transactions IS DISTINCT FROM c.total_transactions THEN 'total_transactions' END],
+          lambda x: x IS NOT NULL) AS differing,
+        CAST(s.total_transactions AS BIGINT) AS stored_total_transactions, c.total_transactions AS computed_total_transactions,
+        CAST(s.montant_total_xof AS DECIMAL(25,2)) AS stored_montant_total_xof, c.montant_total_xof AS computed_montant_total_xof
+      FROM stats_quotidiennes s JOIN c ON s.date_stats = c.date_stats)
+SELECT * FROM j WHERE len(differing) > 0 ORDER BY date_stats
+"""

@@ -114,3 +114,9 @@ def history_bulk_load(spark: SparkSession, payment_messages: DataFrame, rate_mes
 
 def read_inputs(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, name) for name in names]
+
+
+# DuckDB SQL stating the rows written per event date by the backfill.
+DATED_EXPORT_BACKFILL_SQL = """
+SELECT CAST(timestamp_transaction AS DATE) AS date, COUNT(*) AS n_rows FROM paiements GROUP BY 1 ORDER BY 1
+"""

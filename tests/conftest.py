@@ -66,9 +66,9 @@ def normalise(value):
         return value
     if isinstance(value, dict):
         return tuple(sorted((normalise(k), normalise(v)) for k, v in value.items()))
-    if isinstance(value, (list, tuple)):
-        return tuple(normalise(v) for v in value)
     if hasattr(value, "asDict"):
+        return normalise(value.asDict())
+    if isinstance(value, (list, tuple)):
         return tuple(normalise(v) for v in value)
     return value
 
