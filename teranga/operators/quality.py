@@ -146,3 +146,40 @@ SELECT transaction_id, CAST(SUM(n) AS BIGINT) AS n_messages, COUNT(*) AS n_versi
        MAX(l) AS last_arrival
 FROM versions GROUP BY 1 HAVING SUM(n) >= 2 AND COUNT(*) >= 2
 """
+
+
+def rejection_summary(payment_messages: DataFrame, rate_messages: DataFrame) -> DataFrame:
+    """Rejected messages per stream, arrival day and reason code, to watch ingestion quality.
+
+    A message with several failed checks counts once under each reason.
+    Only the reason lists leave the decoding, so the final grouping sees
+    small rows.
+    """
+    from teranga.operators.messages import judge_rate_messages
+
+    def rejected(judged: DataFrame, stream: str) -> DataFrame:
+        return judged.where(~F.col("is_valid")).select(
+            F.lit(stream).alias("stream"), F.to_date("kafka_ts").alias("date"), F.explode("reasons").alias("reason")
+        )
+
+    both = rejected(judge_payment_messages(payment_messages), "paiements").unionByName(
+        rejected(judge_rate_messages(rate_messages), "taux_change")
+    )
+    return both.groupBy("stream", "date", "reason").agg(F.count(F.lit(1)).alias("n_messages")).orderBy("stream", "date", "reason")
+
+
+def _rejection_summary_sql():
+    from teranga.operators.messages import JUDGED_RATE_MESSAGES_SQL
+
+    rates = JUDGED_RATE_MESSAGES_SQL.replace("WITH rm AS", ", rm AS", 1)
+    return JUDGED_PAYMENT_MESSAGES_SQL + rates + """
+, rejected AS (
+  SELECT 'paiements' AS stream, CAST(kafka_ts AS DATE) AS date, unnest(reasons) AS reason FROM judged WHERE len(reasons) > 0
+  UNION ALL
+  SELECT 'taux_change', CAST(kafka_ts AS DATE), unnest(reasons) FROM rates_judged WHERE len(reasons) > 0)
+SELECT stream, date, reason, COUNT(*) AS n_messages FROM rejected GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""
+
+
+# DuckDB SQL stating the rejected messages per stream, arrival day and reason.
+REJECTION_SUMMARY_SQL = _rejection_summary_sql()

@@ -590,3 +590,48 @@ SELECT DATE '{day}' AS date,
                                       description, montant, methode_paiement, pays)
                  FROM d), []) AS anomalies
 """
+
+
+def client_activity(payments: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """Per client id: stored payments, their total, first and last event time, and the anomaly rows they raised.
+
+    Payments without a client id form one group of their own.  Both sides are
+    reduced to one row per client with partial aggregation before they meet,
+    so an aggregator client carrying a large share of the traffic is combined
+    map-side instead of landing whole in one task.  Anomalies reach their
+    client through the payment they belong to; anomalies of payments never
+    stored have no client and are left out.
+    """
+    per_client = payments.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("n_payments"),
+        F.sum("montant").cast(schemas.MONEY_TOTAL).alias("montant_total_xof"),
+        F.min("timestamp_transaction").alias("first_payment"),
+        F.max("timestamp_transaction").alias("last_payment"),
+    )
+    hits_per_payment = anomalies.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_hits"))
+    hits = (
+        payments.select("transaction_id", "client_id")
+        .join(hits_per_payment, "transaction_id")
+        .groupBy("client_id")
+        .agg(F.sum("_hits").alias("n_anomalies"))
+    )
+    c, h = per_client.alias("c"), hits.alias("h")
+    joined = c.join(h, F.col("c.client_id").eqNullSafe(F.col("h.client_id")), "left")
+    return joined.select(
+        F.col("c.client_id").alias("client_id"),
+        "c.n_payments",
+        "c.montant_total_xof",
+        F.coalesce(F.col("h.n_anomalies"), F.lit(0)).cast("bigint").alias("n_anomalies"),
+        "c.first_payment",
+        "c.last_payment",
+    ).orderBy(F.desc("n_payments"), F.asc_nulls_last("client_id"))
+
+
+CLIENT_ACTIVITY_SQL = """
+WITH h AS (SELECT p.client_id, COUNT(*) AS n FROM anomalies a JOIN paiements p USING (transaction_id) GROUP BY 1)
+SELECT p.client_id, COUNT(*) AS n_payments, CAST(SUM(montant) AS DECIMAL(25,2)) AS montant_total_xof,
+       CAST(COALESCE(MAX(h.n), 0) AS BIGINT) AS n_anomalies,
+       MIN(timestamp_transaction) AS first_payment, MAX(timestamp_transaction) AS last_payment
+FROM paiements p LEFT JOIN h ON p.client_id IS NOT DISTINCT FROM h.client_id
+GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST
+"""

@@ -277,3 +277,14 @@ def publish_payment_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_rate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.rate_messages(_t(spark, tables_dir, "taux_change"))
+
+
+# Ingestion quality and client follow-up
+
+
+def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.rejection_summary(_t(spark, tables_dir, "paiement_messages"), _t(spark, tables_dir, "taux_messages"))
+
+
+def client_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.client_activity(_t(spark, tables_dir, "paiements"), _t(spark, tables_dir, "anomalies"))

@@ -81,6 +81,8 @@ CASES = {
     ),
     "dated_export_backfill": (job_queries.dated_export_backfill, jobs.DATED_EXPORT_BACKFILL_SQL, True),
     "daily_lake_export": (job_queries.daily_lake_export, fill(reports.PAYMENT_SNAPSHOT_SQL, day=DAY), True),
+    "rejection_summary": (q.rejection_summary, quality.REJECTION_SUMMARY_SQL, True),
+    "client_activity": (q.client_activity, reports.CLIENT_ACTIVITY_SQL, True),
 }
 
 # Stream queries drain the landed tables through checkpointed streams; their
