@@ -9,7 +9,8 @@ after the last committed batch.
 Layout under the job's output folder:
 
 - ``seen/``: ``(kafka_partition, kafka_offset)`` of every message processed,
-  so a landing copy in a later batch counts once;
+  sorted, so a landing copy in a later batch counts once; a batch reads only
+  the offset ranges it covers;
 - ``rejects/``: invalid messages with their reason codes;
 - ``payments/`` or ``rates/``: the rows appended to the store;
 - ``anomalies/``: one anomaly row per rule hit (payment stream only);
@@ -74,16 +75,33 @@ class Output:
         write_batch(df, self.path, batch_id)
 
 
+def _offset_ranges(msgs: DataFrame):
+    """Filter on the offset range each topic partition covers in ``msgs``.
+
+    One row per topic partition comes back to the driver, a number fixed by
+    the topic, not by the data.  The filter reaches the Parquet reader, whose
+    row-group statistics skip files of batches whose offsets lie elsewhere.
+    """
+    bounds = msgs.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi")).collect()
+    cond = F.lit(False)
+    for b in bounds:
+        cond = cond | ((F.col("kafka_partition") == b.kafka_partition) & F.col("kafka_offset").between(b.lo, b.hi))
+    return cond
+
+
 def _unseen(batch: DataFrame, seen: Output, batch_id: int) -> tuple[DataFrame, DataFrame, int]:
     """The batch's messages, once each, leaving out those processed by earlier batches.
 
     Returns the batch's distinct messages (cached; the caller unpersists
     them), those not seen before, and the distinct count, which bounds the
-    keys broadcast against the stored tables.
+    keys broadcast against the stored tables.  Only the part of the seen-key
+    log within the batch's offset ranges is read: a landing copy has the
+    offsets of its original.
     """
     msgs = distinct_messages(batch).persist()
     n = msgs.count()
-    earlier = restrict_to_keys(seen.before(batch.sparkSession, batch_id).select(*MESSAGE_KEYS), msgs, MESSAGE_KEYS, n)
+    earlier_keys = seen.before(batch.sparkSession, batch_id).where(_offset_ranges(msgs)).select(*MESSAGE_KEYS)
+    earlier = restrict_to_keys(earlier_keys, msgs, MESSAGE_KEYS, n)
     return msgs, msgs.join(earlier, MESSAGE_KEYS, "left_anti"), n
 
 
@@ -143,7 +161,7 @@ class PaymentIngest:
                     self.messages.write(encoded.select("*", tag), batch_id)
             finally:
                 hits.unpersist()
-            self.seen.write(judged.select(*MESSAGE_KEYS, tag), batch_id)
+            self.seen.write(judged.select(*MESSAGE_KEYS, tag).sortWithinPartitions(*MESSAGE_KEYS), batch_id)
         finally:
             judged.unpersist()
             cached.unpersist()
@@ -172,7 +190,7 @@ class RateIngest:
                 batch_id,
             )
             self.rates.write(to_stored_rates(judged.where("is_valid")).select("*", tag), batch_id)
-            self.seen.write(judged.select(*MESSAGE_KEYS, tag), batch_id)
+            self.seen.write(judged.select(*MESSAGE_KEYS, tag).sortWithinPartitions(*MESSAGE_KEYS), batch_id)
         finally:
             judged.unpersist()
             cached.unpersist()
