@@ -58,20 +58,20 @@ def dated_export_backfill(spark: SparkSession, tables_dir: str, work_dir: str |
 
 
 def history_bulk_load(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Transaction ids that block a bulk load of the landed messages into copies of the stores."""
+    """Transaction ids that block a bulk load of the landed messages.
+
+    The stored payments are read in place for the key check; when nothing
+    blocks, the loaded rows are appended to new folders under ``work_dir``
+    (``paiements_loaded``, ``taux_change_loaded``) rather than to the input
+    tables, so no table is copied.
+    """
     work = work_dir or new_scratch_dir(spark, "bulk-load")
-    payment_store = f"{work}/paiements"
-    rate_store = f"{work}/taux_change"
-    # The load appends to copies of the stores, never to the input tables.
-    _t(spark, tables_dir, "paiements").write.parquet(payment_store)
-    _t(spark, tables_dir, "taux_change").write.parquet(rate_store)
     return jobs.history_bulk_load(
         spark,
         _t(spark, tables_dir, "paiement_messages"),
         _t(spark, tables_dir, "taux_messages"),
-        spark.read.parquet(payment_store),
-        payment_store,
-        rate_store,
+        _t(spark, tables_dir, "paiements"),
+        f"{work}/paiements_loaded",
+        f"{work}/taux_change_loaded",
         work,
     )
-

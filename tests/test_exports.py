@@ -84,3 +84,26 @@ def test_nightly_batch_outputs(spark, work_dir):
     assert stats.where("date_stats = DATE'2024-03-17'").count() == 1
     again = job_queries.nightly_catalog_batch(spark, TABLES, work_dir=os.path.join(work_dir, "second"))
     assert sorted(again.collect()) == sorted(products.collect())
+
+
+def test_bulk_load_writes_only_without_blockers(spark, work_dir):
+    from teranga.operators import ingest, messages
+    from teranga.plans import jobs
+
+    landed = read_table(spark, TABLES, "paiement_messages")
+    rates = read_table(spark, TABLES, "taux_messages")
+    stored = read_table(spark, TABLES, "paiements")
+    blocked = jobs.history_bulk_load(spark, landed, rates, stored, f"{work_dir}/p1", f"{work_dir}/r1", f"{work_dir}/w1")
+    assert blocked.count() > 0
+    assert not os.path.exists(f"{work_dir}/p1") and not os.path.exists(f"{work_dir}/r1")
+    # Only the first valid message of each id, and none already stored: nothing blocks.
+    arrivals = ingest.first_valid_arrivals(messages.judge_payment_messages(landed))
+    fresh = arrivals.join(stored.select("transaction_id"), "transaction_id", "left_anti").select("transaction_id")
+    judged = messages.judge_payment_messages(landed).join(fresh, "transaction_id", "left_semi")
+    first = judged.join(arrivals.select("transaction_id", F.col("created_at").alias("kafka_ts")), ["transaction_id", "kafka_ts"], "left_semi")
+    clean = first.select("kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "msg_value").dropDuplicates(["kafka_partition", "kafka_offset"])
+    none = jobs.history_bulk_load(spark, clean, rates, stored, f"{work_dir}/p2", f"{work_dir}/r2", f"{work_dir}/w2")
+    assert none.count() == 0
+    loaded = spark.read.parquet(f"{work_dir}/p2")
+    assert loaded.count() == clean.count()
+    assert spark.read.parquet(f"{work_dir}/r2").count() == messages.judge_rate_messages(rates).where("is_valid").count()
