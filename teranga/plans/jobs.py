@@ -17,7 +17,6 @@ from teranga.operators import catalog, reports, stats
 from teranga.operators.ingest import load_blockers
 from teranga.operators.messages import judge_payment_messages, judge_rate_messages, to_stored_payments, to_stored_rates
 from teranga.sinks.writers import write_dated, write_dated_partitions, write_table
-from teranga.sources.tables import read_table
 
 
 @dataclass
@@ -112,10 +111,6 @@ def history_bulk_load(spark: SparkSession, payment_messages: DataFrame, rate_mes
     return blockers
 
 
-def read_inputs(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, tables_dir, name) for name in names]
-
-
 # DuckDB SQL stating the rows written per event date by the backfill.
 DATED_EXPORT_BACKFILL_SQL = """
 SELECT CAST(timestamp_transaction AS DATE) AS date, COUNT(*) AS n_rows FROM paiements GROUP BY 1 ORDER BY 1
