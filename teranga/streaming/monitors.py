@@ -102,29 +102,47 @@ def first_arrivals_result(current: DataFrame) -> DataFrame:
     )
 
 
-def anomaly_counts(stream: DataFrame) -> DataFrame:
+def distinct_stream_messages(stream: DataFrame, copy_horizon: str | None = None) -> DataFrame:
+    """Each message of a stream once, by ``(kafka_partition, kafka_offset)``.
+
+    By default every key seen stays in state, which is exact whenever a
+    landing copy arrives.  With ``copy_horizon`` (for example ``"2 days"``)
+    the source promises that copies arrive within that time of their
+    original's arrival time; a watermark on ``kafka_ts`` then lets the state
+    drop older keys.  A copy carries its original's ``kafka_ts``, so adding it
+    to the key changes nothing.
+    """
+    if copy_horizon is None:
+        return stream.dropDuplicates(MESSAGE_KEYS)
+    # Watermarks need a zoned timestamp; the arrival time is copied as one.
+    arrival = stream.withColumn("_arrival", F.col("kafka_ts").cast("timestamp"))
+    deduplicated = arrival.withWatermark("_arrival", copy_horizon).dropDuplicates([*MESSAGE_KEYS, "_arrival"])
+    return deduplicated.drop("_arrival")
+
+
+def anomaly_counts(stream: DataFrame, copy_horizon: str | None = None) -> DataFrame:
     """Running anomaly counts by type and severity over the stream's rule hits.
 
     Landing copies are removed by message key first, so every distinct
     message counts once; redelivered payments (new messages) all count.
     """
-    distinct = stream.dropDuplicates(MESSAGE_KEYS)
+    distinct = distinct_stream_messages(stream, copy_horizon)
     hits = detect_message_anomalies(decode_payment_fields(distinct))
     return hits.groupBy("type_anomalie", "severite").agg(F.count(F.lit(1)).alias("nb"))
 
 
-def payment_counters(stream: DataFrame) -> DataFrame:
+def payment_counters(stream: DataFrame, copy_horizon: str | None = None) -> DataFrame:
     """Running count of distinct payment messages read and of the anomaly rows they raise."""
-    distinct = stream.dropDuplicates(MESSAGE_KEYS)
+    distinct = distinct_stream_messages(stream, copy_horizon)
     decoded = decode_payment_fields(distinct)
     return decoded.groupBy(F.lit(1).alias("_k")).agg(
         F.count(F.lit(1)).alias("payments_read"), F.sum(F.size(message_hits())).cast("bigint").alias("anomalies_raised")
     )
 
 
-def rate_counters(stream: DataFrame) -> DataFrame:
+def rate_counters(stream: DataFrame, copy_horizon: str | None = None) -> DataFrame:
     """Running count of distinct rate messages read."""
-    distinct = stream.dropDuplicates(MESSAGE_KEYS)
+    distinct = distinct_stream_messages(stream, copy_horizon)
     return distinct.groupBy(F.lit(1).alias("_k")).agg(F.count(F.lit(1)).alias("rates_read"))
 
 

@@ -123,3 +123,13 @@ def test_live_totals_and_windows_equal_batch(spark, tmp_path):
         F.count(F.lit(1)).alias("n_payments"), F.sum("montant").cast("decimal(25,2)").alias("montant_total")
     )
     assert_same_rows(rows_of(windows), rows_of(want), ordered=False)
+
+
+def test_counts_with_a_copy_horizon(spark, payment_folder, tmp_path):
+    # The landing copies in the test files arrive with their originals' arrival times.
+    counts = _current(
+        spark, monitors.anomaly_counts(stream_of(spark, payment_folder), copy_horizon="3650 days"), tmp_path, ["type_anomalie", "severite"]
+    )
+    landed = read_table(spark, TABLES, "paiement_messages")
+    hits = rules.detect_message_anomalies(messages.decode_payment_fields(messages.distinct_messages(landed)))
+    assert_same_rows(rows_of(counts), rows_of(reports.anomalies_by_type_severity(hits)), ordered=False)
