@@ -59,6 +59,11 @@ def exact_mean(total: Column, count: Column) -> Column:
     return F.try_divide(total, count.cast("decimal(20,0)"))
 
 
+def double_mean(total: Column, count: Column) -> Column:
+    """Unrounded mean as a double: the total converted to double, divided by the count; NULL for no rows."""
+    return F.try_divide(total.cast("double"), count.cast("double"))
+
+
 def inverse_rate(rate: Column) -> Column:
     """``1 / rate`` rounded half to even to 2 places; NULL for a zero rate."""
     return F.bround(F.try_divide(F.lit(1.0), rate.cast("double")), 2)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from teranga import schemas
-from teranga.functions.expressions import conditional_count, counts_to_map, exact_mean, on_day
+from teranga.functions.expressions import conditional_count, counts_to_map, double_mean, exact_mean, on_day
 
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
@@ -49,7 +49,7 @@ def daily_by_method(payments: DataFrame) -> DataFrame:
         "methode_paiement",
         "nb_transactions",
         F.col("montant_total").cast(schemas.MONEY_TOTAL).alias("montant_total"),
-        exact_mean(F.col("montant_total"), F.col("nb_transactions")).cast("double").alias("montant_moyen"),
+        double_mean(F.col("montant_total"), F.col("nb_transactions")).alias("montant_moyen"),
     ).orderBy(F.desc("date"), "methode_paiement")
 
 
@@ -78,9 +78,7 @@ def day_kpis(payments: DataFrame, day: str) -> DataFrame:
     return agg.select(
         "total_transactions",
         F.coalesce(F.col("_total"), F.lit(0)).cast(schemas.MONEY_TOTAL).alias("montant_total_xof"),
-        F.coalesce(exact_mean(F.col("_total"), F.col("total_transactions")).cast("double"), F.lit(0.0)).alias(
-            "montant_moyen_xof"
-        ),
+        F.coalesce(double_mean(F.col("_total"), F.col("total_transactions")), F.lit(0.0)).alias("montant_moyen_xof"),
         "nb_success",
         "nb_echecs",
     )
@@ -247,7 +245,7 @@ def daily_mean_rate(rates: DataFrame) -> DataFrame:
     grouped = rates.groupBy(F.to_date("timestamp_collecte").alias("date")).agg(
         F.sum("taux").alias("_total"), F.count(F.lit(1)).alias("_n")
     )
-    return grouped.select("date", exact_mean(F.col("_total"), F.col("_n")).cast("double").alias("taux_moyen")).orderBy(
+    return grouped.select("date", double_mean(F.col("_total"), F.col("_n")).alias("taux_moyen")).orderBy(
         "date"
     )
 
