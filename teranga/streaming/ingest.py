@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -123,6 +123,9 @@ class PaymentIngest:
         self.payments = Output(f"{self.out}/payments", STORED_PAYMENTS)
         self.anomalies = Output(f"{self.out}/anomalies", STORED_ANOMALIES)
         self.messages = Output(f"{self.out}/anomaly_messages", MESSAGES_OUT)
+        # Metrics of the last batch, for monitoring; restart-safe running totals
+        # come from the stateful counters in ``teranga.streaming.monitors``.
+        self.last_batch_metrics: dict = {}
 
     def prepare(self, spark: SparkSession) -> None:
         for output in (self.seen, self.rejects, self.payments, self.anomalies, self.messages):
@@ -138,7 +141,12 @@ class PaymentIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cached, unseen, n_messages = _unseen(batch, self.seen, batch_id)
-        judged = judge_payments(unseen).persist()
+        metrics = Observation(f"payment_batch_{batch_id}")
+        judged = (
+            judge_payments(unseen)
+            .observe(metrics, F.count(F.lit(1)).alias("messages"), F.count_if(~F.col("is_valid")).alias("rejected"))
+            .persist()
+        )
         try:
             tag = F.lit(batch_id).cast("bigint").alias("batch_id")
             self.rejects.write(
@@ -162,6 +170,7 @@ class PaymentIngest:
             finally:
                 hits.unpersist()
             self.seen.write(judged.select(*MESSAGE_KEYS, tag).sortWithinPartitions(*MESSAGE_KEYS), batch_id)
+            self.last_batch_metrics = {"batch_id": batch_id, **metrics.get}
         finally:
             judged.unpersist()
             cached.unpersist()

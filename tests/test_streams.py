@@ -62,6 +62,7 @@ def test_payment_ingest_equals_batch_and_survives_restart(spark, payment_folder,
         ordered=False,
     )
     assert handler.rejects.read(spark).count() == judged.where("not is_valid").count()
+    assert handler.last_batch_metrics["batch_id"] == 4 and handler.last_batch_metrics["messages"] == 0
     assert handler.messages.read(spark).count() == handler.anomalies.read(spark).count()
 
     again = run_payment_ingest(stream_of(spark, payment_folder), out, ckpt, stored_payments_path=stored_path)
