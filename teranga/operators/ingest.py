@@ -33,13 +33,15 @@ BROADCAST_KEY_LIMIT = 2_000_000
 def restrict_to_keys(stored: DataFrame, keys: DataFrame, columns: list[str], key_count: int | None = None) -> DataFrame:
     """Rows of ``stored`` whose ``columns`` occur in ``keys``.
 
-    ``keys`` is broadcast when ``key_count`` (its known row count) is under
+    ``keys`` must hold each key once (every caller passes keys that are
+    unique by construction, so no extra shuffle removes repeats).  It is
+    broadcast when ``key_count``, its known row count, is under
     :data:`BROADCAST_KEY_LIMIT`; otherwise both sides are shuffled.
     """
-    distinct_keys = keys.select(*columns).distinct()
+    batch_keys = keys.select(*columns)
     if key_count is not None and key_count <= BROADCAST_KEY_LIMIT:
-        distinct_keys = F.broadcast(distinct_keys)
-    return stored.join(distinct_keys, columns, "left_semi")
+        batch_keys = F.broadcast(batch_keys)
+    return stored.join(batch_keys, columns, "left_semi")
 
 
 def first_valid_arrivals(judged: DataFrame) -> DataFrame:
