@@ -304,8 +304,8 @@ def anomaly_report(anomalies: DataFrame, day: str, details: bool = True) -> Data
 
     Per-type and per-severity counts are grouped first, so the final
     single-row aggregation only sees a handful of rows, plus the day's detail
-    rows when ``details`` is true.  Exports write the details as separate part
-    files instead (see ``sinks.exports``).
+    rows when ``details`` is true.  The lake export writes the details as
+    separate part files instead (see ``plans.jobs.daily_lake_export``).
     """
     on_the_day = anomalies.where(on_day(F.col("timestamp_detection"), day))
     detail_type = F.struct(*[F.col(c) for c in _DETAIL_COLUMNS])
@@ -320,7 +320,9 @@ def anomaly_report(anomalies: DataFrame, day: str, details: bool = True) -> Data
         .select(F.lit("severity").alias("kind"), "key", "n", F.lit(None).cast("bigint").alias("sort_ts"), empty_detail.alias("detail")),
     ]
     if details:
-        sort_ts = -F.unix_micros(F.col("timestamp_detection").cast("timestamp"))
+        # Microseconds since 1970 without any time zone, negated for newest first.
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        sort_ts = -F.timestamp_diff("MICROSECOND", epoch, F.col("timestamp_detection"))
         parts.append(
             on_the_day.select(
                 F.lit("detail").alias("kind"),
