@@ -153,7 +153,10 @@ def stats_drift(stored: DataFrame, payments: DataFrame, anomalies: DataFrame, ra
     equal, a NULL and a value differ, and numbers compare by value.
     """
     days = stored.select("date_stats")
-    computed = daily_stats(payments, anomalies, rates, days)
+    # One row of bounds lets the three scans skip data outside the stored dates.
+    first, last = stored.agg(F.min("date_stats"), F.max("date_stats")).first()
+    span = (first.isoformat(), last.isoformat()) if first is not None else (None, None)
+    computed = daily_stats(payments, anomalies, rates, days, *span)
     s, c = stored.alias("s"), computed.alias("c")
     joined = s.join(c, "date_stats", "inner")
     differs = [F.when(~F.col(f"s.{m}").eqNullSafe(F.col(f"c.{m}")), F.lit(m)) for m in sorted(MEASURES)]

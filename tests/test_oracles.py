@@ -106,7 +106,9 @@ def test_query_matches_sql(spark, request, name, folder):
     assert_same_rows(rows_of(query(spark, tables)), duckdb_rows(sql, tables), ordered)
 
 
+@pytest.mark.parametrize("folder", ["tables_dir", "odd_dir"])
 @pytest.mark.parametrize("name", sorted(STREAM_CASES))
-def test_stream_query_matches_sql(spark, tables_dir, name):
+def test_stream_query_matches_sql(spark, request, name, folder):
+    tables = request.getfixturevalue(folder)
     query, sql = STREAM_CASES[name]
-    assert_same_rows(rows_of(query(spark, tables_dir)), duckdb_rows(sql, tables_dir), ordered=False)
+    assert_same_rows(rows_of(query(spark, tables)), duckdb_rows(sql, tables), ordered=False)
