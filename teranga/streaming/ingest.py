@@ -79,17 +79,21 @@ class Output:
 
 
 def _offset_ranges(msgs: DataFrame):
-    """Filter on the offset range each topic partition covers in ``msgs``.
+    """The message count of ``msgs`` and a filter on the offset range each topic partition covers.
 
     One row per topic partition comes back to the driver, a number fixed by
     the topic, not by the data.  The filter reaches the Parquet reader, whose
     row-group statistics skip files of batches whose offsets lie elsewhere.
     """
-    bounds = msgs.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi")).collect()
+    bounds = (
+        msgs.groupBy("kafka_partition")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi"))
+        .collect()
+    )
     cond = F.lit(False)
     for b in bounds:
         cond = cond | ((F.col("kafka_partition") == b.kafka_partition) & F.col("kafka_offset").between(b.lo, b.hi))
-    return cond
+    return sum(b.n for b in bounds), cond
 
 
 def _unseen(batch: DataFrame, seen: Output, batch_id: int) -> tuple[DataFrame, DataFrame, int]:
@@ -102,8 +106,8 @@ def _unseen(batch: DataFrame, seen: Output, batch_id: int) -> tuple[DataFrame, D
     offsets of its original.
     """
     msgs = distinct_messages(batch).persist()
-    n = msgs.count()
-    earlier_keys = seen.before(batch.sparkSession, batch_id).where(_offset_ranges(msgs)).select(*MESSAGE_KEYS)
+    n, in_ranges = _offset_ranges(msgs)
+    earlier_keys = seen.before(batch.sparkSession, batch_id).where(in_ranges).select(*MESSAGE_KEYS)
     earlier = restrict_to_keys(earlier_keys, msgs, MESSAGE_KEYS, n)
     return msgs, msgs.join(earlier, MESSAGE_KEYS, "left_anti"), n
 
