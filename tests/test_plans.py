@@ -47,3 +47,15 @@ def test_top_k_does_not_sort_everything(spark):
 def test_night_rates_are_broadcast(spark):
     text = plan(q.upsert_products(spark, TABLES))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_seen_log_read_is_limited_to_batch_offsets(spark, work_dir):
+    from teranga.streaming.ingest import SEEN, Output, _offset_ranges
+
+    seen = Output(os.path.join(work_dir, "seen"), SEEN)
+    seen.write(spark.createDataFrame([(0, i, 0) for i in range(100)], "kafka_partition int, kafka_offset bigint, batch_id bigint").drop("batch_id"), 0)
+    batch = spark.createDataFrame([(0, 150), (0, 160), (1, 7)], "kafka_partition int, kafka_offset bigint")
+    n, in_ranges = _offset_ranges(batch)
+    assert n == 3
+    text = plan(seen.before(spark, 1).where(in_ranges))
+    assert "PushedFilters" in text and "kafka_offset" in text.split("PushedFilters", 1)[1].split("]", 1)[0]
