@@ -59,3 +59,18 @@ def test_seen_log_read_is_limited_to_batch_offsets(spark, work_dir):
     assert n == 3
     text = plan(seen.before(spark, 1).where(in_ranges))
     assert "PushedFilters" in text and "kafka_offset" in text.split("PushedFilters", 1)[1].split("]", 1)[0]
+
+
+def test_stream_monitors_run_no_python(spark):
+    from teranga.sources.streams import read_landed_stream
+    from teranga.sources.tables import table_path
+    from teranga.streaming import monitors
+
+    stream = read_landed_stream(spark, table_path(TABLES, "paiement_messages"))
+    for aggregated in (
+        monitors.first_arrivals(stream),
+        monitors.anomaly_counts(stream),
+        monitors.payment_counters(stream),
+    ):
+        text = aggregated._jdf.queryExecution().analyzed().toString()
+        assert "PythonUDF" not in text and "pythonUDF" not in text
