@@ -44,6 +44,7 @@ def test_latest_rate_pair_ties_and_default(spark):
 
 
 def test_cell_validation(spark):
+    # Deliberately malformed catalogue cells, made up for the test.
     rows = [
         ("P1", "Nom", "Cat", "18 500", "10", "F", "2024-01-01"),
         ("P2", "Nom", "Cat", " 8282 ", "12.0", "F", "11/11/2023"),
@@ -66,6 +67,7 @@ def test_cell_validation(spark):
 
 
 def test_merge_keeps_first_date_and_overwrites_nulls(spark):
+    # Made-up products and catalogue lines for the test.
     stored = spark.createDataFrame(
         [
             ("P1", "Old", "Cat", Decimal("100"), Decimal("0.17"), 5, "Sup", dt.date(2023, 1, 1), dt.datetime(2023, 1, 1, 2)),

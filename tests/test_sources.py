@@ -13,6 +13,7 @@ from teranga.sources.tables import read_catalog
 
 def test_catalog_csv_keeps_cells_as_text(spark, work_dir):
     path = os.path.join(work_dir, "catalogue.csv")
+    # A made-up catalogue file with padded, malformed and empty cells.
     with open(path, "w", encoding="utf-8") as f:
         f.write("produit_id,nom,categorie,prix_xof,stock,fournisseur,date_ajout\n")
         f.write('PRD-1,"Savon, noir",Beauté, 8282 ,12.0,Sup,2024-01-05\n')

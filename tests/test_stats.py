@@ -12,6 +12,7 @@ T0 = dt.datetime(2024, 1, 15, 9, 0)
 
 
 def payments(spark, amounts, method="WAVE"):
+    """Made-up payments of the given amounts, all on one day."""
     rows = [(f"T{i}", Decimal(a), "XOF", method, None, "SN", T0, "SUCCESS", None, None, T0) for i, a in enumerate(amounts)]
     return spark.createDataFrame(rows, schemas.PAYMENTS)
 
