@@ -54,7 +54,9 @@ def read_catalog(spark: SparkSession, path: str, day: str | None = None) -> Data
     Cells stay text, exactly as in the file, so that validation can report
     malformed values instead of losing them to type inference.  ``ligne`` is
     the position of the line in the file and ``jour_fichier`` the night the
-    file belongs to.  A missing file is an error.
+    file belongs to.  ``path`` is one night's file: line numbers follow the
+    order within a file (split parts of a large file keep their order), while
+    several files would be read in no fixed order.  A missing file is an error.
     """
     raw = (
         spark.read.schema(schemas.CATALOGUE_CSV)
