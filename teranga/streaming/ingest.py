@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
 from teranga import schemas
 from teranga.operators.ingest import first_valid_arrivals, new_payments, restrict_to_keys
@@ -61,14 +60,12 @@ class Output:
     path: str
     schema: T.StructType
 
+    def create(self, spark: SparkSession) -> None:
+        """Make the folder exist (empty, unless it already holds batches) so that the first batch can read it."""
+        spark.createDataFrame([], self.schema).write.mode("ignore").partitionBy("batch_id").parquet(self.path)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        """All committed rows; empty before the first batch has written the folder."""
-        try:
-            return spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(self.path)
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """Rows of committed earlier batches only."""
@@ -134,6 +131,10 @@ class PaymentIngest:
         # come from the stateful counters in ``teranga.streaming.monitors``.
         self.last_batch_metrics: dict = {}
 
+    def prepare(self, spark: SparkSession) -> None:
+        for output in (self.seen, self.rejects, self.payments, self.anomalies, self.messages):
+            output.create(spark)
+
     def stored_keys(self, spark: SparkSession, batch_id: int) -> DataFrame:
         keys = self.payments.before(spark, batch_id).select("transaction_id")
         if self.stored_payments_path:
@@ -188,6 +189,10 @@ class RateIngest:
         self.rejects = Output(f"{self.out}/rejects", REJECTS)
         self.rates = Output(f"{self.out}/rates", STORED_RATES)
 
+    def prepare(self, spark: SparkSession) -> None:
+        for output in (self.seen, self.rejects, self.rates):
+            output.create(spark)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         cached, unseen, _ = _unseen(batch, self.seen, batch_id)
         judged = judge_rates(unseen).persist()
@@ -206,6 +211,7 @@ class RateIngest:
 
 def start_foreach_batch(stream: DataFrame, handler, checkpoint: str, available_now: bool = True, processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
     """Start ``stream`` through ``handler`` with a checkpoint; ``available_now`` drains what exists and stops."""
+    handler.prepare(stream.sparkSession)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
