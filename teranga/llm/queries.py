@@ -2,15 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from . import near_duplicates
+from . import decontamination, language_id, language_model, near_duplicates
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _held_out(folds: int) -> Column:
+    """True for the documents that nothing is learned from: one in ``folds``, by a checksum of their id."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds)) == 1, F.lit(False))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    documents = _table(spark, tables_dir, "documents").withColumn("held_out", _held_out(3))
+    models = language_id.learn(documents.where("not held_out"), order_by=F.col("doc_id"))
+    found = documents.select("doc_id", "held_out", language_id.identify(F.col("text"), models).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share most of their three-word shingles, one kept in each."""
     return near_duplicates.near_duplicate_groups(_table(spark, tables_dir, "documents"), width=3, percent=85)
+
+
+def text_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under word counts and the neural model learned from four fifths of them."""
+    documents = _table(spark, tables_dir, "documents")
+    scores = language_model.score_texts(documents, documents.where(~_held_out(5)))
+    return scores.withColumn("held_out", _held_out(5))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is benchmark text; contaminated from a twentieth of its words on."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(documents, _table(spark, tables_dir, "benchmark"))
+    items = F.array_sort(F.array_distinct("matches.item_id"))
+    return found.select(
+        "doc_id",
+        decontamination.word_count(F.col("text")).alias("n_words"),
+        decontamination.covered_words(F.col("matches")).alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
+    ).withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
