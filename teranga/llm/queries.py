@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from . import decontamination, language_id, language_model, near_duplicates
+from . import decontamination, id_files, language_id, language_model, near_duplicates, piece_sampling, quality_rules, secrets, sharding
+from .storage import new_folder
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -48,3 +51,61 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size(items).cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
     ).withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen shards of nearly equal bytes; documents with equal texts stay together."""
+    text = F.coalesce("text", F.lit(""))
+    rows = _table(spark, tables_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        F.xxhash64(text).alias("text_key"),
+    )
+    placed = sharding.assign_shards(rows, group=F.col("text_key"), size=F.col("size"), order=["doc_id", "text_key"])
+    return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place and checksum of every document's token ids, read back from the compressed files written for them."""
+    path = new_folder(spark, "token-ids")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        id_files.write_id_files(_table(spark, tables_dir, "documents"), path, file.read(), end=1)
+    return id_files.read_id_checksums(spark, path)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials, keys and random strings in every document, with their places."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    ratios = secrets.learn_ratios(secrets.labelled_samples(documents))
+    found = secrets.find_secrets(documents, ratios)
+    fixed = F.filter("secrets", lambda s: s.kind < secrets.KINDS.index("random"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == secrets.KINDS.index(kind))).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(secrets.spelled_out(fixed), 256).alias("base_sha256"),
+        secrets.spelled_out(F.col("secrets")).alias("spans"),
+    )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures of every document, and whether it passes all rules."""
+    documents = quality_rules.measures(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    rules = quality_rules.prose_rules()
+    order = quality_rules.order_rules(documents, rules)
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return documents.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        F.when(failed, F.lit(False)).otherwise(quality_rules.passes(rules, order)).alias("kept"),
+    )
+
+
+def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A sampled segmentation of every document: its length, its checksum, and whether it decodes to the text."""
+    pieces = piece_sampling.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    cut = documents.withColumn("pieces", piece_sampling.encode_sampled(F.col("text"), F.col("doc_id"), pieces))
+    same = piece_sampling.decode_pieces(F.col("pieces"), pieces) == F.coalesce("text", F.lit(""))
+    return cut.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), F.hash("pieces").alias("pieces_hash"), same.alias("lossless"))

@@ -87,10 +87,10 @@ def hashed_words(column: pa.Array, separators: bytes = SPACES) -> tuple[np.ndarr
     return hash_spans(data, starts, ends), rows
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash byte spans after lowering ASCII capitals, eight bytes of every span at a time."""
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
+    """Hash byte spans, by default after lowering ASCII capitals, eight bytes of every span at a time."""
     lowered = np.zeros(len(data) + 8, np.uint8)
-    lowered[:-8] = _LOWER[data]
+    lowered[:-8] = _LOWER[data] if lower else data
     eight = np.ndarray((len(data) + 1,), dtype="<u8", buffer=lowered, strides=(1,))
     lengths = ends - starts
     hashes = lengths.astype(np.uint64) * _ODD_2
