@@ -33,15 +33,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
-    found = decontamination.find_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    hit = decontamination.covered_words(F.col("matches"))
-    return found.where((hit == 0) | (20 * hit < decontamination.word_count(F.col("text")))).drop("matches")
+    found = decontamination.find_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), into="_matches")
+    hit = decontamination.covered_words(F.col("_matches"))
+    return found.where((hit == 0) | (20 * hit < decontamination.word_count(F.col("text")))).drop("_matches")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put a mark in place of every secret in a text."""
-    found = secrets.find_secrets(docs, secrets.learn_ratios(secrets.labelled_samples(docs)))
-    hidden = found.withColumn("text", secrets.redact(F.col("text"), F.col("secrets"))).drop("secrets")
+    found = secrets.find_secrets(docs, secrets.learn_ratios(secrets.labelled_samples(docs)), into="_secrets")
+    hidden = found.withColumn("text", secrets.redact(F.col("text"), F.col("_secrets"))).drop("_secrets")
     return hidden.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else hidden
 
 

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from .words import NOT_ALPHANUMERIC, hashed_words, shingles, slices
+from .words import NOT_ALPHANUMERIC, hashed_words, slices
 
 #: Words that must agree for a passage to count.
 WINDOW = 13
@@ -143,14 +143,16 @@ def _blocks(benchmark: DataFrame, window: int) -> Iterator[BenchmarkBlock]:
         yield BenchmarkBlock.of(items, pa.array(texts, pa.string()), window)
 
 
-def find_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
-    """The documents with a column ``matches``: longest verbatim matches with benchmark items.
+def find_passages(
+    documents: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW, into: str = "matches"
+) -> DataFrame:
+    """The documents with a column ``into``: longest verbatim matches with benchmark items.
 
     ``benchmark`` has ``item_id`` and ``text``. Texts are compared by their words
     (letters, digits and everything outside ASCII, ASCII capitals lowered). A
     match has ``window`` words or more, or all words of a shorter item; ``start``
     and ``item_start`` count words from 0. Items without words, and texts that are
-    NULL or empty, match nothing. A column named ``matches`` is replaced.
+    NULL or empty, match nothing. An existing column ``into`` is replaced.
 
     The benchmark is read in blocks of bounded size. Each block is sent to the
     tasks and needs one pass over the documents, without a shuffle.
@@ -158,7 +160,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text"
     found = F.lit(None).cast(MATCHES)
     for block in _blocks(benchmark, window):
         found = F.concat(F.coalesce(found, F.array().cast(MATCHES)), _matcher(block)(F.col(text)))
-    return documents.withColumn("matches", F.coalesce(found, F.array().cast(MATCHES)))
+    return documents.withColumn(into, F.coalesce(found, F.array().cast(MATCHES)))
 
 
 def _matcher(block: BenchmarkBlock):

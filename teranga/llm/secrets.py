@@ -89,8 +89,14 @@ def learn_ratios(samples: DataFrame) -> Column:
         key = tuple(_ALPHABET.find(c) + 1 for c in row["pair"])
         counts[row["random"]][key] = counts[row["random"]].get(key, 0) + row["count"]
     n = len(_ALPHABET) + 1
+    seen = {label: [sum(own.get((i, j), 0) for i in range(n)) for j in range(n)] for label, own in counts.items()}
     after = {label: [sum(own.get((i, j), 0) for j in range(n)) for i in range(n)] for label, own in counts.items()}
-    share = lambda label, i, j: (counts[label].get((i, j), 0) + 0.5) / (after[label][i] + 0.5 * n)
+
+    def share(label: bool, i: int, j: int) -> float:
+        # After a rare character, the next one is as likely as anywhere.
+        anywhere = (seen[label][j] + 0.5) / (sum(seen[label]) + 0.5 * n)
+        return (counts[label].get((i, j), 0) + 5 * anywhere) / (after[label][i] + 5)
+
     ratios = [log(share(True, i, j) / share(False, i, j)) for i in range(n) for j in range(n)]
     return F.expr(f"array({','.join(f'{r:.4f}D' for r in ratios)})")
 
@@ -109,22 +115,16 @@ def random_ratio(value: Column, ratios: Column) -> Column:
     """Mean log-likelihood ratio over the character pairs of a string."""
     n = len(_ALPHABET) + 1
     codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(_ALPHABET), c))
-    total = bind(
-        F.filter(codes, lambda code: code.isNotNull()),
-        lambda own: F.aggregate(
-            F.sequence(F.lit(1), F.size(own) - 1),
-            F.lit(0.0),
-            lambda done, i: done + F.get(ratios, F.get(own, i - 1) * n + F.get(own, i)),
-        ),
-    )
+    pairs = bind(codes, lambda own: F.transform(F.slice(own, 2, F.size(own)), lambda code, i: F.get(own, i) * n + code))
+    total = F.aggregate(F.transform(pairs, lambda pair: F.get(ratios, pair)), F.lit(0.0), lambda done, ratio: done + ratio)
     return total / (F.length(value) - 1)
 
 
-def find_secrets(documents: DataFrame, ratios: Column, text: str = "text") -> DataFrame:
-    """The documents with ``secrets``: structs of start, kind (a place in ``KINDS``), end and value, in order.
+def find_secrets(documents: DataFrame, ratios: Column, text: str = "text", into: str = "secrets") -> DataFrame:
+    """The documents with a column ``into``: structs of start, kind (a place in ``KINDS``), end and value, in order.
 
     A string that only the model finds is listed if it doesn't overlap a pattern's
-    match. A NULL or empty text has no secrets. A column ``secrets`` is replaced.
+    match. A NULL or empty text has no secrets. An existing column ``into`` is replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     fixed = F.concat(*[find_spans(whole, kind, *how) for kind, how in PATTERNS.items()])
@@ -136,7 +136,7 @@ def find_secrets(documents: DataFrame, ratios: Column, text: str = "text") -> Da
         & ~F.exists("_fixed", lambda f: (f.start < c.end) & (c.start < f.end))
         & (random_ratio(c.value, ratios) >= MIN_RATIO),
     )
-    return found.withColumn("secrets", F.array_sort(F.concat("_fixed", more))).drop("_fixed", "_candidates")
+    return found.withColumn(into, F.array_sort(F.concat("_fixed", more))).drop("_fixed", "_candidates")
 
 
 def spelled_out(spans: Column) -> Column:
