@@ -23,6 +23,7 @@ from .words import hash_spans, mix, slices, text_bytes
 #: Log-probability of a single byte that stands for itself.
 BYTE_SCORE = -25.0
 _SPACE = "▁"
+_SLICE = 8_000_000
 
 
 class Pieces:
@@ -79,13 +80,16 @@ def _lattice(data: np.ndarray, offsets: np.ndarray, pieces: Pieces, tree: np.nda
     """All pieces in some stretches of text, grouped by the place where they end.
 
     Places are numbered by their distance from the start of their stretch. Returned
-    are the number of each place, for each piece its length, its id, and its place's
-    number plus the share of ways that it and the pieces before it in the group have.
+    are the number of each place, the first piece of each number, and for each piece
+    its length, its id, and the share of ways of it and the pieces before it in the group.
     """
     n = len(data)
     start = np.repeat(offsets[:-1], np.diff(offsets))
     left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(n)
-    begins, lengths, ids, scores = [np.arange(n)], [np.ones(n, np.int32)], [pieces.byte_ids[data]], [np.full(n, BYTE_SCORE)]
+    # A byte stands for itself where no piece is that byte alone.
+    own = np.flatnonzero(pieces.piece[tree[data]] < 0)
+    begins, lengths = [own], [np.ones(len(own), np.int32)]
+    ids, scores = [pieces.byte_ids[data[own]]], [np.full(len(own), BYTE_SCORE)]
     at, node, depth = np.arange(n), np.zeros(n, np.int32), 0
     while len(at):
         node = tree[node.astype(np.int64) * 256 + data[at + depth]]
@@ -122,7 +126,7 @@ def _lattice(data: np.ndarray, offsets: np.ndarray, pieces: Pieces, tree: np.nda
         ways[a:b] = most + np.log(total)
         running = np.cumsum(value)
         share[part] = (running - (running[groups] - value[groups])[group]) / total[group]
-    return number, lengths, ids, last + np.minimum(share, 1.0)
+    return number, first, lengths, ids, share
 
 
 def sample(texts: pa.Array, keys: np.ndarray, pieces: Pieces, tree: np.ndarray) -> pa.ListArray:
@@ -143,7 +147,7 @@ def sample(texts: pa.Array, keys: np.ndarray, pieces: Pieces, tree: np.ndarray)
     sizes = (ends - starts)[first]
     own = np.concatenate([[0], np.cumsum(sizes)])
     stretches = data[np.repeat(starts[first] - own[:-1], sizes) + np.arange(own[-1])]
-    number, lengths, ids, shares = _lattice(stretches, own, pieces, tree)
+    number, group, lengths, ids, shares = _lattice(stretches, own, pieces, tree)
 
     seed = mix(keys[row] ^ mix((starts - offsets[row]).astype(np.uint64)))
     active, place, begin = np.arange(len(starts)), own[1:][which] - 1, own[:-1][which]
@@ -151,9 +155,11 @@ def sample(texts: pa.Array, keys: np.ndarray, pieces: Pieces, tree: np.ndarray)
     while len(active):
         chance = (mix(seed[active] + np.uint64(step)) >> np.uint64(12)).astype(np.float64) / (1 << 52)
         now = number[place]
-        piece = np.searchsorted(shares, now + chance, "right")
-        # Rounding may point past the last piece of a place.
-        piece = np.minimum(piece, np.searchsorted(shares, now + 1.0, "left"))
+        piece, last = group[now], group[now + 1] - 1
+        on = np.flatnonzero((shares[piece] <= chance) & (piece < last))
+        while len(on):
+            piece[on] += 1
+            on = on[(shares[piece[on]] <= chance[on]) & (piece[on] < last[on])]
         drawn.append((active, ids[piece]))
         place = place - lengths[piece]
         on = place >= begin
@@ -179,7 +185,7 @@ def encode_sampled(text: Column, key: Column, pieces: Pieces) -> Column:
             held["tree"] = pieces.tree()
         batch = pa.RecordBatch.from_arrays([texts, keys], names=["text", "key"])
         parts = [
-            sample(part.column(0), part.column(1).to_numpy().view(np.uint64), pieces, held["tree"]) for part in slices(batch)
+            sample(part.column(0), part.column(1).to_numpy().view(np.uint64), pieces, held["tree"]) for part in slices(batch, size=_SLICE)
         ]
         return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *[p.cast(pa.list_(pa.int32())) for p in parts]])
 

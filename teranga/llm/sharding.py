@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
+from .expressions import bind
 from .storage import stored
 
 #: Leading bits of the group hash that tell buckets apart.
@@ -22,7 +23,10 @@ CELLS = 4096
 
 def smallest_capacity(sizes: Column, shards: int) -> Column:
     """Smallest capacity at which the ordered ``sizes`` fill at most ``shards`` contiguous shards."""
+    return bind(sizes, lambda own: _search_capacity(own, shards))
 
+
+def _search_capacity(sizes: Column, shards: int) -> Column:
     def shards_needed(capacity: Column) -> Column:
         return F.aggregate(
             sizes,
@@ -34,12 +38,13 @@ def smallest_capacity(sizes: Column, shards: int) -> Column:
         )
 
     def narrow(bounds: Column, _: Column) -> Column:
-        middle = F.floor((bounds.low + bounds.high) / 2).cast("long")
-        return F.when(bounds.low >= bounds.high, bounds).otherwise(
-            F.when(shards_needed(middle) <= shards, F.struct(bounds.low.alias("low"), middle.alias("high"))).otherwise(
+        def halve(middle: Column) -> Column:
+            return F.when(shards_needed(middle) <= shards, F.struct(bounds.low.alias("low"), middle.alias("high"))).otherwise(
                 F.struct((middle + 1).alias("low"), bounds.high.alias("high"))
             )
-        )
+
+        middle = F.floor((bounds.low + bounds.high) / 2).cast("long")
+        return F.when(bounds.low >= bounds.high, bounds).otherwise(bind(middle, halve))
 
     largest = F.array_max(sizes)
     total = F.aggregate(sizes, F.lit(0).cast("long"), lambda done, size: done + size)
@@ -51,21 +56,21 @@ def smallest_capacity(sizes: Column, shards: int) -> Column:
 
 def shard_starts(buckets: DataFrame, shards: int) -> list[int]:
     """First bucket of each shard; ``buckets`` has ``bucket`` and ``size``, one row for each bucket."""
-    ordered = buckets.agg(F.sort_array(F.collect_list(F.struct("bucket", "size"))).alias("b"))
-    ordered = ordered.select("b", F.col("b.size").alias("sizes")).where("size(b) > 0")
-    found = ordered.withColumn("capacity", smallest_capacity(F.col("sizes"), shards)).select(
-        F.aggregate(
-            "b",
-            F.struct(F.lit(0).cast("long").alias("load"), F.array(F.lit(0)).alias("starts")),
-            lambda done, b: F.when(
-                done.load + b["size"] > F.col("capacity"),
-                F.struct(b["size"].alias("load"), F.concat(done.starts, F.array(b.bucket)).alias("starts")),
-            ).otherwise(F.struct((done.load + b["size"]).alias("load"), done.starts.alias("starts"))),
-            lambda done: done.starts,
-        )
+    ordered = buckets.agg(F.sort_array(F.collect_list(F.struct("bucket", "size"))).alias("b")).where("size(b) > 0")
+    ordered = stored(ordered)
+    row = ordered.select(smallest_capacity(F.col("b.size"), shards)).first()
+    if row is None:
+        return [0]
+    filled = F.aggregate(
+        "b",
+        F.struct(F.lit(0).cast("long").alias("load"), F.array(F.lit(0)).alias("starts")),
+        lambda done, b: F.when(
+            done.load + b["size"] > row[0],
+            F.struct(b["size"].alias("load"), F.concat(done.starts, F.array(b.bucket)).alias("starts")),
+        ).otherwise(F.struct((done.load + b["size"]).alias("load"), done.starts.alias("starts"))),
+        lambda done: done.starts,
     )
-    row = found.first()
-    return row[0] if row else [0]
+    return ordered.select(filled).first()[0]
 
 
 def assign_shards(rows: DataFrame, group: Column, size: Column, order: list[str], shards: int = 16) -> DataFrame:
