@@ -25,9 +25,9 @@ NIGHTLY_RUN_TIME = "02:00:00"
 
 # Cell formats: a price with optional spaces around an optional minus sign and
 # up to 2 decimals; an integer stock with an optional '.0'; an ISO date.
-PRICE_PATTERN = r"^ *-? *\d+(\.\d{1,2})? *$"
-STOCK_PATTERN = r"^ *-?\d+(\.0)? *$"
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+PRICE_PATTERN = r"^ *-? *\d+(\.\d{1,2})? *\z"
+STOCK_PATTERN = r"^ *-?\d+(\.0)? *\z"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 PRODUCT_VALUE_COLUMNS = ("nom", "categorie", "prix_xof", "stock", "fournisseur")
 TYPED_LINE_COLUMNS = ("produit_id", "nom", "categorie", "prix_xof", "stock", "fournisseur", "date_ajout")

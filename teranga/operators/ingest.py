@@ -6,8 +6,7 @@ already stored never changes, however late a newer message comes.  Rates are
 appended as they come.
 
 Checks against a large stored table first reduce that table to the keys of
-the incoming batch (a semi-join against the batch's keys, broadcast only when
-their count is under a bound), so a batch never shuffles the whole store.
+the incoming batch with a semi-join, so what follows works on the batch's size.
 """
 
 from __future__ import annotations
@@ -25,30 +24,20 @@ from teranga.operators.messages import (
 
 ARRIVAL_ORDER = ("kafka_ts", "kafka_partition", "kafka_offset")
 
-# Most keys broadcast to restrict a stored table to a batch; larger batches
-# use a shuffled semi-join instead.
-BROADCAST_KEY_LIMIT = 2_000_000
 
-
-def restrict_to_keys(stored: DataFrame, keys: DataFrame, columns: list[str], key_count: int | None = None) -> DataFrame:
+def restrict_to_keys(stored: DataFrame, keys: DataFrame, columns: list[str]) -> DataFrame:
     """Rows of ``stored`` whose ``columns`` occur in ``keys``.
 
-    ``keys`` must hold each key once (every caller passes keys that are
-    unique by construction, so no extra shuffle removes repeats).  It is
-    broadcast when ``key_count``, its known row count, is under
-    :data:`BROADCAST_KEY_LIMIT`; otherwise both sides are shuffled.
+    Adaptive execution broadcasts the keys if their measured size allows it.
     """
-    batch_keys = keys.select(*columns)
-    if key_count is not None and key_count <= BROADCAST_KEY_LIMIT:
-        batch_keys = F.broadcast(batch_keys)
-    return stored.join(batch_keys, columns, "left_semi")
+    return stored.join(keys.select(*columns), columns, "left_semi")
 
 
 def first_valid_arrivals(judged: DataFrame) -> DataFrame:
     """One stored-payment row per transaction id: the first valid message in arrival order.
 
-    A grouped ``min_by`` with partial aggregation, so an id delivered many
-    times is reduced map-side before the shuffle.
+    A grouped ``min_by`` with partial aggregation (by sorting, as whole rows are
+    kept), so an id delivered many times is reduced before the shuffle.
     """
     valid = judged.where("is_valid")
     staged = valid.select(
@@ -60,9 +49,9 @@ def first_valid_arrivals(judged: DataFrame) -> DataFrame:
     return winners.select("_row.*")
 
 
-def new_payments(arrivals: DataFrame, stored_keys: DataFrame, key_count: int | None = None) -> DataFrame:
+def new_payments(arrivals: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Arrivals whose transaction id is not already stored (insert-if-absent)."""
-    already = restrict_to_keys(stored_keys.select("transaction_id"), arrivals, ["transaction_id"], key_count)
+    already = restrict_to_keys(stored_keys.select("transaction_id"), arrivals, ["transaction_id"])
     return arrivals.join(already, "transaction_id", "left_anti")
 
 
@@ -80,9 +69,7 @@ def load_blockers(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     ``already_stored`` tells whether the store holds it.
     """
     counts = candidates.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n_messages"))
-    stored_ids = restrict_to_keys(stored.select("transaction_id"), counts, ["transaction_id"]).select(
-        "transaction_id", F.lit(True).alias("already_stored")
-    )
+    stored_ids = stored.select("transaction_id", F.lit(True).alias("already_stored"))
     flagged = counts.join(stored_ids, "transaction_id", "left").select(
         "transaction_id", "n_messages", F.coalesce(F.col("already_stored"), F.lit(False)).alias("already_stored")
     )

@@ -36,7 +36,7 @@ PAYMENT_TEXT_KEYS = tuple(k for k in PAYMENT_KEYS if k != "montant")
 RATE_TEXT_DEFAULTS = {"devise_source": "XOF", "devise_cible": "USD", "source": "Kafka"}
 
 # A rate sent as text must be a plain decimal number.
-PLAIN_DECIMAL_PATTERN = r"^-?\d+(\.\d+)?$"
+PLAIN_DECIMAL_PATTERN = r"^-?\d+(\.\d+)?\z"
 NUMERIC_VARIANT_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 # Wide enough to hold any amount that could fit the stored column, exactly.
@@ -61,9 +61,9 @@ def _parse_object(msgs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
     Spark's JSON readers stop at the end of the first value and ignore what
     follows, so a value only counts as an object when ``[value,0]`` is an
-    array of exactly two elements: text after the object either breaks that
-    array or changes its length.  Truncated text and repeated keys fail the
-    parse itself.  Adds ``_v`` (the parsed value), ``parsed`` (true for a JSON object) and
+    array of exactly two elements and ``[value]`` one of exactly one: text after
+    the object breaks one of these arrays or changes its length.  Truncated text
+    fails the parse itself; of a repeated key, the last value counts.  Adds ``_v`` (the parsed value), ``parsed`` (true for a JSON object) and
     ``_t_<key>``, the key's type name ('STRING', 'DECIMAL(9,2)', 'VOID' for
     null, NULL when absent).
 
@@ -73,11 +73,14 @@ def _parse_object(msgs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     parse into every reference of the filter and parse each message many
     times over.
     """
+    msgs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     with_value = msgs.select(*msgs.columns, F.try_parse_json("msg_value").alias("_v"))
     value = F.col("_v")
     # Valid JSON whose first character is '{' is an object: far cheaper to
     # test than the type of the whole parsed value.
-    nothing_after = F.json_array_length(F.concat(F.lit("["), F.col("msg_value"), F.lit(",0]"))) == 2
+    nothing_after = (F.json_array_length(F.concat(F.lit("["), F.col("msg_value"), F.lit(",0]"))) == 2) & (
+        F.json_array_length(F.concat(F.lit("["), F.col("msg_value"), F.lit("]"))) == 1
+    )
     is_object = F.coalesce(value.isNotNull() & F.col("msg_value").rlike(r"^\s*\{") & nothing_after, F.lit(False))
     types = [
         F.when(is_object, F.schema_of_variant(F.variant_get(value, f"$.{k}", "variant"))).alias(f"_t_{k}") for k in keys

@@ -404,8 +404,10 @@ WHERE a.resolu = false ORDER BY a.timestamp_detection DESC NULLS FIRST, a.transa
 
 
 def recent_active_anomalies(anomalies: DataFrame, payments: DataFrame, n: int = 20) -> DataFrame:
-    """The first ``n`` rows of :func:`active_anomalies`."""
-    return active_anomalies(anomalies, payments).limit(n)
+    """The first ``n`` rows of :func:`active_anomalies`; only these are joined to the payments."""
+    unresolved = anomalies.where(F.col("resolu") == F.lit(False))
+    first = unresolved.orderBy(F.desc_nulls_first("timestamp_detection"), "transaction_id", "type_anomalie").limit(n)
+    return active_anomalies(first, payments)
 
 
 RECENT_ACTIVE_ANOMALIES_SQL = ACTIVE_ANOMALIES_SQL + " LIMIT {n}"

@@ -9,6 +9,7 @@ locations.  Dated exports replace only the days they write (see
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,14 @@ class NightlyOutputs:
     export_root: str
 
 
+def _write_new(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path``, replacing what an earlier run left there, but never a table that ``df`` reads."""
+    folder = path.rstrip("/") + "/"
+    if any(urlparse(file).path.startswith(urlparse(folder).path) for file in df.inputFiles()):
+        raise ValueError(f"{path} is read by this job; name another output folder")
+    write_table(df, path, mode="overwrite")
+
+
 def nightly_catalog_batch(
     spark: SparkSession,
     lines: DataFrame,
@@ -43,17 +52,17 @@ def nightly_catalog_batch(
 
     Bad lines go to ``outputs.quarantine`` with their reasons.  The merged
     products and statistics are written to new locations, and read back from
-    there, which also cuts the plan's lineage.  Exports go to
+    there, which also cuts the plan's lineage; a rerun replaces them.  Exports go to
     ``batch/catalogue/`` (CSV with header) and ``batch/stats/`` (JSON lines,
     no line when the day has no statistics row) under the day's dated folder.
     Returns the merged products table.
     """
     merged, priced, rejected = catalog.merge_night(products, lines, rates, day, now)
     write_table(rejected, outputs.quarantine, mode="overwrite")
-    write_table(merged, outputs.products)
+    _write_new(merged, outputs.products)
     day_rows = stats.daily_stats(payments, anomalies, rates, stats.day_range(spark, day, day), day, day)
     merged_stats = stats.upsert_daily_stats(stored_stats, day_rows, now)
-    write_table(merged_stats, outputs.stats)
+    _write_new(merged_stats, outputs.stats)
     written_stats = spark.read.parquet(outputs.stats)
     write_dated(priced.orderBy("ligne"), outputs.export_root, "batch/catalogue", day, "csv")
     write_dated(reports.stats_for_day(written_stats, day), outputs.export_root, "batch/stats", day, "json")
@@ -72,7 +81,7 @@ def daily_lake_export(spark: SparkSession, payments: DataFrame, anomalies: DataF
     """
     snapshot = reports.payment_snapshot(payments, day)
     write_dated(snapshot, root, "paiements", day, "csv")
-    write_dated(reports.anomaly_report(anomalies, day, details=False), root, "anomalies/summary", day, "json")
+    write_dated(reports.anomaly_report(anomalies, day, details=False).drop("anomalies"), root, "anomalies/summary", day, "json")
     write_dated(reports.anomaly_details(anomalies, day), root, "anomalies/details", day, "json")
     day_stats = reports.stats_for_day(stored_stats, day)
     if not day_stats.isEmpty():
@@ -91,23 +100,27 @@ def dated_export_backfill(spark: SparkSession, payments: DataFrame, root: str) -
     return snapshot.groupBy(F.col("_date").alias("date")).agg(F.count(F.lit(1)).alias("n_rows")).orderBy("date")
 
 
-def history_bulk_load(spark: SparkSession, payment_messages: DataFrame, rate_messages: DataFrame, stored_payments: DataFrame, payment_store: str, rate_store: str, work_dir: str) -> DataFrame:
+def history_bulk_load(spark: SparkSession, payment_messages: DataFrame, rate_messages: DataFrame, stored_payments: DataFrame, payment_store: str, rate_store: str, work_dir: str, load_id: str = "history") -> DataFrame:
     """Bulk-load past payments and rates from landed messages, without running any anomaly rule.
 
     The candidates are the valid distinct payment messages.  Keys are checked
     before anything is written: any transaction id found in two candidates, or
     already stored, blocks the whole load, and the blockers are returned.
-    With no blocker, all candidate payments are appended to ``payment_store``
+    With no blocker, all candidate payments are added to ``payment_store``
     (as the payment stream stores them) and the valid rates to
-    ``rate_store``, and the result is empty.
+    ``rate_store``, and the result is empty.  Both go to the folder of this
+    ``load_id``, so a load that failed half-way can be run again; its own
+    payments don't block it.
     """
+    if "load_id" in stored_payments.columns:
+        stored_payments = stored_payments.where(~F.col("load_id").eqNullSafe(load_id))
     candidates = judge_payment_messages(payment_messages).where("is_valid")
     blockers_path = f"{work_dir.rstrip('/')}/blockers"
-    write_table(load_blockers(candidates, stored_payments), blockers_path)
+    write_table(load_blockers(candidates, stored_payments), blockers_path, mode="overwrite")
     blockers = spark.read.parquet(blockers_path)
     if blockers.isEmpty():
-        to_stored_payments(candidates).write.mode("append").parquet(payment_store)
-        to_stored_rates(judge_rate_messages(rate_messages).where("is_valid")).write.mode("append").parquet(rate_store)
+        to_stored_payments(candidates).write.mode("overwrite").parquet(f"{payment_store}/load_id={load_id}")
+        to_stored_rates(judge_rate_messages(rate_messages).where("is_valid")).write.mode("overwrite").parquet(f"{rate_store}/load_id={load_id}")
     return blockers
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teranga.operators import catalog, messages, publish, quality, reports, rules, stats
+from teranga.session import new_scratch_dir
 from teranga.sources.tables import read_table
 
 # Usual parameters of the reports.
@@ -188,10 +189,17 @@ def enrich_catalog(spark: SparkSession, tables_dir: str, day: str = CATALOG_NIGH
     return catalog.enrich_catalog(catalog.valid_catalog_lines(lines), rate)
 
 
-def upsert_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog.upsert_products(
+def _written(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def upsert_products(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The merged products table, written to a new location and read from there."""
+    merged = catalog.upsert_products(
         _t(spark, tables_dir, "produits"), _t(spark, tables_dir, "catalogue_lignes"), _t(spark, tables_dir, "taux_change")
     )
+    return _written(merged, work_dir or new_scratch_dir(spark, "produits"))
 
 
 # Daily statistics
@@ -217,10 +225,17 @@ def daily_stats(spark: SparkSession, tables_dir: str, start: str = STATS_FIRST_D
 
 
 def upsert_daily_stats(
-    spark: SparkSession, tables_dir: str, now: str = STATS_MERGE_TIME, start: str = STATS_FIRST_DAY, end: str = STATS_LAST_DAY
+    spark: SparkSession,
+    tables_dir: str,
+    now: str = STATS_MERGE_TIME,
+    start: str = STATS_FIRST_DAY,
+    end: str = STATS_LAST_DAY,
+    work_dir: str | None = None,
 ) -> DataFrame:
+    """The merged statistics table, written to a new location and read from there."""
     incoming = daily_stats(spark, tables_dir, start, end)
-    return stats.upsert_daily_stats(_t(spark, tables_dir, "stats_quotidiennes"), incoming, now)
+    merged = stats.upsert_daily_stats(_t(spark, tables_dir, "stats_quotidiennes"), incoming, now)
+    return _written(merged, work_dir or new_scratch_dir(spark, "stats-quotidiennes"))
 
 
 def stats_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from teranga.session import new_scratch_dir
 from teranga.sources.streams import read_landed_stream
 from teranga.sources.tables import table_path
 from teranga.streaming import monitors
-from teranga.streaming.ingest import STORED_PAYMENTS, run_payment_ingest, run_rate_ingest
+from teranga.streaming.ingest import run_payment_ingest, run_rate_ingest
 
 
 def _landed(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -89,36 +89,24 @@ def stream_counters(spark: SparkSession, tables_dir: str, work_dir: str | None =
     )
 
 
-def _stored_payment_stream(spark: SparkSession, payments_path: str) -> DataFrame:
-    """The payment store's appended batches (the ingest job's ``payments/`` folder) as a stream."""
-    return spark.readStream.schema(STORED_PAYMENTS).parquet(payments_path)
-
-
-def live_daily_totals(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Per-event-day totals of the payments the payment stream stores, kept current as they are stored."""
-    work = work_dir or new_scratch_dir(spark, "live-totals")
+def _summary_of_stored_payments(spark: SparkSession, tables_dir: str, work: str, summarise, keys: list[str]) -> DataFrame:
     handler = run_payment_ingest(
         _landed(spark, tables_dir, "paiement_messages"),
         f"{work}/ingest",
         f"{work}/checkpoint-ingest",
         stored_payments_path=table_path(tables_dir, "paiements"),
+        summaries={"summary": summarise},
     )
-    stored = _stored_payment_stream(spark, handler.payments.path)
-    _, sink = monitors.run_update_query(monitors.daily_totals(stored), f"{work}/totals", ["date"], f"{work}/checkpoint-totals")
-    return sink.current(spark)
+    return monitors.sum_of_batches(handler.summary_outputs["summary"].read(spark), keys)
+
+
+def live_daily_totals(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per-event-day totals of the payments the payment stream stores, kept current as they are stored."""
+    work = work_dir or new_scratch_dir(spark, "live-totals")
+    return _summary_of_stored_payments(spark, tables_dir, work, monitors.daily_totals, ["date"])
 
 
 def sliding_window_payment_volume(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Payment count and total per method in sliding one-hour windows over the stored payment stream."""
     work = work_dir or new_scratch_dir(spark, "window-volume")
-    handler = run_payment_ingest(
-        _landed(spark, tables_dir, "paiement_messages"),
-        f"{work}/ingest",
-        f"{work}/checkpoint-ingest",
-        stored_payments_path=table_path(tables_dir, "paiements"),
-    )
-    stored = _stored_payment_stream(spark, handler.payments.path)
-    _, sink = monitors.run_update_query(
-        monitors.windowed_volume(stored), f"{work}/windows", ["window_start", "methode_paiement"], f"{work}/checkpoint-windows"
-    )
-    return sink.current(spark)
+    return _summary_of_stored_payments(spark, tables_dir, work, monitors.windowed_volume, ["window_start", "methode_paiement"])

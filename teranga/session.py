@@ -1,17 +1,18 @@
 """Spark session settings and the shared scratch folder.
 
 Jobs that cut lineage or keep stream state write under the folder the cluster
-names in ``spark.checkpoint.dir``.  Only when that setting is absent (a laptop
-or a test) does :func:`scratch_root` fall back to a fresh local folder.
+names in ``spark.checkpoint.dir``.  Only when that setting is absent does
+:func:`scratch_root` fall back to a folder under the warehouse.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Settings every job relies on: UTC session time (timestamps carry no zone),
 # adaptive execution for runtime coalescing, broadcast choice and skew splits,
 # and the RocksDB state store for unbounded stream state.
@@ -20,9 +21,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
     "spark.ui.enabled": "false",
 }
 
@@ -41,8 +40,8 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and job state.
 
     Reads the session's checkpoint folder (``spark.checkpoint.dir``).  When it
-    is unset, a new local folder is made and registered as the checkpoint
-    folder, which is only suitable for a single machine.
+    is unset, a folder under the session's warehouse, which executors share
+    as well, becomes the checkpoint folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,7 +49,7 @@ def scratch_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir")
     if not configured:
-        configured = tempfile.mkdtemp(prefix="teranga-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 

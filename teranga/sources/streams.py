@@ -20,6 +20,11 @@ PAYMENT_TOPIC = "paiements-senegal"
 ANOMALY_TOPIC = "anomalies-paiements"
 RATE_TOPIC = "taux-change"
 
+# Age up to which the file source takes new files; its own default skips older ones silently.
+ANY_AGE = "36500d"
+# Compressed size of the files in one micro-batch.
+BATCH_BYTES = 64 * 1024**3
+
 
 def _single_file_glob(path: str) -> str:
     """A glob that matches exactly ``path``.
@@ -35,11 +40,15 @@ def read_landed_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     """Landed messages as a file stream.
 
     ``path`` is a Parquet dataset; files added later are picked up by later
-    micro-batches.  ``max_files_per_trigger`` bounds the size of a batch.
+    micro-batches, however old their modification time is (restored files keep
+    old times).  A batch takes ``max_files_per_trigger`` files, or by default
+    files of about :data:`BATCH_BYTES`.
     """
-    reader = spark.readStream.schema(schemas.LANDED_MESSAGES)
+    reader = spark.readStream.schema(schemas.LANDED_MESSAGES).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(_single_file_glob(path) if single_dataset else path)
 
 
@@ -63,7 +72,6 @@ def read_kafka_stream(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)

@@ -76,7 +76,7 @@ class Output:
 
 
 def _offset_ranges(msgs: DataFrame):
-    """The message count of ``msgs`` and a filter on the offset range each topic partition covers.
+    """A filter on the offset range that ``msgs`` covers in each topic partition.
 
     One row per topic partition comes back to the driver, a number fixed by
     the topic, not by the data.  The filter reaches the Parquet reader, whose
@@ -84,29 +84,28 @@ def _offset_ranges(msgs: DataFrame):
     """
     bounds = (
         msgs.groupBy("kafka_partition")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi"))
+        .agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi"))
         .collect()
     )
     cond = F.lit(False)
     for b in bounds:
         cond = cond | ((F.col("kafka_partition") == b.kafka_partition) & F.col("kafka_offset").between(b.lo, b.hi))
-    return sum(b.n for b in bounds), cond
+    return cond
 
 
-def _unseen(batch: DataFrame, seen: Output, batch_id: int) -> tuple[DataFrame, DataFrame, int]:
+def _unseen(batch: DataFrame, seen: Output, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """The batch's messages, once each, leaving out those processed by earlier batches.
 
     Returns the batch's distinct messages (cached; the caller unpersists
-    them), those not seen before, and the distinct count, which bounds the
-    keys broadcast against the stored tables.  Only the part of the seen-key
+    them) and those not seen before.  Only the part of the seen-key
     log within the batch's offset ranges is read: a landing copy has the
     offsets of its original.
     """
     msgs = distinct_messages(batch).persist()
-    n, in_ranges = _offset_ranges(msgs)
+    in_ranges = _offset_ranges(msgs)
     earlier_keys = seen.before(batch.sparkSession, batch_id).where(in_ranges).select(*MESSAGE_KEYS)
-    earlier = restrict_to_keys(earlier_keys, msgs, MESSAGE_KEYS, n)
-    return msgs, msgs.join(earlier, MESSAGE_KEYS, "left_anti"), n
+    earlier = restrict_to_keys(earlier_keys, msgs, MESSAGE_KEYS)
+    return msgs, msgs.join(earlier, MESSAGE_KEYS, "left_anti")
 
 
 class PaymentIngest:
@@ -116,9 +115,13 @@ class PaymentIngest:
     first valid arrival of every transaction id not yet stored, and stores and
     publishes one anomaly row per rule hit of every message (repeats and
     rejected payments included, as the anomaly history requires).
+
+    ``summaries`` names functions of the newly stored payments, such as daily
+    totals.  Their rows are written per batch like all other output, so a
+    retried batch replaces its share, and are added up on reading.
     """
 
-    def __init__(self, out: str, stored_payments_path: str | None = None, anomaly_sink: dict | None = None):
+    def __init__(self, out: str, stored_payments_path: str | None = None, anomaly_sink: dict | None = None, summaries: dict | None = None):
         self.out = out.rstrip("/")
         self.stored_payments_path = stored_payments_path
         self.anomaly_sink = anomaly_sink
@@ -127,12 +130,17 @@ class PaymentIngest:
         self.payments = Output(f"{self.out}/payments", STORED_PAYMENTS)
         self.anomalies = Output(f"{self.out}/anomalies", STORED_ANOMALIES)
         self.messages = Output(f"{self.out}/anomaly_messages", MESSAGES_OUT)
+        self.summaries = summaries or {}
+        self.summary_outputs: dict[str, Output] = {}
         # Metrics of the last batch, for monitoring; restart-safe running totals
         # come from the stateful counters in ``teranga.streaming.monitors``.
         self.last_batch_metrics: dict = {}
 
     def prepare(self, spark: SparkSession) -> None:
-        for output in (self.seen, self.rejects, self.payments, self.anomalies, self.messages):
+        for name, summarise in self.summaries.items():
+            fields = summarise(spark.createDataFrame([], schemas.PAYMENTS)).schema.fields
+            self.summary_outputs[name] = Output(f"{self.out}/{name}", T.StructType([*fields, BATCH_ID]))
+        for output in (self.seen, self.rejects, self.payments, self.anomalies, self.messages, *self.summary_outputs.values()):
             output.create(spark)
 
     def stored_keys(self, spark: SparkSession, batch_id: int) -> DataFrame:
@@ -144,7 +152,7 @@ class PaymentIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        cached, unseen, n_messages = _unseen(batch, self.seen, batch_id)
+        cached, unseen = _unseen(batch, self.seen, batch_id)
         metrics = Observation(f"payment_batch_{batch_id}")
         judged = (
             judge_payments(unseen)
@@ -158,8 +166,11 @@ class PaymentIngest:
                 batch_id,
             )
             arrivals = first_valid_arrivals(judged)
-            added = new_payments(arrivals, self.stored_keys(spark, batch_id), key_count=n_messages)
+            added = new_payments(arrivals, self.stored_keys(spark, batch_id))
             self.payments.write(added.select("*", tag), batch_id)
+            stored = self.payments.read(spark).where(F.col("batch_id") == batch_id).drop("batch_id")
+            for name, output in self.summary_outputs.items():
+                output.write(self.summaries[name](stored).select("*", tag), batch_id)
             hits = detect_message_anomalies(judged, keep_amount_value=True).persist()
             try:
                 stored_hits = hits.select(
@@ -194,7 +205,7 @@ class RateIngest:
             output.create(spark)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        cached, unseen, _ = _unseen(batch, self.seen, batch_id)
+        cached, unseen = _unseen(batch, self.seen, batch_id)
         judged = judge_rates(unseen).persist()
         try:
             tag = F.lit(batch_id).cast("bigint").alias("batch_id")
@@ -222,9 +233,9 @@ def start_foreach_batch(stream: DataFrame, handler, checkpoint: str, available_n
     return writer.start()
 
 
-def run_payment_ingest(stream: DataFrame, out: str, checkpoint: str, stored_payments_path: str | None = None, anomaly_sink: dict | None = None, **trigger) -> PaymentIngest:
+def run_payment_ingest(stream: DataFrame, out: str, checkpoint: str, stored_payments_path: str | None = None, anomaly_sink: dict | None = None, summaries: dict | None = None, **trigger) -> PaymentIngest:
     """Run the payment consumer over ``stream``; waits when the trigger drains and stops."""
-    handler = PaymentIngest(out, stored_payments_path, anomaly_sink)
+    handler = PaymentIngest(out, stored_payments_path, anomaly_sink, summaries)
     query = start_foreach_batch(stream, handler, checkpoint, **trigger)
     if trigger.get("available_now", True):
         query.awaitTermination()

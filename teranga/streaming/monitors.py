@@ -32,6 +32,7 @@ from teranga.operators.messages import (
 )
 from teranga.operators.reports import ORANGE_MONEY, WAVE
 from teranga.operators.rules import detect_message_anomalies, message_hits
+from teranga.session import ROCKSDB_STATE
 
 MESSAGE_KEYS = ["kafka_partition", "kafka_offset"]
 
@@ -66,7 +67,12 @@ class UpdatesSink:
 
 
 def run_update_query(aggregated: DataFrame, path: str, keys: list[str], checkpoint: str, available_now: bool = True, processing_time: str | None = None) -> tuple[StreamingQuery, UpdatesSink]:
-    """Start ``aggregated`` in update mode into an :class:`UpdatesSink`; waits when draining."""
+    """Start ``aggregated`` in update mode into an :class:`UpdatesSink`; waits when draining.
+
+    The state goes to RocksDB, whatever the session is set to, since its size
+    grows with the number of keys.
+    """
+    aggregated.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     sink = UpdatesSink(path, keys, aggregated.schema)
     aggregated.sparkSession.createDataFrame([], sink.schema).write.mode("ignore").parquet(path)
     writer = aggregated.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
@@ -102,47 +108,37 @@ def first_arrivals_result(current: DataFrame) -> DataFrame:
     )
 
 
-def distinct_stream_messages(stream: DataFrame, copy_horizon: str | None = None) -> DataFrame:
+def distinct_stream_messages(stream: DataFrame) -> DataFrame:
     """Each message of a stream once, by ``(kafka_partition, kafka_offset)``.
 
-    By default every key seen stays in state, which is exact whenever a
-    landing copy arrives.  With ``copy_horizon`` (for example ``"2 days"``)
-    the source promises that copies arrive within that time of their
-    original's arrival time; a watermark on ``kafka_ts`` then lets the state
-    drop older keys.  A copy carries its original's ``kafka_ts``, so adding it
-    to the key changes nothing.
+    Every key seen stays in state, which is exact whenever a landing copy arrives.
     """
-    if copy_horizon is None:
-        return stream.dropDuplicates(MESSAGE_KEYS)
-    # Watermarks need a zoned timestamp; the arrival time is copied as one.
-    arrival = stream.withColumn("_arrival", F.col("kafka_ts").cast("timestamp"))
-    deduplicated = arrival.withWatermark("_arrival", copy_horizon).dropDuplicates([*MESSAGE_KEYS, "_arrival"])
-    return deduplicated.drop("_arrival")
+    return stream.dropDuplicates(MESSAGE_KEYS)
 
 
-def anomaly_counts(stream: DataFrame, copy_horizon: str | None = None) -> DataFrame:
+def anomaly_counts(stream: DataFrame) -> DataFrame:
     """Running anomaly counts by type and severity over the stream's rule hits.
 
     Landing copies are removed by message key first, so every distinct
     message counts once; redelivered payments (new messages) all count.
     """
-    distinct = distinct_stream_messages(stream, copy_horizon)
+    distinct = distinct_stream_messages(stream)
     hits = detect_message_anomalies(decode_payment_fields(distinct))
     return hits.groupBy("type_anomalie", "severite").agg(F.count(F.lit(1)).alias("nb"))
 
 
-def payment_counters(stream: DataFrame, copy_horizon: str | None = None) -> DataFrame:
+def payment_counters(stream: DataFrame) -> DataFrame:
     """Running count of distinct payment messages read and of the anomaly rows they raise."""
-    distinct = distinct_stream_messages(stream, copy_horizon)
+    distinct = distinct_stream_messages(stream)
     decoded = decode_payment_fields(distinct)
     return decoded.groupBy(F.lit(1).alias("_k")).agg(
         F.count(F.lit(1)).alias("payments_read"), F.sum(F.size(message_hits())).cast("bigint").alias("anomalies_raised")
     )
 
 
-def rate_counters(stream: DataFrame, copy_horizon: str | None = None) -> DataFrame:
+def rate_counters(stream: DataFrame) -> DataFrame:
     """Running count of distinct rate messages read."""
-    distinct = distinct_stream_messages(stream, copy_horizon)
+    distinct = distinct_stream_messages(stream)
     return distinct.groupBy(F.lit(1).alias("_k")).agg(F.count(F.lit(1)).alias("rates_read"))
 
 
@@ -172,6 +168,12 @@ def windowed_volume(payments: DataFrame, length: str = WINDOW_LENGTH, slide: str
     return grouped.select(F.col("w.start").alias("window_start"), "methode_paiement", "n_payments", "montant_total")
 
 
+def sum_of_batches(partial: DataFrame, keys: list[str]) -> DataFrame:
+    """Totals over all batches from the per-batch rows that :func:`daily_totals` or :func:`windowed_volume` gave."""
+    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in partial.schema if f.name not in [*keys, "batch_id"]]
+    return partial.groupBy(*keys).agg(*sums)
+
+
 # DuckDB SQL stating the final values of the monitors after a whole stream.
 STREAM_ANOMALY_COUNTS_SQL = JUDGED_PAYMENT_MESSAGES_SQL + MESSAGE_HITS_SQL + """
 SELECT type_anomalie, severite, COUNT(*) AS nb FROM hits GROUP BY 1, 2

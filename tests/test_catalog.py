@@ -130,3 +130,14 @@ def test_upsert_products_equals_a_night_by_night_replay(spark):
     assert got.keys() == want.keys()
     for key, row in want.items():
         assert got[key] == row, key
+
+
+def test_cells_that_end_in_a_line_break_are_not_accepted(spark):
+    # Made-up catalogue lines.
+    cells = [("100\n", "5", "2024-01-05"), ("100", "5", "2024-01-05\n"), ("100", "5\n", "2024-01-05"), ("100", "5", "2024-01-05")]
+    lines = spark.createDataFrame(
+        [(k, dt.date(2024, 1, 7), f"P{k}", "nom", "cat", price, stock, "f", day) for k, (price, stock, day) in enumerate(cells)],
+        "ligne long, jour_fichier date, produit_id string, nom string, categorie string, prix_xof string, stock string, fournisseur string, date_ajout string",
+    )
+    got = {r.ligne: (r.is_valid, r.prix_xof, r.stock, r.date_ajout) for r in catalog.validate_catalog_lines(lines).collect()}
+    assert got[3][0] and got[0][1] is None and got[1][3] is None and got[2][2] is None

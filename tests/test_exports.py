@@ -62,7 +62,7 @@ def test_daily_lake_export_layout_and_rerun(spark, work_dir):
     assert stats_row.count() == reports.stats_for_day(stats, day).count()
     jobs.daily_lake_export(spark, payments, anomalies, stats, empty_day, root)
     empty = spark.read.json(dated_path(root, "anomalies/summary", empty_day)).first()
-    assert empty.total_anomalies == 0
+    assert empty.total_anomalies == 0 and "anomalies" not in empty
     assert not os.path.exists(dated_path(root, "stats", empty_day))
     jobs.daily_lake_export(spark, payments, anomalies, stats, day, root)
     assert read_csv(spark, dated_path(root, "paiements", day)).count() == snapshot.count()
@@ -82,8 +82,12 @@ def test_nightly_batch_outputs(spark, work_dir):
     assert exported.count() + quarantine.count() == lines.count()
     stats = spark.read.parquet(os.path.join(work_dir, "stats_quotidiennes"))
     assert stats.where("date_stats = DATE'2024-03-17'").count() == 1
-    again = job_queries.nightly_catalog_batch(spark, TABLES, work_dir=os.path.join(work_dir, "second"))
-    assert sorted(again.collect()) == sorted(products.collect())
+    before = sorted(products.collect())
+    other_day = dated_path(lake, "batch/catalogue", "2024-03-10")
+    os.makedirs(other_day)
+    again = job_queries.nightly_catalog_batch(spark, TABLES, work_dir=work_dir)
+    assert sorted(again.collect()) == before
+    assert os.path.exists(other_day)
 
 
 def test_bulk_load_writes_only_without_blockers(spark, work_dir):
@@ -102,8 +106,11 @@ def test_bulk_load_writes_only_without_blockers(spark, work_dir):
     judged = messages.judge_payment_messages(landed).join(fresh, "transaction_id", "left_semi")
     first = judged.join(arrivals.select("transaction_id", F.col("created_at").alias("kafka_ts")), ["transaction_id", "kafka_ts"], "left_semi")
     clean = first.select("kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "msg_value").dropDuplicates(["kafka_partition", "kafka_offset"])
-    none = jobs.history_bulk_load(spark, clean, rates, stored, f"{work_dir}/p2", f"{work_dir}/r2", f"{work_dir}/w2")
-    assert none.count() == 0
+    # As after a load that failed between its two writes: the payments are there and the rates are not.
+    for _ in range(2):
+        none = jobs.history_bulk_load(spark, clean, rates, stored, f"{work_dir}/p2", f"{work_dir}/r2", f"{work_dir}/w2")
+        assert none.count() == 0
+        stored = stored.unionByName(spark.read.parquet(f"{work_dir}/p2"), allowMissingColumns=True)
     loaded = spark.read.parquet(f"{work_dir}/p2")
     assert loaded.count() == clean.count()
     assert spark.read.parquet(f"{work_dir}/r2").count() == messages.judge_rate_messages(rates).where("is_valid").count()

@@ -121,3 +121,18 @@ def test_rate_defaults_and_validation(spark):
     assert {o for o, r in judged.items() if r.is_valid} == {0, 2, 4, 6}
     stored = messages.to_stored_rates(messages.judge_rate_messages(df).where("is_valid")).collect()
     assert sorted(r.taux for r in stored) == [Decimal("-0.001677"), Decimal("0.001641"), Decimal("0.001680"), Decimal("0.001698")]
+
+
+def test_text_after_the_object_and_repeated_keys(spark):
+    values = [FULL + ",0] junk", FULL[:-1] + ', "x": 1, "x": 2}', '{"pays": "ML", ' + FULL[1:]]
+    got = by_offset(messages.payment_message_validation(landed(spark, values)))
+    assert not got[0].is_valid and got[1].is_valid and got[2].is_valid
+    assert by_offset(messages.decode_payment_messages(landed(spark, values)))[2].pays == "SN", "the last value counts"
+
+
+def test_values_that_end_in_a_line_break_are_not_accepted(spark):
+    late = FULL.replace("11:59:58.123456", "11:59:58\\n")
+    assert not by_offset(messages.payment_message_validation(landed(spark, [late])))[0].is_valid
+    rates = ['{"taux": "0.00167\\n"}', '{"taux": "0.00167"}']
+    got = by_offset(messages.rate_message_validation(landed(spark, rates)))
+    assert not got[0].is_valid and got[1].is_valid

@@ -7,8 +7,10 @@ import os
 import pytest
 
 from conftest import data_dir
+from teranga.operators import catalog
 from teranga.plans import queries as q
 from teranga.plans.registry import named_queries
+from teranga.sources.tables import read_table
 
 TABLES = os.path.join(data_dir(), "sf0.001")
 BATCH_QUERIES = [n for n, fn in named_queries().items() if fn.__module__ == q.__name__]
@@ -45,18 +47,23 @@ def test_top_k_does_not_sort_everything(spark):
 
 
 def test_night_rates_are_broadcast(spark):
-    text = plan(q.upsert_products(spark, TABLES))
+    products, lines, rates = (read_table(spark, TABLES, name) for name in ("produits", "catalogue_lignes", "taux_change"))
+    text = plan(catalog.upsert_products(products, lines, rates))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
 
 
+def test_recent_active_anomalies_are_limited_before_the_join(spark):
+    text = plan(q.recent_active_anomalies(spark, TABLES))
+    assert "TakeOrderedAndProject" in text.split("Join", 1)[1]
+
+
 def test_seen_log_read_is_limited_to_batch_offsets(spark, work_dir):
     from teranga.streaming.ingest import SEEN, Output, _offset_ranges
 
     seen = Output(os.path.join(work_dir, "seen"), SEEN)
     seen.write(spark.createDataFrame([(0, i, 0) for i in range(100)], "kafka_partition int, kafka_offset bigint, batch_id bigint").drop("batch_id"), 0)
     batch = spark.createDataFrame([(0, 150), (0, 160), (1, 7)], "kafka_partition int, kafka_offset bigint")
-    n, in_ranges = _offset_ranges(batch)
-    assert n == 3
+    in_ranges = _offset_ranges(batch)
     text = plan(seen.before(spark, 1).where(in_ranges))
     assert "PushedFilters" in text and "kafka_offset" in text.split("PushedFilters", 1)[1].split("]", 1)[0]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from teranga.operators import ingest, messages, reports, rules
 from teranga.sources.streams import read_landed_stream
 from teranga.sources.tables import read_table
 from teranga.streaming import monitors
-from teranga.streaming.ingest import STORED_PAYMENTS, run_payment_ingest, run_rate_ingest
+from teranga.streaming.ingest import STORED_PAYMENTS, PaymentIngest, run_payment_ingest, run_rate_ingest
 
 TABLES = os.path.join(data_dir(), "sf0.01")
 
@@ -126,11 +127,35 @@ def test_live_totals_and_windows_equal_batch(spark, tmp_path):
     assert_same_rows(rows_of(windows), rows_of(want), ordered=False)
 
 
-def test_counts_with_a_copy_horizon(spark, payment_folder, tmp_path):
-    # The landing copies in the test files arrive with their originals' arrival times.
-    counts = _current(
-        spark, monitors.anomaly_counts(stream_of(spark, payment_folder), copy_horizon="3650 days"), tmp_path, ["type_anomalie", "severite"]
-    )
+
+def test_restored_files_with_old_times_are_read(spark, tmp_path):
+    folder, out = str(tmp_path / "landed"), (str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    landed = read_table(spark, TABLES, "taux_messages")
+    landed.where("kafka_offset % 2 = 0").coalesce(1).write.parquet(os.path.join(folder, "part0"))
+    run_rate_ingest(stream_of(spark, folder), *out)
+    landed.where("kafka_offset % 2 = 1").coalesce(1).write.parquet(os.path.join(folder, "part1"))
+    ten_days_ago = time.time() - 10 * 86400
+    for name in os.listdir(os.path.join(folder, "part1")):
+        os.utime(os.path.join(folder, "part1", name), (ten_days_ago, ten_days_ago))
+    handler = run_rate_ingest(stream_of(spark, folder), *out)
+    assert handler.rates.read(spark).count() == messages.judge_rate_messages(landed).where("is_valid").count()
+
+
+def test_replayed_batch_leaves_totals_alone(spark, tmp_path):
     landed = read_table(spark, TABLES, "paiement_messages")
-    hits = rules.detect_message_anomalies(messages.decode_payment_fields(messages.distinct_messages(landed)))
-    assert_same_rows(rows_of(counts), rows_of(reports.anomalies_by_type_severity(hits)), ordered=False)
+    handler = PaymentIngest(str(tmp_path / "out"), summaries={"totals": monitors.daily_totals})
+    handler.prepare(spark)
+    seen = []
+    for _ in range(2):
+        handler(landed, 0)
+        seen.append(rows_of(monitors.sum_of_batches(handler.summary_outputs["totals"].read(spark), ["date"])))
+    assert_same_rows(*seen, ordered=False)
+    assert_same_rows(seen[0], rows_of(monitors.daily_totals(handler.payments.read(spark))), ordered=False)
+
+
+def test_state_goes_to_rocksdb_in_any_session(spark, tmp_path):
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    stream = read_landed_stream(plain, os.path.join(TABLES, "taux_messages.parquet"))
+    query, _ = monitors.run_update_query(monitors.rate_counters(stream), str(tmp_path / "u"), ["_k"], str(tmp_path / "c"))
+    assert any("rocksdb" in name for name in query.lastProgress["stateOperators"][0]["customMetrics"])
