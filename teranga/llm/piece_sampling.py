@@ -23,7 +23,8 @@ from .words import hash_spans, mix, slices, text_bytes
 #: Log-probability of a single byte that stands for itself.
 BYTE_SCORE = -25.0
 _SPACE = "▁"
-_SLICE = 8_000_000
+#: Bytes of text cut at once; a task needs about a hundred times as much memory.
+_SLICE = 2_000_000
 
 
 class Pieces:
@@ -87,10 +88,10 @@ def _lattice(data: np.ndarray, offsets: np.ndarray, pieces: Pieces, tree: np.nda
     start = np.repeat(offsets[:-1], np.diff(offsets))
     left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(n)
     # A byte stands for itself where no piece is that byte alone.
-    own = np.flatnonzero(pieces.piece[tree[data]] < 0)
+    own = np.flatnonzero(pieces.piece[tree[data]] < 0).astype(np.int32)
     begins, lengths = [own], [np.ones(len(own), np.int32)]
     ids, scores = [pieces.byte_ids[data[own]]], [np.full(len(own), BYTE_SCORE)]
-    at, node, depth = np.arange(n), np.zeros(n, np.int32), 0
+    at, node, depth = np.arange(n, dtype=np.int32), np.zeros(n, np.int32), 0
     while len(at):
         node = tree[node.astype(np.int64) * 256 + data[at + depth]]
         depth += 1
@@ -108,7 +109,7 @@ def _lattice(data: np.ndarray, offsets: np.ndarray, pieces: Pieces, tree: np.nda
     number = np.empty(n, np.int64)
     number[order] = np.arange(n)
     levels = np.searchsorted(distance[order], np.arange(distance.max() + 2 if n else 1))
-    last = number[begins + lengths - 1]
+    last = number[begins + lengths - 1].astype(np.int32)
     by_end = np.argsort(last, kind="stable")
     begins, lengths, ids, scores, last = (x[by_end] for x in (begins, lengths, ids, scores, last))
     first = np.searchsorted(last, np.arange(n + 1))
