@@ -190,7 +190,8 @@ def encode_sampled(text: Column, key: Column, pieces: Pieces) -> Column:
         ]
         return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *[p.cast(pa.list_(pa.int32())) for p in parts]])
 
-    return encode(text, F.xxhash64(key))
+    # So marked, the optimizer doesn't cut a text again for each use of the column.
+    return encode.asNondeterministic()(text, F.xxhash64(key))
 
 
 def decode_pieces(ids: Column, pieces: Pieces) -> Column:
