@@ -87,7 +87,8 @@ def prose_rules(text: str = "text") -> dict[str, Column]:
         "symbols": 10 * F.col("n_symbols") > F.col("n_words"),
         "repeated_lines": 10 * F.col("n_dup_lines") > 3 * F.size(F.split(text, "\n")),
         "word_length": ~F.col("word_chars").between(2 * F.col("n_words"), 15 * F.col("n_words")),
-        "shouting": F.upper(text) == F.col(text),
+        # Scripts without capitals equal their upper case too.
+        "shouting": (F.upper(text) == F.col(text)) & (F.lower(text) != F.col(text)),
         "few_letters": 10 * F.length(F.regexp_replace(text, r"\P{L}+", "")) < 6 * F.col("word_chars"),
     }
 
