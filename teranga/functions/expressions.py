@@ -96,6 +96,11 @@ def on_day(ts: Column, day: str) -> Column:
     return (ts >= start) & (ts < end)
 
 
+def hour_number(ts: Column) -> Column:
+    """Hours from 1970 to the hour that a ``timestamp_ntz`` lies in."""
+    return F.unix_date(F.to_date(ts)) * 24 + F.hour(ts)
+
+
 def text_fits(col: Column, limit: int) -> Column:
     """True when text is NULL or at most ``limit`` characters long."""
     return col.isNull() | (F.length(col) <= F.lit(limit))

@@ -8,10 +8,12 @@ reports are usually run with; pass others as keyword arguments.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teranga.operators import catalog, messages, publish, quality, reports, rules, stats
+from teranga.operators import catalog, messages, pseudonyms, publish, quality, reports, rules, sales, stats
 from teranga.session import new_scratch_dir
 from teranga.sources.tables import read_table
 
@@ -303,3 +305,16 @@ def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def client_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.client_activity(_t(spark, tables_dir, "paiements"), _t(spark, tables_dir, "anomalies"))
+
+
+def payments_in_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.payments_in_usd(_t(spark, tables_dir, "paiements"), _t(spark, tables_dir, "taux_change"))
+
+
+def product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.product_sales(_t(spark, tables_dir, "paiements"), _t(spark, tables_dir, "produits"))
+
+
+def pseudonymised_payments(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Pass the same ``secret`` to get the same pseudonyms again; without one, each call draws its own."""
+    return pseudonyms.pseudonymised_payments(_t(spark, tables_dir, "paiements"), secret or token_hex(32))

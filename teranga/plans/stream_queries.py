@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from teranga.operators import bursts
 from teranga.session import new_scratch_dir
 from teranga.sources.streams import read_landed_stream
 from teranga.sources.tables import table_path
@@ -89,7 +90,8 @@ def stream_counters(spark: SparkSession, tables_dir: str, work_dir: str | None =
     )
 
 
-def _summary_of_stored_payments(spark: SparkSession, tables_dir: str, work: str, summarise, keys: list[str]) -> DataFrame:
+def _summaries_of_stored_payments(spark: SparkSession, tables_dir: str, work: str, summarise) -> DataFrame:
+    """What ``summarise`` gives for the newly stored payments of each micro-batch, all batches together."""
     handler = run_payment_ingest(
         _landed(spark, tables_dir, "paiement_messages"),
         f"{work}/ingest",
@@ -97,16 +99,23 @@ def _summary_of_stored_payments(spark: SparkSession, tables_dir: str, work: str,
         stored_payments_path=table_path(tables_dir, "paiements"),
         summaries={"summary": summarise},
     )
-    return monitors.sum_of_batches(handler.summary_outputs["summary"].read(spark), keys)
+    return handler.summary_outputs["summary"].read(spark)
 
 
 def live_daily_totals(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per-event-day totals of the payments the payment stream stores, kept current as they are stored."""
     work = work_dir or new_scratch_dir(spark, "live-totals")
-    return _summary_of_stored_payments(spark, tables_dir, work, monitors.daily_totals, ["date"])
+    return monitors.sum_of_batches(_summaries_of_stored_payments(spark, tables_dir, work, monitors.daily_totals), ["date"])
 
 
 def sliding_window_payment_volume(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Payment count and total per method in sliding one-hour windows over the stored payment stream."""
     work = work_dir or new_scratch_dir(spark, "window-volume")
-    return _summary_of_stored_payments(spark, tables_dir, work, monitors.windowed_volume, ["window_start", "methode_paiement"])
+    volumes = _summaries_of_stored_payments(spark, tables_dir, work, monitors.windowed_volume)
+    return monitors.sum_of_batches(volumes, ["window_start", "methode_paiement"])
+
+
+def client_payment_bursts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Bursts of payments by one client among the payments that the payment stream stores."""
+    work = work_dir or new_scratch_dir(spark, "payment-bursts")
+    return bursts.join_pieces(_summaries_of_stored_payments(spark, tables_dir, work, bursts.hourly_pieces))

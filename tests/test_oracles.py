@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duckdb_rows, rows_of
-from teranga.operators import catalog, ingest, messages, quality, reports, rules, stats
+from teranga.operators import bursts, catalog, ingest, messages, quality, reports, rules, sales, stats
 from teranga.plans import job_queries, jobs, queries as q, stream_queries
 from teranga.streaming import monitors
 
@@ -83,6 +83,8 @@ CASES = {
     "daily_lake_export": (job_queries.daily_lake_export, fill(reports.PAYMENT_SNAPSHOT_SQL, day=DAY), True),
     "rejection_summary": (q.rejection_summary, quality.REJECTION_SUMMARY_SQL, True),
     "client_activity": (q.client_activity, reports.CLIENT_ACTIVITY_SQL, True),
+    "payments_in_usd": (q.payments_in_usd, sales.PAYMENTS_IN_USD_SQL, False),
+    "product_sales": (q.product_sales, sales.PRODUCT_SALES_SQL, False),
 }
 
 # Stream queries drain the landed tables through checkpointed streams; their
@@ -94,6 +96,7 @@ STREAM_CASES = {
     "stream_anomaly_counts": (stream_queries.stream_anomaly_counts, monitors.STREAM_ANOMALY_COUNTS_SQL),
     "stream_counters": (stream_queries.stream_counters, monitors.STREAM_COUNTERS_SQL),
     "live_daily_totals": (stream_queries.live_daily_totals, monitors.LIVE_DAILY_TOTALS_SQL),
+    "client_payment_bursts": (stream_queries.client_payment_bursts, bursts.CLIENT_PAYMENT_BURSTS_SQL),
     "sliding_window_payment_volume": (stream_queries.sliding_window_payment_volume, monitors.SLIDING_WINDOW_PAYMENT_VOLUME_SQL),
 }
 
