@@ -1,18 +1,22 @@
 """Conversations rebuilt from the passages that replies quote.
 
 A line that starts with quote marks (``>``) is quoted, at the level of their
-number. Quoted lines are normalised and hashed, and joined to the message that
-first wrote that line itself. The message that most of a reply's outermost quotes
-come from is what it replies to.
+number. Quoted lines are normalised and hashed, and joined to the latest earlier
+message that wrote that line itself. The message that most of a reply's outermost
+quotes come from is what it replies to. Where many messages wrote the same line,
+the whole quoted text, and what that text quoted in turn, tell them apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from .expressions import bind
 from .storage import stored
 
 _MARKS = r"^(?:[\x20\x09]*>)+"
+#: Ranges of ``message_id`` in which the writers of a line are put in order.
+RANGES = 256
 
 
 def quote_level(line: Column) -> Column:
@@ -26,26 +30,72 @@ def own_text(text: Column) -> Column:
     return F.when(text.isNotNull(), F.trim(F.array_join(own, "\n")))
 
 
-def passages(messages: DataFrame) -> DataFrame:
-    """``message_id, level, passage, size``: every line with text, as a hash of its normalised words."""
-    lines = messages.select("message_id", F.explode(F.split("text", "\n")).alias("line"))
-    plain = F.lower(F.trim(F.regexp_replace(F.regexp_replace("line", _MARKS, ""), r"\s+", " ")))
-    lines = lines.select("message_id", quote_level(F.col("line")).alias("level"), plain.alias("plain")).where("plain != ''")
-    return lines.select("message_id", "level", F.xxhash64("plain").alias("passage"), F.length("plain").alias("size"))
+def passages(text: Column) -> Column:
+    """Structs of level, kind, passage and size: what a text says at each level, as hashes of normalised words.
+
+    Kind 0 is a line, 1 all lines of a level, and 2 those together with the lines
+    of the next level, which they answer.
+    """
+    entry = lambda level, kind, passage, size: F.struct(
+        level.alias("level"), F.lit(kind).alias("kind"), passage.alias("passage"), size.alias("size")
+    )
+    plain = lambda line: F.lower(F.trim(F.regexp_replace(F.regexp_replace(line, _MARKS, ""), r"\s+", " ")))
+    split = F.transform(F.split(text, "\n"), lambda line: F.struct(quote_level(line).alias("level"), plain(line).alias("plain")))
+    lines = F.transform(
+        F.filter(split, lambda line: line.plain != ""),
+        lambda line: entry(line.level, 0, F.xxhash64(line.plain), F.length(line.plain)),
+    )
+
+    def with_wholes(lines: Column) -> Column:
+        at = lambda level: F.transform(F.filter(lines, lambda line: line.level == level), lambda line: line.passage)
+        levels = F.array_distinct(F.transform(lines, lambda line: line.level))
+        answering = F.filter(levels, lambda level: F.array_contains(levels, level + 1))
+        return F.concat(
+            lines,
+            F.transform(levels, lambda level: entry(level, 1, F.xxhash64(F.lit(1), at(level)), F.lit(0))),
+            F.transform(
+                answering,
+                lambda level: entry(level, 2, F.xxhash64(F.lit(2), F.size(at(level)), at(level), at(level + 1)), F.lit(0)),
+            ),
+        )
+
+    return bind(lines, with_wholes)
+
+
+def id_range(messages: DataFrame, ranges: int) -> Column:
+    """Number of the range that a ``message_id`` falls in; ranges hold about equally many messages."""
+    shares = [k / ranges for k in range(1, ranges)]
+    marks = messages.select(F.percentile_approx("message_id", shares)).first()[0] if shares else None
+    starts = F.array(*map(F.lit, sorted(set(marks or [])))).cast("array<long>")
+    return F.size(F.filter(starts, lambda start: start <= F.col("message_id")))
 
 
-def reply_links(messages: DataFrame) -> DataFrame:
+def reply_links(messages: DataFrame, ranges: int = RANGES) -> DataFrame:
     """``message_id, reply_to`` for messages that quote an earlier one.
 
     Only the outermost quotes that can be found count, so a reply to a lost
-    message hangs on the message quoted within. A line that several messages wrote
-    belongs to the first; ties between messages go to the later one.
+    message hangs on the message quoted within. A passage that several messages
+    wrote belongs to the latest of them before the reply. A whole text found
+    together with what it answers counts before a whole text, and that before
+    lines; ties between messages go to the later one.
+
+    Writers of a passage are put in order within each range of ``message_id``
+    only. The last writer before a range is carried into it, so a line that
+    everybody writes is spread over as many tasks as there are ranges.
     """
-    found = passages(messages)
-    first = found.where("level = 0").groupBy("passage").agg(F.min("message_id").alias("source"))
-    quoted = found.where("level > 0").join(first, "passage").where("source < message_id")
-    weighed = quoted.groupBy("message_id", "level", "source").agg(F.sum("size").alias("size"))
-    best = F.max(F.struct((-F.col("level")).alias("level"), "size", "source"))
+    placed = messages.withColumn("range", id_range(messages, ranges))
+    found = placed.select("message_id", "range", F.inline(passages(F.col("text"))))
+    writer = F.when(F.col("level") == 0, F.col("message_id"))
+
+    before = Window.partitionBy("passage").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    last = found.groupBy("passage", "range").agg(F.max(writer).alias("last"))
+    carried = last.select("passage", "range", F.max("last").over(before).alias("carried")).where("carried is not null")
+
+    within = Window.partitionBy("passage", "range").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    quoted = found.withColumn("near", F.max(writer).over(within)).where("level > 0").join(carried, ["passage", "range"], "left")
+    sourced = quoted.withColumn("source", F.coalesce("near", "carried")).where("source is not null")
+    weighed = sourced.groupBy("message_id", "level", "kind", "source").agg(F.sum("size").alias("size"))
+    best = F.max(F.struct((-F.col("level")).alias("level"), "kind", "size", "source"))
     return weighed.groupBy("message_id").agg(best["source"].alias("reply_to"))
 
 
