@@ -2,7 +2,7 @@
 
 The patterns find what looks like a named credential, an access key or a long
 hexadecimal string. The model finds more: two Markov models, one of random
-strings and one of ordinary words, each give the probability of a character after
+strings and one of ordinary words and identifiers, each give the probability of a character after
 the one before it. A string whose log-likelihood ratio speaks for chance is a
 finding. Places count code points from 0, and ends are exclusive.
 """
@@ -31,6 +31,10 @@ KINDS = [*PATTERNS, "random"]
 MIN_RATIO = 0.5
 #: Documents whose words are samples of ordinary text.
 SAMPLE_DOCUMENTS = 2_000
+#: Share of characters that follow no pattern, so that a pair which the samples lack proves little.
+UNFORESEEN = 0.01
+#: What stands between the words and numbers of an identifier.
+JOINTS = ["-", "_", "/", ""]
 
 _ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
 _SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
@@ -95,16 +99,36 @@ def learn_ratios(samples: DataFrame) -> Column:
     def share(label: bool, i: int, j: int) -> float:
         # After a rare character, the next one is as likely as anywhere.
         anywhere = (seen[label][j] + 0.5) / (sum(seen[label]) + 0.5 * n)
-        return (counts[label].get((i, j), 0) + 5 * anywhere) / (after[label][i] + 5)
+        seen_here = (counts[label].get((i, j), 0) + 5 * anywhere) / (after[label][i] + 5)
+        return UNFORESEEN / n + (1 - UNFORESEEN) * seen_here
 
     ratios = [log(share(True, i, j) / share(False, i, j)) for i in range(n) for j in range(n)]
     return F.expr(f"array({','.join(f'{r:.4f}D' for r in ratios)})")
 
 
+def identifier(word: Column, place: Column) -> Column:
+    """An identifier like ``-word_2019word``, whose number and joints depend on the word and its place; some are in capitals."""
+    draw = lambda k, n: F.pmod(F.xxhash64(word, place, F.lit(k)), F.lit(n)).cast("int")
+    joint = lambda k: F.get(F.array(*map(F.lit, JOINTS)), draw(k, len(JOINTS)))
+    number = F.substring(draw(0, 10_000).cast("string"), F.lit(1), draw(1, 4) + 1)
+    spelled = F.when(draw(2, 8) == 0, F.upper(word)).otherwise(word)
+    return F.concat(joint(3), spelled, joint(4), number, joint(5), spelled)
+
+
 def labelled_samples(documents: DataFrame, rows: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """Words of at most ``rows`` documents as ordinary text, and as many digests in three spellings as random strings."""
+    """Ordinary text from at most ``rows`` documents, and as many digests in three spellings as random strings.
+
+    Ordinary are all words that no fixed pattern matches, with or without digits,
+    and identifiers made of their letters and short numbers: candidates hold
+    digits, and many texts have too few of them to learn from.
+    """
     some = documents.where("text is not null").limit(rows)
-    ordinary = some.select(F.explode(words(F.col("text"))).alias("text")).where(~F.col("text").rlike("[0-9]"))
+    own = some.select(F.posexplode(words(F.col("text"))).alias("place", "word"))
+    for test, _, _ in PATTERNS.values():
+        own = own.where(~F.col("word").rlike(test))
+    letters = F.regexp_replace("word", "[^A-Za-z]", "")
+    made = F.when((letters != "") & ~F.col("word").rlike("[0-9]"), identifier(letters, F.col("place")))
+    ordinary = own.select(F.explode(F.array("word", made)).alias("text")).where("text is not null")
     digest = F.sha2(F.col("id").cast("string"), 256)
     spelled = F.array(digest, F.base64(F.unhex(digest)), F.upper(F.base64(F.unhex(digest))))
     drawn = documents.sparkSession.range(rows).select(F.explode(spelled).alias("text"))
