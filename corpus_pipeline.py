@@ -15,8 +15,13 @@ from teranga.llm.storage import new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters and those that no learned language explains better than all others together."""
+    """Drop documents without letters and those that no learned language explains better than all others together.
+
+    Where no document names its language, there is nothing to learn, and all with letters stay.
+    """
     models = language_id.learn(docs, order_by=F.col("doc_id"))
+    if models is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language_id.identify(F.col("text"), models))
     known = (F.col("_found.lang") != language_id.UNDETERMINED) & (F.col("_found.score") >= 0.5)
     return found.where(known).drop("_found")
