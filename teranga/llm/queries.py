@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from . import decontamination, id_files, language_id, language_model, near_duplicates, piece_sampling, quality_rules, secrets, sharding
+from . import collocations, decontamination, id_files, language_id, language_model, near_duplicates, piece_sampling, quality_rules, secrets, sharding
 from .storage import new_folder
 
 
@@ -109,3 +109,8 @@ def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = documents.withColumn("pieces", piece_sampling.encode_sampled(F.col("text"), F.col("doc_id"), pieces))
     same = piece_sampling.decode_pieces(F.col("pieces"), pieces) == F.coalesce("text", F.lit(""))
     return cut.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), F.hash("pieces").alias("pieces_hash"), same.alias("lossless"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))

@@ -63,6 +63,47 @@ def slices(batch: pa.RecordBatch, text: str = "text", size: int = SLICE_BYTES) -
         yield batch.slice(start, end - start)
 
 
+def cut_long_texts(batch: pa.RecordBatch, breaks: bytes, text: str = "text", size: int = SLICE_BYTES) -> pa.RecordBatch:
+    """Cut texts of more than ``size`` bytes into several rows, right after bytes among ``breaks``; other columns repeat.
+
+    A text without such bytes stays whole.
+    """
+    at = batch.schema.get_field_index(text)
+    data, offsets = text_bytes(batch.column(at))
+    long = np.flatnonzero(np.diff(offsets) > size)
+    if not len(long):
+        return batch
+    apart = np.zeros(256, bool)
+    apart[list(breaks)] = True
+    cuts = []
+    for row in long.tolist():
+        start, end = offsets[row], offsets[row + 1]
+        places = start + np.flatnonzero(apart[data[start:end]]) + 1
+        # The first place in each stretch of ``size`` bytes.
+        _, first = np.unique((places - start) // size, return_index=True)
+        cuts.append(places[first][(places[first] > start) & (places[first] < end)])
+    bounds = np.sort(np.concatenate([offsets, *cuts]))
+    row = np.searchsorted(offsets, bounds[:-1], "right") - 1
+    # Empty texts share their place with the text after them.
+    empty = np.flatnonzero(np.diff(bounds) == 0)
+    row[empty] = np.flatnonzero(np.diff(offsets) == 0)
+    strings = pa.LargeStringArray.from_buffers(len(row), pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data)))
+    columns = [strings if k == at else column.take(pa.array(row)) for k, column in enumerate(batch.columns)]
+    return pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+
+
+def lowered(data: np.ndarray) -> np.ndarray:
+    """The bytes with ASCII capitals in lower case."""
+    return _LOWER[data]
+
+
+def spans_as_strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Byte spans as a string column; they must begin and end between characters."""
+    own = np.concatenate([[0], np.cumsum(ends - starts)])
+    joined = data[np.repeat(starts - own[:-1], ends - starts) + np.arange(own[-1])]
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(own), pa.py_buffer(joined)).cast(pa.string())
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray, separators: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte and end of every word, and the index of the first word of each text (one more at the end)."""
     apart = np.zeros(256, bool)
