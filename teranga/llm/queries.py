@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from . import collocations, decontamination, id_files, language_id, language_model, near_duplicates, piece_sampling, quality_rules, secrets, sharding
+from . import collocations, decontamination, id_files, language_id, language_model, near_duplicates, nearest_neighbours, piece_sampling, quality_rules, secrets, sharding
 from .storage import new_folder
 
 
@@ -114,3 +114,8 @@ def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return nearest_neighbours.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
