@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.taskcontext import TaskContext
 
 from . import id_coder
-from .words import SPACES, hash_spans, slices, text_bytes, word_spans
+from .words import SPACES, cut_long_texts, hash_spans, slices, text_bytes, word_spans
 
 #: Tokens from which a run is closed; one longer document still makes one run.
-RUN_TOKENS = 8_000_000
+RUN_TOKENS = 1_000_000
+#: Bytes of text encoded at once.
+SLICE = 1_000_000
 #: Words whose tokens a task remembers.
 KNOWN_WORDS = 1_000_000
 #: Punctuation that is split from the end of a word, as the tokenizer does.
@@ -47,6 +49,12 @@ class WordEncoder:
         self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.tokens = np.zeros(0, np.int32)
 
+    def encode_long(self, text: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode`` for a single text, which is cut at white space so that work arrays stay small."""
+        parts = cut_long_texts(pa.RecordBatch.from_arrays([text], names=["text"]), SPACES, size=SLICE).column(0)
+        ids = np.concatenate([*(self.encode(parts.slice(k, 1), end)[0][:-1] for k in range(len(parts))), [np.int32(end)]])
+        return ids, np.array([len(ids)])
+
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end``, and how many each has."""
         data, offsets = text_bytes(texts)
@@ -109,8 +117,9 @@ def write_id_files(documents: DataFrame, path: str, tokenizer_json: str, end: in
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
         for batch in batches:
-            for piece in slices(batch):
-                new, counts = encoder.encode(piece.column(1), end)
+            for piece in slices(batch, size=SLICE):
+                encode_ = encoder.encode_long if piece.num_rows == 1 else encoder.encode
+                new, counts = encode_(piece.column(1), end)
                 doc_ids.append(piece.column(0))
                 sizes.append(counts)
                 ids.append(new)

@@ -64,7 +64,7 @@ def slices(batch: pa.RecordBatch, text: str = "text", size: int = SLICE_BYTES) -
 
 
 def cut_long_texts(batch: pa.RecordBatch, breaks: bytes, text: str = "text", size: int = SLICE_BYTES) -> pa.RecordBatch:
-    """Cut texts of more than ``size`` bytes into several rows, right after bytes among ``breaks``; other columns repeat.
+    """Cut texts of more than ``size`` bytes into several rows, right before runs of ``breaks``; other columns repeat.
 
     A text without such bytes stays whole.
     """
@@ -78,10 +78,11 @@ def cut_long_texts(batch: pa.RecordBatch, breaks: bytes, text: str = "text", siz
     cuts = []
     for row in long.tolist():
         start, end = offsets[row], offsets[row + 1]
-        places = start + np.flatnonzero(apart[data[start:end]]) + 1
+        own = apart[data[start:end]]
+        places = start + np.flatnonzero(own[1:] & ~own[:-1]) + 1
         # The first place in each stretch of ``size`` bytes.
         _, first = np.unique((places - start) // size, return_index=True)
-        cuts.append(places[first][(places[first] > start) & (places[first] < end)])
+        cuts.append(places[first])
     bounds = np.sort(np.concatenate([offsets, *cuts]))
     row = np.searchsorted(offsets, bounds[:-1], "right") - 1
     # Empty texts share their place with the text after them.
