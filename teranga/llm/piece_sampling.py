@@ -14,8 +14,11 @@ representable.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, functions as F
 
 from .words import hash_spans, mix, slices, text_bytes
@@ -24,7 +27,7 @@ from .words import hash_spans, mix, slices, text_bytes
 BYTE_SCORE = -25.0
 _SPACE = "▁"
 #: Bytes of text cut at once; a task needs about a hundred times as much memory.
-_SLICE = 2_000_000
+_SLICE = 250_000
 
 
 class Pieces:
@@ -72,7 +75,7 @@ class Pieces:
 
     def tree(self) -> np.ndarray:
         """The child for each node and byte; 0 for none."""
-        table = np.zeros(self.nodes * 256, np.int32)
+        table = np.zeros(self.nodes * 256, np.uint16 if self.nodes <= 1 << 16 else np.int32)
         table[self.edges[0]] = self.edges[1]
         return table
 
@@ -91,7 +94,7 @@ def _lattice(data: np.ndarray, offsets: np.ndarray, pieces: Pieces, tree: np.nda
     own = np.flatnonzero(pieces.piece[tree[data]] < 0).astype(np.int32)
     begins, lengths = [own], [np.ones(len(own), np.int32)]
     ids, scores = [pieces.byte_ids[data[own]]], [np.full(len(own), BYTE_SCORE)]
-    at, node, depth = np.arange(n, dtype=np.int32), np.zeros(n, np.int32), 0
+    at, node, depth = np.arange(n, dtype=np.int32), np.zeros(n, tree.dtype), 0
     while len(at):
         node = tree[node.astype(np.int64) * 256 + data[at + depth]]
         depth += 1
@@ -130,8 +133,8 @@ def _lattice(data: np.ndarray, offsets: np.ndarray, pieces: Pieces, tree: np.nda
     return number, first, lengths, ids, share
 
 
-def sample(texts: pa.Array, keys: np.ndarray, pieces: Pieces, tree: np.ndarray) -> pa.ListArray:
-    """One drawn segmentation of each text; a text's key decides the draw."""
+def sample(texts: pa.Array, keys: np.ndarray, pieces: Pieces, tree: np.ndarray, block: int = _SLICE) -> pa.ListArray:
+    """One drawn segmentation of each text; a text's key decides the draw. Stretches are cut in blocks of ``block`` bytes, about."""
     data, offsets = text_bytes(texts)
     full = np.diff(offsets) > 0
     # A space stands before every text, as the model expects.
@@ -144,17 +147,28 @@ def sample(texts: pa.Array, keys: np.ndarray, pieces: Pieces, tree: np.ndarray)
     starts = np.flatnonzero(starts)
     ends = np.append(starts[1:], len(data))
     row = np.searchsorted(offsets, starts, "right") - 1
+    seeds = mix(keys[row] ^ mix((starts - offsets[row]).astype(np.uint64)))
+    drawn, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for part in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(starts // block)) + 1):
+        ids, n = _draw(data, starts[part], ends[part], seeds[part], pieces, tree)
+        drawn.append(ids)
+        counts.append(n)
+    bounds = np.append(0, np.cumsum(np.concatenate(counts)))[np.searchsorted(row, np.arange(len(texts) + 1))]
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(drawn)))
+
+
+def _draw(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seeds: np.ndarray, pieces: Pieces, tree: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Drawn pieces of some stretches, one stretch after the other, and how many each has."""
     _, first, which = np.unique(hash_spans(data, starts, ends, lower=False), return_index=True, return_inverse=True)
     sizes = (ends - starts)[first]
     own = np.concatenate([[0], np.cumsum(sizes)])
     stretches = data[np.repeat(starts[first] - own[:-1], sizes) + np.arange(own[-1])]
     number, group, lengths, ids, shares = _lattice(stretches, own, pieces, tree)
 
-    seed = mix(keys[row] ^ mix((starts - offsets[row]).astype(np.uint64)))
     active, place, begin = np.arange(len(starts)), own[1:][which] - 1, own[:-1][which]
     drawn, step = [], 0
     while len(active):
-        chance = (mix(seed[active] + np.uint64(step)) >> np.uint64(12)).astype(np.float64) / (1 << 52)
+        chance = (mix(seeds[active] + np.uint64(step)) >> np.uint64(12)).astype(np.float64) / (1 << 52)
         now = number[place]
         piece, last = group[now], group[now + 1] - 1
         on = np.flatnonzero((shares[piece] <= chance) & (piece < last))
@@ -172,46 +186,78 @@ def sample(texts: pa.Array, keys: np.ndarray, pieces: Pieces, tree: np.ndarray)
     out = np.zeros(after[-1] if len(after) else 0, np.int32)
     for step, (who, piece) in enumerate(drawn):
         out[after[who] - 1 - step] = piece
-    bounds = np.append(0, after)[np.searchsorted(row, np.arange(len(texts) + 1))]
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(out))
+    return out, counts
+
+
+def _encoder(pieces: Pieces) -> Callable[[pa.Array, pa.Array], Iterator[tuple[pa.RecordBatch, pa.ListArray]]]:
+    """A function that cuts a column of texts, given their keys, slice by slice."""
+    held = {}
+
+    def encode(texts: pa.Array, keys: pa.Array) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+        if "tree" not in held:
+            held["tree"] = pieces.tree()
+        for part in slices(pa.RecordBatch.from_arrays([texts, keys], names=["text", "key"]), size=_SLICE):
+            cut = sample(part.column(0), part.column(1).to_numpy().view(np.uint64), pieces, held["tree"])
+            yield part, cut.cast(pa.list_(pa.int32()))
+
+    return encode
 
 
 def encode_sampled(text: Column, key: Column, pieces: Pieces) -> Column:
     """Ids of a sampled segmentation, reproducible by ``key`` (any type); an empty or NULL text has none."""
-    held = {}
+    cut = _encoder(pieces)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        if "tree" not in held:
-            held["tree"] = pieces.tree()
-        batch = pa.RecordBatch.from_arrays([texts, keys], names=["text", "key"])
-        parts = [
-            sample(part.column(0), part.column(1).to_numpy().view(np.uint64), pieces, held["tree"]) for part in slices(batch, size=_SLICE)
-        ]
-        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *[p.cast(pa.list_(pa.int32())) for p in parts]])
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *[ids for _, ids in cut(texts, keys)]])
 
     # So marked, the optimizer doesn't cut a text again for each use of the column.
     return encode.asNondeterministic()(text, F.xxhash64(key))
 
 
-def decode_pieces(ids: Column, pieces: Pieces) -> Column:
-    """The text of a list of piece ids; exactly the text that was encoded, and an empty one for no ids."""
-    contents = np.frombuffer(b"".join(pieces.bytes_of), np.uint8)
-    lengths = np.array([len(b) for b in pieces.bytes_of])
-    firsts = np.cumsum(lengths) - lengths
+def encode_checked(text: Column, key: Column, pieces: Pieces) -> Column:
+    """A struct of ``ids``, as ``encode_sampled`` gives them, and ``lossless``: whether they decode to the text (NULL: an empty one)."""
+    cut, contents = _encoder(pieces), _Contents(pieces)
 
-    @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<ids: array<int>, lossless: boolean>")
+    def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        ids, same = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.bool_())]
+        for part, own in cut(texts, keys):
+            ids.append(own)
+            same.append(pc.equal(contents.decode(own), part.column(0).fill_null("").cast(pa.large_string())))
+        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(same)], names=["ids", "lossless"])
+
+    return encode.asNondeterministic()(text, F.xxhash64(key))
+
+
+class _Contents:
+    """The bytes of all pieces in one row."""
+
+    def __init__(self, pieces: Pieces):
+        self.bytes = np.frombuffer(b"".join(pieces.bytes_of), np.uint8)
+        self.lengths = np.array([len(b) for b in pieces.bytes_of])
+        self.firsts = np.cumsum(self.lengths) - self.lengths
+
+    def decode(self, lists: pa.ListArray) -> pa.LargeStringArray:
         lists = lists.fill_null([]) if lists.null_count else lists
         bounds = lists.offsets.to_numpy()
         own = lists.values.to_numpy()[bounds[0] : bounds[-1]]
-        ends = np.append(0, np.cumsum(lengths[own]))
-        data = contents[np.repeat(firsts[own] - ends[:-1], lengths[own]) + np.arange(ends[-1])]
+        ends = np.append(0, np.cumsum(self.lengths[own]))
+        data = self.bytes[np.repeat(self.firsts[own] - ends[:-1], self.lengths[own]) + np.arange(ends[-1])]
         at = ends[bounds - bounds[0]]
         full = np.diff(at) > 0
         # The space before every text goes again.
         data = np.delete(data, at[:-1][full])
         at = at - np.append(0, np.cumsum(full))
-        return pa.StringArray.from_buffers(len(lists), pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data))
+        return pa.LargeStringArray.from_buffers(len(lists), pa.py_buffer(at), pa.py_buffer(data))
+
+
+def decode_pieces(ids: Column, pieces: Pieces) -> Column:
+    """The text of a list of piece ids; exactly the text that was encoded, and an empty one for no ids."""
+    contents = _Contents(pieces)
+
+    @F.arrow_udf("string")
+    def decode(lists: pa.Array) -> pa.Array:
+        return contents.decode(lists).cast(pa.string())
 
     return decode(ids)

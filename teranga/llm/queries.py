@@ -106,9 +106,8 @@ def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A sampled segmentation of every document: its length, its checksum, and whether it decodes to the text."""
     pieces = piece_sampling.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    cut = documents.withColumn("pieces", piece_sampling.encode_sampled(F.col("text"), F.col("doc_id"), pieces))
-    same = piece_sampling.decode_pieces(F.col("pieces"), pieces) == F.coalesce("text", F.lit(""))
-    return cut.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), F.hash("pieces").alias("pieces_hash"), same.alias("lossless"))
+    cut = documents.select("doc_id", piece_sampling.encode_checked(F.col("text"), F.col("doc_id"), pieces).alias("cut"))
+    return cut.select("doc_id", F.size("cut.ids").cast("long").alias("n_pieces"), F.hash("cut.ids").alias("pieces_hash"), "cut.lossless")
 
 
 def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
