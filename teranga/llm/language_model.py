@@ -24,8 +24,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
+from .expressions import sampled
 from .storage import stored
 from .words import SPACES, hash_spans, slices, text_bytes, word_spans
 
@@ -86,9 +87,9 @@ class Vocabulary:
 
     @classmethod
     def of(cls, counts: DataFrame) -> Vocabulary:
-        """``counts`` is read three times; only sums and ``FREQUENT_WORDS`` rows come to the driver."""
+        """``counts`` is read four times; only sums and at most ``FREQUENT_WORDS`` rows come to the driver."""
         total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        top = counts.orderBy(F.desc("n"), "token").limit(FREQUENT_WORDS).toArrow()
+        top = counts.where(F.col("n") >= _least_count(counts, FREQUENT_WORDS)).toArrow().sort_by([("n", "descending"), ("token", "ascending")])
         words = top.column("token").to_numpy().view(np.uint64)
         n, letter = top.column("n").to_numpy(), top.column("letter").to_numpy()
         own = np.arange(len(words)) < OWN_SYMBOLS
@@ -114,6 +115,14 @@ class Vocabulary:
         return np.where(known, self.counts[at], 0), np.where(known, self.symbol[at], last).astype(np.int32)
 
 
+def _least_count(counts: DataFrame, words: int) -> int:
+    """The smallest count that no more than ``words`` words reach."""
+    # Few counts are different: n of them need a text of about n * n / 2 words.
+    alike = counts.groupBy("n").agg(F.count("*").alias("words"))
+    reached = F.sum("words").over(Window.orderBy(F.desc("n")))
+    return alike.select("n", reached.alias("reached")).where(F.col("reached") <= words).agg(F.coalesce(F.min("n"), F.lit((1 << 63) - 1))).first()[0]
+
+
 class LogBilinearModel:
     """Vectors of context and target symbols, one weight vector for each context place, and biases."""
 
@@ -203,7 +212,10 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinearModel:
     model = LogBilinearModel(vocabulary.symbol_counts)
     end = int(vocabulary.look_up(np.array([END]), np.zeros(1, np.uint8))[1][0])
     sample, seen = [], 0
-    for row in texts.select("text").where("text is not null").limit(SAMPLE_TOKENS // 20).toLocalIterator():
+    # As many texts as hold about that many tokens, if they are of mean length.
+    key, share = F.col("doc_id" if "doc_id" in texts.columns else "text"), SAMPLE_TOKENS / max(vocabulary.total, 1)
+    n_texts = texts.count()
+    for row in sampled(texts, int(n_texts * share) + 10, key, n_texts).where("text is not null").select("text").toLocalIterator():
         sample.append(row[0])
         seen += len(row[0]) // 8 + 1
         if seen > SAMPLE_TOKENS:

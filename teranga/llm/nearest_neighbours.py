@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from .expressions import sampled
 from .storage import stored
 
 #: Numbers in the sample that the tree is fitted on; it holds as many vectors as fit into that.
@@ -245,15 +246,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, recall: float = 0.
     return ranked.select("query_id", (F.col("at") + 1).alias("rank"), "found.vec_id", (-F.col("found.far")).alias("score"))
 
 
-def _sample(frame: DataFrame, key: str, total: int, rows: int) -> DataFrame:
-    """About ``rows`` rows, the same ones in each run; never more than ``rows``."""
-    share = F.pmod(F.xxhash64(key, F.lit(3)), F.lit(1 << 30))
-    return frame.where(share <= min(1.0, 1.2 * rows / max(total, 1)) * (1 << 30)).orderBy(share, key).limit(rows)
-
-
 def _fit(kept: DataFrame, total: int, width: int) -> Tree:
     rows = max(SAMPLE_VALUES // width, 100)
-    sample = _matrix(_sample(kept, "vec_id", total, rows).select("embedding").toArrow().column(0))
+    sample = _matrix(sampled(kept, rows, F.col("vec_id"), total).select("embedding").toArrow().column(0))
     return Tree.fit(unit(sample), max(LEAF_SAMPLE, LEAF_ROWS * len(sample) // total))
 
 
@@ -270,7 +265,7 @@ def _place(kept: DataFrame, tree: Tree) -> DataFrame:
 
 def _calibrate(placed: DataFrame, asked: DataFrame, tree: Tree, k: int, recall: float) -> int:
     """Leaves to visit so that the wanted share of true neighbours lies in them."""
-    some = _sample(asked, "kind", asked.count(), CALIBRATION_QUERIES).select("embedding").toArrow()
+    some = sampled(asked, CALIBRATION_QUERIES, F.col("kind")).select("embedding").toArrow()
     if not some.num_rows:
         return 1
     queries = _matrix(some.column(0))

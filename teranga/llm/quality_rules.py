@@ -13,13 +13,15 @@ import time
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from .expressions import SPACE_CLASS, bind, words
+from .expressions import SPACE_CLASS, bind, sampled, words
 from .storage import stored
 
 #: Characters that stand for markup and decoration rather than prose.
 SYMBOLS = "#*$%&|<>"
 #: Rows that the rules are timed on.
 SAMPLE_ROWS = 2_000
+#: How often each of them is judged to time a rule.
+REPEATS = 20
 
 
 def length_without(text: Column, characters: str) -> Column:
@@ -89,6 +91,9 @@ def prose_rules(text: str = "text") -> dict[str, Column]:
         "word_length": ~F.col("word_chars").between(2 * F.col("n_words"), 15 * F.col("n_words")),
         # Scripts without capitals equal their upper case too.
         "shouting": (F.upper(text) == F.col(text)) & (F.lower(text) != F.col(text)),
+        # These two read the text again, so the cascade saves most where it gets by without them.
+        "letter_runs": F.col(text).rlike(r"(\p{L})\1{29}"),
+        "few_kinds": 20 * F.size(F.array_distinct(words(F.col(text)))) < F.col("n_words"),
         "few_letters": 10 * F.length(F.regexp_replace(text, r"\P{L}+", "")) < 6 * F.col("word_chars"),
     }
 
@@ -96,13 +101,15 @@ def prose_rules(text: str = "text") -> dict[str, Column]:
 def order_rules(documents: DataFrame, rules: dict[str, Column], rows: int = SAMPLE_ROWS) -> list[str]:
     """Names of the rules, those with the most rejections per second first.
 
-    ``documents`` has all columns that the rules need. At most ``rows`` rows are timed.
+    ``documents`` has ``doc_id`` and all columns that the rules need. About ``rows`` rows are timed,
+    each ``REPEATS`` times over, so that a rule's own time outweighs that of starting a job.
     """
-    sample = stored(documents.limit(rows))
+    sample = stored(sampled(documents, rows, F.col("doc_id")))
+    again = sample.withColumn("_again", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
     worth = {}
     for name, rejects in {"": F.lit(False), **rules}.items():
         started = time.perf_counter()
-        rejected = sample.agg(F.count_if(rejects)).first()[0]
+        rejected = again.agg(F.count_if(rejects)).first()[0]
         worth[name] = (rejected, time.perf_counter() - started)
     # The first entry rejects nothing; its time is that of starting a job and reading the rows.
     idle = worth.pop("")[1]

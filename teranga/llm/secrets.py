@@ -13,7 +13,7 @@ from math import log
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from .expressions import bind, words
+from .expressions import bind, sampled, words
 
 _NAMED = r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]"""
 #: For each kind: a quick test, the pattern, and how long its inner group has to be.
@@ -116,13 +116,13 @@ def identifier(word: Column, place: Column) -> Column:
 
 
 def labelled_samples(documents: DataFrame, rows: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """Ordinary text from at most ``rows`` documents, and as many digests in three spellings as random strings.
+    """Ordinary text from about ``rows`` documents, and as many digests in three spellings as random strings.
 
     Ordinary are all words that no fixed pattern matches, with or without digits,
     and identifiers made of their letters and short numbers: candidates hold
     digits, and many texts have too few of them to learn from.
     """
-    some = documents.where("text is not null").limit(rows)
+    some = sampled(documents, rows, F.col("doc_id"))
     own = some.select(F.posexplode(words(F.col("text"))).alias("place", "word"))
     for test, _, _ in PATTERNS.values():
         own = own.where(~F.col("word").rlike(test))
