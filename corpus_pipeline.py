@@ -28,12 +28,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80 % of its five-word shingles."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    left = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
+    """Keep the document with the smallest id of each group that shares 80 % of its five-word shingles.
+
+    Rows with equal ids but different texts are documents of their own; of equal rows one stays.
+    """
+    # The id, followed by some bits of the text's hash; ids beyond 2 ** 43 lose their order by that.
+    text = F.xxhash64("text")
+    key = F.shiftleft(F.coalesce(F.col("doc_id").cast("long"), text), 20) + F.pmod(text, F.lit(1 << 20))
+    keyed = docs.withColumn("_key", key)
+    groups = near_duplicates.near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_key")
+    left = keyed.join(groups.where("not kept").select("_key").distinct(), "_key", "left_anti")
+    repeated = groups.where("kept").groupBy("_key").count().where("count > 1").select("_key")
+    once = left.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return left.join(repeated, "_key", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
