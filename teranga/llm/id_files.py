@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,9 @@ from .words import SPACES, cut_long_texts, hash_spans, slices, text_bytes, word_
 #: Tokens from which a run is closed; one longer document still makes one run.
 RUN_TOKENS = 1_000_000
 #: Bytes of text encoded at once.
-SLICE = 1_000_000
+SLICE = 500_000
 #: Words whose tokens a task remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
 #: Punctuation that is split from the end of a word, as the tokenizer does.
 _ENDINGS = np.zeros(256, bool)
 _ENDINGS[list(b".,;:!?)]}")] = True
@@ -77,15 +78,20 @@ class WordEncoder:
         if len(self.hashes) > KNOWN_WORDS:
             self.forget()
         new = np.flatnonzero(~np.isin(kinds, self.hashes, assume_unique=True))
-        words = [data[starts[k] : ends[k]].tobytes().decode() for k in new.tolist()]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.array([len(ids) for ids in found], np.int64)
+        found, sizes = [self.tokens], []
+        # In small lots: the tokenizer needs far more memory for a word than its ids do.
+        for lot in np.array_split(new, len(new) // 1000 + 1):
+            words = [data[starts[k] : ends[k]].tobytes().decode() for k in lot.tolist()]
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            sizes += map(len, ids)
+            found.append(np.fromiter(chain.from_iterable(ids), np.int32))
+        sizes = np.array(sizes, np.int64)
         hashes = np.concatenate([self.hashes, kinds[new]])
         order = np.argsort(hashes)
         self.starts = np.concatenate([self.starts, len(self.tokens) + np.cumsum(sizes) - sizes])[order]
         self.sizes = np.concatenate([self.sizes, sizes])[order]
         self.hashes = hashes[order]
-        self.tokens = np.concatenate([self.tokens, np.array([i for ids in found for i in ids], np.int32)])
+        self.tokens = np.concatenate(found)
 
 
 def _split_endings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
