@@ -6,10 +6,11 @@ windows are counted over the documents. A phrase opens as many windows as it
 occurs, so ROLLUP over the window's columns sums them into the counts of all
 shorter phrases, down to the number of all words.
 
-Most windows are too rare to matter. A first pass therefore counts words and
-neighbouring words in hash buckets, which needs bounded memory at any input size.
-Windows end before a word or pair whose bucket stays below the least count; no
-phrase that reaches it loses an occurrence by that.
+Most windows are too rare to matter. Two passes therefore count phrases in hash
+buckets first, which needs bounded memory at any input size: words and pairs, then
+longer phrases made of pairs that may be frequent. A window ends where the phrase
+from its start gets into a bucket that stays below the least count. No phrase that
+reaches that count loses an occurrence by that.
 """
 
 from __future__ import annotations
@@ -31,12 +32,14 @@ BLANKS = b" \t"
 NO_LANGUAGE = "und"
 #: Hash buckets are 2 to this power. A task counts in as many bytes.
 SIEVE_BITS = 26
+#: Languages up to which their word counts are sent to every task.
+BROADCAST_LANGUAGES = 100_000
 _SEGMENT = 1 << 16
 _FULL = 255
 
 
 class PieceWords:
-    """The words of some texts: where they are, their hashes by language, and which have a next word in their piece."""
+    """The words of some texts: where they are, their hashes, and which have a next word in their piece."""
 
     def __init__(self, texts: pa.Array, langs: pa.Array):
         data, offsets = text_bytes(texts)
@@ -50,14 +53,30 @@ class PieceWords:
         self.joined = np.zeros(len(self.words), bool)
         self.joined[:-1] = (piece[1:] == piece[:-1]) & (self.row[1:] == self.row[:-1])
         names, bounds = text_bytes(langs)
-        own = mix(hash_spans(names, bounds[:-1], bounds[1:], lower=False))
-        alone = mix(self.words ^ own[self.row])
-        self.word_buckets = _bucket(alone)
-        self.pair_buckets = _bucket(mix(alone + np.append(self.words[1:], np.uint64(0))))
-
-
-def _bucket(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - SIEVE_BITS)).astype(np.uint32)
+        self.lang = mix(hash_spans(names, bounds[:-1], bounds[1:], lower=False))
+
+    def phrases(self, longest: int, sieve: np.ndarray | None = None, known: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length, where phrases of so many words begin, and their buckets.
+
+        Up to ``known`` words, only phrases whose buckets are in the sieve are given and go on.
+        """
+        at = np.arange(len(self.words))
+        state = mix(self.words ^ self.lang[self.row])
+        joined = self.joined
+        for k in range(longest):
+            if k:
+                on = joined[at + k - 1]
+                at, state = at[on], state[on]
+                state = mix(state + self.words[at + k])
+            buckets = (state >> np.uint64(64 - SIEVE_BITS)).astype(np.uint32)
+            if k < known:
+                on = (sieve[buckets >> 3] >> (7 - (buckets & 7)).astype(np.uint8) & 1).astype(bool)
+                at, state, buckets = at[on], state[on], buckets[on]
+                if k == 1:
+                    # All pairs within a frequent phrase are frequent.
+                    joined = np.zeros(len(joined), bool)
+                    joined[at] = True
+            yield at, buckets
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, PieceWords]]:
@@ -66,14 +85,20 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield part, PieceWords(part.column(0), part.column(1))
 
 
-def frequent_buckets(documents: DataFrame, least: int) -> np.ndarray:
-    """A bit for each hash bucket: whether its words and pairs together occur ``least`` times or more."""
+def frequent_phrases(documents: DataFrame, longest: int, least: int) -> np.ndarray:
+    """A bit for each hash bucket: whether its phrases together occur ``least`` times or more."""
+    pairs = _frequent_buckets(documents, 0, min(longest, 2), least, None)
+    return pairs | _frequent_buckets(documents, 2, longest, least, pairs) if longest > 2 else pairs
+
+
+def _frequent_buckets(documents: DataFrame, known: int, longest: int, least: int, sieve: np.ndarray | None) -> np.ndarray:
+    """The same for phrases of more than ``known`` words, given the sieve for shorter ones."""
     enough = min(least, _FULL)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SIEVE_BITS, np.uint8)
         for _, own in _pieces(batches):
-            found = np.sort(np.concatenate([own.word_buckets, own.pair_buckets[own.joined]]))
+            found = np.sort(np.concatenate([buckets for _, buckets in own.phrases(longest, sieve, known)][known:]))
             first = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.zeros(0, int)
             kinds, more = found[first], np.diff(np.append(first, len(found)))
             # A sum that is cut off at 255 still tells whether it reached the least count.
@@ -97,38 +122,34 @@ def frequent_buckets(documents: DataFrame, least: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([bits], pa.binary())], names=["segment", "bits"])
 
     counted = documents.mapInArrow(count, "segment int, places binary, counts binary")
-    sieve = np.zeros((1 << SIEVE_BITS) // 8, np.uint8)
+    frequent = np.zeros((1 << SIEVE_BITS) // 8, np.uint8)
     # At most a bit for each bucket comes back.
     for row in counted.repartition("segment").mapInArrow(add_up, "segment int, bits binary").toLocalIterator():
         at = row["segment"] * _SEGMENT // 8
-        sieve[at : at + _SEGMENT // 8] = np.frombuffer(row["bits"], np.uint8)
-    return sieve
+        frequent[at : at + _SEGMENT // 8] = np.frombuffer(row["bits"], np.uint8)
+    return frequent
 
 
 def count_windows(documents: DataFrame, sieve: np.ndarray, longest: int) -> DataFrame:
     """``lang``, the words ``w1`` to ``w<longest>`` of each window, padded with NULL, and its count ``n``."""
     names = ["lang", *[f"w{k + 1}" for k in range(longest)], "n"]
 
-    def frequent(buckets: np.ndarray) -> np.ndarray:
-        return (sieve[buckets >> 3] >> (7 - (buckets & 7)).astype(np.uint8) & 1).astype(bool)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, own in _pieces(batches):
             if not len(own.words):
                 continue
-            known = frequent(own.word_buckets)
-            on = own.joined & frequent(own.pair_buckets)
+            length = np.zeros(len(own.words), np.int64)
+            for k, (at, _) in enumerate(own.phrases(longest, sieve, longest)):
+                length[at] = k + 1
             _, first, code = np.unique(own.words, return_index=True, return_inverse=True)
-            code = np.where(known, code, -1)
             langs = part.column(1).dictionary_encode()
             lang = langs.indices.to_numpy()[own.row]
-            columns, inside, which = [], known, lang.astype(np.int64)
+            columns, which = [], lang.astype(np.int64)
             for k in range(longest):
-                # The k-th column looks k words ahead, as long as all words up to there go together.
+                # The k-th column looks k words ahead.
                 ahead = np.append(code[k:], np.full(min(k, len(code)), -1))
-                columns.append(np.where(inside, ahead, -1))
+                columns.append(np.where(length > k, ahead, -1))
                 which = np.unique(which * (len(first) + 1) + columns[-1] + 1, return_inverse=True)[1]
-                inside = inside & np.append(on[k:], np.zeros(min(k, len(on)), bool))
             _, row, n = np.unique(which, return_index=True, return_counts=True)
             strings = spans_as_strings(lowered(own.data), own.starts[first], own.ends[first])
             words = [strings.take(pa.array(c[row], mask=c[row] < 0)) for c in columns]
@@ -169,7 +190,7 @@ def collocations(documents: DataFrame, longest: int = 5, least: int = 100, first
     in byte order. Repeated rows count each. An empty table gives an empty result.
     """
     texts = documents.select("text", F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"))
-    windows = count_windows(texts, frequent_buckets(texts, least), longest)
+    windows = count_windows(texts, frequent_phrases(texts, longest, least), longest)
     counts = stored(phrase_counts(windows, longest, least))
     phrases = counts.where("size > 1").withColumnRenamed("n", "a")
 
@@ -177,7 +198,9 @@ def collocations(documents: DataFrame, longest: int = 5, least: int = 100, first
     cuts = phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
     cuts = cuts.withColumns({"left": F.expr("substring_index(phrase, ' ', k)"), "right": F.expr("substring_index(phrase, ' ', k - size)")})
     cuts = cuts.join(part("left", "l"), ["lang", "left"]).join(part("right", "r"), ["lang", "right"])
-    cuts = cuts.join(counts.where("size = 0").select("lang", "n"), "lang")
+    totals = counts.where("size = 0").select("lang", "n")
+    # One row for each language.
+    cuts = cuts.join(F.broadcast(totals) if totals.count() <= BROADCAST_LANGUAGES else totals, "lang")
     cuts = cuts.withColumn("score", cut_score())
     weakest = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
 
