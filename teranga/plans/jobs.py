@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from teranga.operators import catalog, reports, stats
 from teranga.operators.ingest import load_blockers
 from teranga.operators.messages import judge_payment_messages, judge_rate_messages, to_stored_payments, to_stored_rates
+from teranga.operators.price_history import price_history
 from teranga.sinks.writers import write_dated, write_dated_partitions, write_table
+from teranga.sources.tables import read_dated_catalogs
 
 
 @dataclass
@@ -124,6 +126,19 @@ def history_bulk_load(spark: SparkSession, payment_messages: DataFrame, rate_mes
     return blockers
 
 
+def catalog_price_history(spark: SparkSession, files: str, quarantine: str, days: list[str] | None = None) -> DataFrame:
+    """Price history of all products from the catalogue files in dated folders under ``files``.
+
+    Lines that can't be stored go to ``quarantine`` with their reasons, those with too many or too few cells as
+    ``wrong_cells``. Missing files are an error (see ``read_dated_catalogs``).
+    """
+    lines = read_dated_catalogs(spark, files, days)
+    judged = catalog.validate_catalog_lines(lines.where("not wrong_cells"))
+    broken = lines.where("wrong_cells").select("ligne", "jour_fichier", "produit_id", F.lit(False).alias("is_valid"), F.array(F.lit("wrong_cells")).alias("reasons"))
+    write_table(judged.where("not is_valid").unionByName(broken, allowMissingColumns=True), quarantine, mode="overwrite")
+    return price_history(judged.where("is_valid"))
+
+
 # DuckDB SQL stating the rows written per event date by the backfill.
 DATED_EXPORT_BACKFILL_SQL = """
 SELECT CAST(timestamp_transaction AS DATE) AS date, COUNT(*) AS n_rows FROM paiements GROUP BY 1 ORDER BY 1

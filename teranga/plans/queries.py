@@ -13,7 +13,7 @@ from secrets import token_hex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teranga.operators import catalog, messages, pseudonyms, publish, quality, reports, rules, sales, stats
+from teranga.operators import baskets, catalog, fraud_cases, messages, pseudonyms, publish, quality, reports, rules, sales, stats
 from teranga.session import new_scratch_dir
 from teranga.sources.tables import read_table
 
@@ -24,6 +24,7 @@ DETECTION_TIME = "2024-04-01 02:00:00"
 STATS_MERGE_TIME = "2024-04-01 02:00:00"
 STATS_FIRST_DAY = "2024-01-01"
 STATS_LAST_DAY = "2024-03-31"
+TRAIN_UNTIL = "2024-03-01 00:00:00"
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -318,3 +319,24 @@ def product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymised_payments(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
     """Pass the same ``secret`` to get the same pseudonyms again; without one, each call draws its own."""
     return pseudonyms.pseudonymised_payments(_t(spark, tables_dir, "paiements"), secret or token_hex(32))
+
+
+# Fraud cases and baskets
+
+
+def learned_anomaly_scoring(spark: SparkSession, tables_dir: str, train_until: str = TRAIN_UNTIL) -> DataFrame:
+    """A fraud score for each payment from ``train_until`` on, learned from what was known by then."""
+    tables = (_t(spark, tables_dir, name) for name in ("paiements", "anomalies", "verdicts_fraude"))
+    return fraud_cases.score_payments(*tables, train_until)
+
+
+def rule_effectiveness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fraud_cases.rule_effectiveness(_t(spark, tables_dir, "paiements"), _t(spark, tables_dir, "verdicts_fraude"))
+
+
+def fraud_case_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fraud_cases.fraud_case_files(_t(spark, tables_dir, "paiements"), _t(spark, tables_dir, "verdicts_fraude"))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.products_bought_together(_t(spark, tables_dir, "paiements"))

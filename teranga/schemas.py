@@ -45,6 +45,16 @@ ANOMALIES = T.StructType(
     ]
 )
 
+# Outcomes of fraud cases; dossier_id is unique, and reopened cases repeat a transaction_id.
+FRAUD_CASES = T.StructType(
+    [
+        T.StructField("dossier_id", T.LongType()),
+        T.StructField("transaction_id", T.StringType()),
+        T.StructField("verdict", T.StringType()),
+        T.StructField("date_verdict", T.TimestampNTZType()),
+    ]
+)
+
 # Stored product catalogue; produit_id is unique.
 PRODUCTS = T.StructType(
     [
@@ -134,6 +144,7 @@ CATALOGUE_CSV = T.StructType([f for f in CATALOGUE_LINES.fields if f.name not in
 TABLES = {
     "paiements": PAYMENTS,
     "anomalies": ANOMALIES,
+    "verdicts_fraude": FRAUD_CASES,
     "produits": PRODUCTS,
     "taux_change": RATES,
     "stats_quotidiennes": DAILY_STATS,
