@@ -56,6 +56,19 @@ def hourly_pieces(payments: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFr
     return _join_close(single, ["client_id", "hour"], gap_minutes).drop("place")
 
 
+def corrected_pieces(pieces: DataFrame, current: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """The pieces of all batches, after payments were withdrawn.
+
+    Rows with ``sign`` -1 come from withdrawn payments. The hours of the clients they name are put together again
+    from the payments that are stored now; all other pieces stay.
+    """
+    key = ["client_id", "hour"]
+    touched = pieces.where("sign = -1").select(*key).distinct()
+    again = current.withColumn("hour", hour_number(F.col("timestamp_transaction"))).join(touched, key, "left_semi").drop("hour")
+    kept = pieces.where("sign = 1").join(touched, key, "left_anti").drop("sign", "batch_id")
+    return kept.unionByName(hourly_pieces(again, gap_minutes))
+
+
 def join_pieces(pieces: DataFrame, gap_minutes: int = GAP_MINUTES, min_payments: int = MIN_PAYMENTS) -> DataFrame:
     """Whole bursts of at least ``min_payments`` payments from the pieces of any number of batches."""
     hourly = _join_close(pieces, ["client_id", "hour"], gap_minutes)

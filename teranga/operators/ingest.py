@@ -1,9 +1,10 @@
 """Keyed ingestion steps shared by the stream jobs and the bulk load.
 
-Payments are insert-if-absent on ``transaction_id``: the first valid message
-in arrival order (``kafka_ts``, then partition, then offset) wins, and an id
-already stored never changes, however late a newer message comes.  Rates are
-appended as they come.
+Of the valid messages of a ``transaction_id``, the first in arrival order
+(``kafka_ts``, then partition, then offset) is stored.  A message that comes
+later changes nothing.  One that arrived earlier but is read in a later batch
+replaces what the stream stored; payments stored before the stream never
+change.  Rates are appended as they come.
 
 Checks against a large stored table first reduce that table to the keys of
 the incoming batch with a semi-join, so what follows works on the batch's size.
@@ -24,18 +25,25 @@ from teranga.operators.messages import (
 
 ARRIVAL_ORDER = ("kafka_ts", "kafka_partition", "kafka_offset")
 
+# Keys up to which a batch's keys are sent to the tasks that scan a store.
+BROADCAST_KEYS = 1_000_000
 
-def restrict_to_keys(stored: DataFrame, keys: DataFrame, columns: list[str]) -> DataFrame:
+
+def restrict_to_keys(stored: DataFrame, keys: DataFrame, columns: list[str], n_keys: int | None = None) -> DataFrame:
     """Rows of ``stored`` whose ``columns`` occur in ``keys``.
 
-    Adaptive execution broadcasts the keys if their measured size allows it.
+    With at most ``BROADCAST_KEYS`` keys by a count of ``n_keys``, ``stored`` is scanned in place, without a
+    shuffle. Otherwise adaptive execution decides.
     """
-    return stored.join(keys.select(*columns), columns, "left_semi")
+    own = keys.select(*columns)
+    return stored.join(F.broadcast(own) if n_keys is not None and n_keys <= BROADCAST_KEYS else own, columns, "left_semi")
 
 
-def first_valid_arrivals(judged: DataFrame) -> DataFrame:
+def first_valid_arrivals(judged: DataFrame, with_order: bool = False) -> DataFrame:
     """One stored-payment row per transaction id: the first valid message in arrival order.
 
+    ``with_order`` adds that message's place in it, ``arrival``.
+
     A grouped ``min_by`` with partial aggregation (by sorting, as whole rows are
     kept), so an id delivered many times is reduced before the shuffle.
     """
@@ -45,8 +53,8 @@ def first_valid_arrivals(judged: DataFrame) -> DataFrame:
         F.struct(*[F.col(c) for c in ARRIVAL_ORDER]).alias("_order"),
         F.struct(*stored_payment_columns()).alias("_row"),
     )
-    winners = staged.groupBy("transaction_id").agg(F.min_by("_row", "_order").alias("_row"))
-    return winners.select("_row.*")
+    winners = staged.groupBy("transaction_id").agg(F.min_by("_row", "_order").alias("_row"), F.min("_order").alias("arrival"))
+    return winners.select("_row.*", *["arrival"] * with_order)
 
 
 def new_payments(arrivals: DataFrame, stored_keys: DataFrame) -> DataFrame:

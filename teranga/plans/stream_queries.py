@@ -19,7 +19,7 @@ from teranga.session import new_scratch_dir
 from teranga.sources.streams import read_landed_stream
 from teranga.sources.tables import table_path
 from teranga.streaming import monitors
-from teranga.streaming.ingest import run_payment_ingest, run_rate_ingest
+from teranga.streaming.ingest import PaymentIngest, run_payment_ingest, run_rate_ingest
 
 
 def _landed(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,7 +39,7 @@ def payment_stream_ingest(spark: SparkSession, tables_dir: str, work_dir: str |
         f"{work}/checkpoint",
         stored_payments_path=table_path(tables_dir, "paiements"),
     )
-    return _drop_batch(handler.payments.read(spark))
+    return handler.current_payments(spark)
 
 
 def rate_stream_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -90,32 +90,34 @@ def stream_counters(spark: SparkSession, tables_dir: str, work_dir: str | None =
     )
 
 
-def _summaries_of_stored_payments(spark: SparkSession, tables_dir: str, work: str, summarise) -> DataFrame:
-    """What ``summarise`` gives for the newly stored payments of each micro-batch, all batches together."""
-    handler = run_payment_ingest(
+def _ingest_with_summary(spark: SparkSession, tables_dir: str, work: str, summarise) -> PaymentIngest:
+    """The payment consumer after the whole stream, with what ``summarise`` gives for each micro-batch as its ``summary``."""
+    return run_payment_ingest(
         _landed(spark, tables_dir, "paiement_messages"),
         f"{work}/ingest",
         f"{work}/checkpoint-ingest",
         stored_payments_path=table_path(tables_dir, "paiements"),
         summaries={"summary": summarise},
     )
-    return handler.summary_outputs["summary"].read(spark)
 
 
 def live_daily_totals(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per-event-day totals of the payments the payment stream stores, kept current as they are stored."""
     work = work_dir or new_scratch_dir(spark, "live-totals")
-    return monitors.sum_of_batches(_summaries_of_stored_payments(spark, tables_dir, work, monitors.daily_totals), ["date"])
+    handler = _ingest_with_summary(spark, tables_dir, work, monitors.daily_totals)
+    return monitors.sum_of_batches(handler.summary_outputs["summary"].read(spark), ["date"])
 
 
 def sliding_window_payment_volume(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Payment count and total per method in sliding one-hour windows over the stored payment stream."""
     work = work_dir or new_scratch_dir(spark, "window-volume")
-    volumes = _summaries_of_stored_payments(spark, tables_dir, work, monitors.windowed_volume)
-    return monitors.sum_of_batches(volumes, ["window_start", "methode_paiement"])
+    handler = _ingest_with_summary(spark, tables_dir, work, monitors.windowed_volume)
+    return monitors.sum_of_batches(handler.summary_outputs["summary"].read(spark), ["window_start", "methode_paiement"])
 
 
 def client_payment_bursts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bursts of payments by one client among the payments that the payment stream stores."""
     work = work_dir or new_scratch_dir(spark, "payment-bursts")
-    return bursts.join_pieces(_summaries_of_stored_payments(spark, tables_dir, work, bursts.hourly_pieces))
+    handler = _ingest_with_summary(spark, tables_dir, work, bursts.hourly_pieces)
+    pieces = bursts.corrected_pieces(handler.summary_outputs["summary"].read(spark), handler.current_payments(spark))
+    return bursts.join_pieces(pieces)

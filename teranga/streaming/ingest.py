@@ -13,6 +13,9 @@ Layout under the job's output folder:
   the offset ranges it covers;
 - ``rejects/``: invalid messages with their reason codes;
 - ``payments/`` or ``rates/``: the rows appended to the store;
+- ``arrivals/``: transaction id and arrival order of every stored payment;
+- ``withdrawn/``: stored payments that a message read later, but arrived
+  earlier, took the place of (both payment stream only);
 - ``anomalies/``: one anomaly row per rule hit (payment stream only);
 - ``anomaly_messages/``: the hits as keyed JSON, unless a broker sink is given.
 """
@@ -21,13 +24,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from teranga import schemas
-from teranga.operators.ingest import first_valid_arrivals, new_payments, restrict_to_keys
+from teranga.operators.ingest import first_valid_arrivals, restrict_to_keys
 from teranga.operators.messages import distinct_messages, judge_payments, judge_rates, to_stored_rates
 from teranga.operators.publish import anomaly_messages
 from teranga.operators.rules import detect_message_anomalies
@@ -48,6 +51,23 @@ REJECTS = T.StructType(
     ]
 )
 STORED_PAYMENTS = T.StructType([*schemas.PAYMENTS.fields, BATCH_ID])
+WITHDRAWN = T.StructType([*schemas.PAYMENTS.fields, T.StructField("stored_in", T.LongType()), BATCH_ID])
+ARRIVALS = T.StructType(
+    [
+        T.StructField("transaction_id", T.StringType()),
+        T.StructField(
+            "arrival",
+            T.StructType(
+                [
+                    T.StructField("kafka_ts", T.TimestampNTZType()),
+                    T.StructField("kafka_partition", T.IntegerType()),
+                    T.StructField("kafka_offset", T.LongType()),
+                ]
+            ),
+        ),
+        BATCH_ID,
+    ]
+)
 STORED_RATES = T.StructType([*schemas.RATES.fields, BATCH_ID])
 STORED_ANOMALIES = T.StructType([*schemas.ANOMALIES.fields, BATCH_ID])
 MESSAGES_OUT = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType()), BATCH_ID])
@@ -116,9 +136,14 @@ class PaymentIngest:
     publishes one anomaly row per rule hit of every message (repeats and
     rejected payments included, as the anomaly history requires).
 
+    Batches can come in any order.  A message that arrived before the one stored
+    in an earlier batch takes its place: the old row is listed as withdrawn, and
+    ``current_payments`` leaves it out.
+
     ``summaries`` names functions of the newly stored payments, such as daily
     totals.  Their rows are written per batch like all other output, so a
-    retried batch replaces its share, and are added up on reading.
+    retried batch replaces its share, and are added up on reading.  The same
+    function of the withdrawn payments follows with ``sign`` -1.
     """
 
     def __init__(self, out: str, stored_payments_path: str | None = None, anomaly_sink: dict | None = None, summaries: dict | None = None):
@@ -128,6 +153,8 @@ class PaymentIngest:
         self.seen = Output(f"{self.out}/seen", SEEN)
         self.rejects = Output(f"{self.out}/rejects", REJECTS)
         self.payments = Output(f"{self.out}/payments", STORED_PAYMENTS)
+        self.arrivals = Output(f"{self.out}/arrivals", ARRIVALS)
+        self.withdrawn = Output(f"{self.out}/withdrawn", WITHDRAWN)
         self.anomalies = Output(f"{self.out}/anomalies", STORED_ANOMALIES)
         self.messages = Output(f"{self.out}/anomaly_messages", MESSAGES_OUT)
         self.summaries = summaries or {}
@@ -139,19 +166,49 @@ class PaymentIngest:
     def prepare(self, spark: SparkSession) -> None:
         for name, summarise in self.summaries.items():
             fields = summarise(spark.createDataFrame([], schemas.PAYMENTS)).schema.fields
-            self.summary_outputs[name] = Output(f"{self.out}/{name}", T.StructType([*fields, BATCH_ID]))
-        for output in (self.seen, self.rejects, self.payments, self.anomalies, self.messages, *self.summary_outputs.values()):
+            self.summary_outputs[name] = Output(f"{self.out}/{name}", T.StructType([*fields, T.StructField("sign", T.IntegerType()), BATCH_ID]))
+        outputs = (self.seen, self.rejects, self.payments, self.arrivals, self.withdrawn, self.anomalies, self.messages)
+        for output in (*outputs, *self.summary_outputs.values()):
             output.create(spark)
 
-    def stored_keys(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        keys = self.payments.before(spark, batch_id).select("transaction_id")
-        if self.stored_payments_path:
-            base = spark.read.schema(schemas.PAYMENTS).parquet(self.stored_payments_path).select("transaction_id")
-            keys = keys.unionByName(base)
-        return keys
+    def current_payments(self, spark: SparkSession) -> DataFrame:
+        """The payments that the stream has stored, without those withdrawn since."""
+        gone = self.withdrawn.read(spark).select("transaction_id", F.col("stored_in").alias("batch_id"))
+        return self.payments.read(spark).join(gone, ["transaction_id", "batch_id"], "left_anti").drop("batch_id")
+
+    def _store(self, judged: DataFrame, batch_id: int, tag: Column) -> tuple[DataFrame, DataFrame]:
+        """Write the batch's first arrivals and what they replace; returns the rows stored and those withdrawn."""
+        spark = judged.sparkSession
+        arrivals = first_valid_arrivals(judged, with_order=True).persist()
+        try:
+            n = arrivals.count()
+            added = arrivals
+            if self.stored_payments_path:
+                base = spark.read.schema(schemas.PAYMENTS).parquet(self.stored_payments_path).select("transaction_id")
+                added = added.join(restrict_to_keys(base, arrivals, ["transaction_id"], n), "transaction_id", "left_anti")
+            # Each batch stores at most one row for an id, and the earliest arrival of all is the current one.
+            earlier = restrict_to_keys(self.arrivals.before(spark, batch_id), arrivals, ["transaction_id"], n)
+            first = F.min(F.struct("arrival", "batch_id")).alias("first")
+            earlier = earlier.groupBy("transaction_id").agg(first).select("transaction_id", F.col("first.arrival").alias("before"), F.col("first.batch_id").alias("stored_in"))
+            added = added.join(earlier, "transaction_id", "left").where("before is null or arrival < before").persist()
+            try:
+                names = [f.name for f in schemas.PAYMENTS.fields]
+                self.payments.write(added.select(*names, tag), batch_id)
+                self.arrivals.write(added.select("transaction_id", "arrival", tag), batch_id)
+                replaced = added.where("stored_in is not null").select("transaction_id", "stored_in")
+                old = self.payments.before(spark, batch_id).withColumnRenamed("batch_id", "stored_in")
+                if replaced.isEmpty():
+                    old = spark.createDataFrame([], old.schema)
+                else:
+                    old = restrict_to_keys(old, replaced, ["transaction_id", "stored_in"], n)
+                self.withdrawn.write(old.select(*names, "stored_in", tag), batch_id)
+            finally:
+                added.unpersist()
+        finally:
+            arrivals.unpersist()
+        return tuple(o.read(spark).where(F.col("batch_id") == batch_id).select(*names) for o in (self.payments, self.withdrawn))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         cached, unseen = _unseen(batch, self.seen, batch_id)
         metrics = Observation(f"payment_batch_{batch_id}")
         judged = (
@@ -165,12 +222,10 @@ class PaymentIngest:
                 judged.where(~F.col("is_valid")).select("kafka_partition", "kafka_offset", "kafka_ts", "msg_value", "reasons", tag),
                 batch_id,
             )
-            arrivals = first_valid_arrivals(judged)
-            added = new_payments(arrivals, self.stored_keys(spark, batch_id))
-            self.payments.write(added.select("*", tag), batch_id)
-            stored = self.payments.read(spark).where(F.col("batch_id") == batch_id).drop("batch_id")
+            stored, withdrawn = self._store(judged, batch_id, tag)
             for name, output in self.summary_outputs.items():
-                output.write(self.summaries[name](stored).select("*", tag), batch_id)
+                given, taken = (self.summaries[name](rows).withColumn("sign", F.lit(sign)) for rows, sign in ((stored, 1), (withdrawn, -1)))
+                output.write(given.unionByName(taken).select("*", tag), batch_id)
             hits = detect_message_anomalies(judged, keep_amount_value=True).persist()
             try:
                 stored_hits = hits.select(

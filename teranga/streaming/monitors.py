@@ -169,9 +169,13 @@ def windowed_volume(payments: DataFrame, length: str = WINDOW_LENGTH, slide: str
 
 
 def sum_of_batches(partial: DataFrame, keys: list[str]) -> DataFrame:
-    """Totals over all batches from the per-batch rows that :func:`daily_totals` or :func:`windowed_volume` gave."""
-    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in partial.schema if f.name not in [*keys, "batch_id"]]
-    return partial.groupBy(*keys).agg(*sums)
+    """Totals over all batches from the per-batch rows that :func:`daily_totals` or :func:`windowed_volume` gave.
+
+    Rows with ``sign`` -1 hold the share of payments withdrawn since; a key of which nothing is left is dropped.
+    """
+    names = [f for f in partial.schema if f.name not in [*keys, "sign", "batch_id"]]
+    sums = [F.sum(F.col(f.name) * F.col("sign")).cast(f.dataType).alias(f.name) for f in names]
+    return partial.groupBy(*keys).agg(*sums).where(F.col(names[0].name) > 0)
 
 
 # DuckDB SQL stating the final values of the monitors after a whole stream.

@@ -6,10 +6,11 @@ import os
 import time
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, rows_of
-from teranga.operators import ingest, messages, reports, rules
+from teranga.operators import bursts, ingest, messages, reports, rules
 from teranga.sources.streams import read_landed_stream
 from teranga.sources.tables import read_table
 from teranga.streaming import monitors
@@ -70,6 +71,35 @@ def test_payment_ingest_equals_batch_and_survives_restart(spark, payment_folder,
     assert_same_rows(rows_of(again.payments.read(spark).drop("batch_id")), first, ordered=False)
 
 
+def test_files_in_reverse_arrival_order_give_the_batch_result(spark, tmp_path):
+    odd, folder = os.path.join(data_dir(), "odd"), str(tmp_path / "landed")
+    landed = read_table(spark, odd, "paiement_messages")
+    rank = F.percent_rank().over(Window.orderBy("kafka_ts"))
+    parts = landed.withColumn("part", F.floor(rank * 2.999)).persist()
+    for k in (2, 1, 0):
+        parts.where(F.col("part") == k).drop("part").coalesce(1).write.parquet(os.path.join(folder, f"part{2 - k}"))
+        time.sleep(0.01)
+    summaries = {"totals": monitors.daily_totals, "windows": monitors.windowed_volume, "pieces": bursts.hourly_pieces}
+    stored = os.path.join(odd, "paiements.parquet")
+    handler = run_payment_ingest(stream_of(spark, folder), str(tmp_path / "out"), str(tmp_path / "ckpt"), stored, summaries=summaries)
+    assert handler.withdrawn.read(spark).count() > 0
+    want = ingest.ingest_payments(landed, read_table(spark, odd, "paiements")).persist()
+    now = {name: output.read(spark) for name, output in handler.summary_outputs.items()}
+    for got, expected in (
+        (handler.current_payments(spark), want),
+        (monitors.sum_of_batches(now["totals"], ["date"]), monitors.daily_totals(want)),
+        (monitors.sum_of_batches(now["windows"], ["window_start", "methode_paiement"]), monitors.windowed_volume(want)),
+        (bursts.join_pieces(bursts.corrected_pieces(now["pieces"], handler.current_payments(spark))), bursts.join_pieces(bursts.hourly_pieces(want))),
+    ):
+        assert_same_rows(rows_of(got), rows_of(expected), ordered=False)
+
+
+def test_stored_keys_are_not_shuffled_for_a_batch(spark):
+    stored, keys = read_table(spark, TABLES, "paiements"), spark.createDataFrame([("a",)], "transaction_id string")
+    plan = ingest.restrict_to_keys(stored, keys, ["transaction_id"], keys.count())._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_rate_ingest_equals_batch(spark, tmp_path):
     folder = str(tmp_path / "landed")
     landed = split_landed(spark, "taux_messages", folder, parts=3)
