@@ -7,9 +7,11 @@ and the tokens of all of them coded as one run of independent blocks (see
 
 from __future__ import annotations
 
+import sys
 import zlib
 from collections.abc import Iterator
 from itertools import chain
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,17 @@ _ENDINGS[list(b".,;:!?)]}")] = True
 FILE_SCHEMA = "part int, run int, n_ids long, doc_ids array<long>, n_tokens array<long>, ids binary"
 
 
+def _tokenizer(tokenizer_json: str):
+    """The tokenizer of this process: a worker runs many tasks, and memory for a new one in each would add up."""
+    from tokenizers import Tokenizer
+
+    # Tasks bring along their own copy of this module, so the registry of modules holds what outlives them.
+    held = sys.modules.setdefault("_teranga_tokenizers", ModuleType("_teranga_tokenizers")).__dict__
+    if held.get("source") != tokenizer_json:
+        held.update(source=tokenizer_json, tokenizer=Tokenizer.from_str(tokenizer_json))
+    return held["tokenizer"]
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the tokens of each word.
 
@@ -40,9 +53,7 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer = _tokenizer(tokenizer_json)
         self.forget()
 
     def forget(self) -> None:
