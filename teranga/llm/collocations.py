@@ -34,6 +34,8 @@ NO_LANGUAGE = "und"
 SIEVE_BITS = 26
 #: Languages up to which their word counts are sent to every task.
 BROADCAST_LANGUAGES = 100_000
+#: Windows that a task holds before it adds up equal ones.
+HELD_WINDOWS = 500_000
 _SEGMENT = 1 << 16
 _FULL = 255
 
@@ -135,6 +137,18 @@ def count_windows(documents: DataFrame, sieve: np.ndarray, longest: int) -> Data
     names = ["lang", *[f"w{k + 1}" for k in range(longest)], "n"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for table in _windows(batches):
+            held = table if held is None else pa.concat_tables([held, table])
+            if held.num_rows >= HELD_WINDOWS:
+                held = held.group_by(names[:-1], use_threads=False).aggregate([("n", "sum")]).rename_columns(names)
+                if held.num_rows >= HELD_WINDOWS // 2:
+                    yield from held.to_batches(max_chunksize=50_000)
+                    held = None
+        if held is not None:
+            yield from held.to_batches(max_chunksize=50_000)
+
+    def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for part, own in _pieces(batches):
             if not len(own.words):
                 continue
@@ -153,7 +167,7 @@ def count_windows(documents: DataFrame, sieve: np.ndarray, longest: int) -> Data
             _, row, n = np.unique(which, return_index=True, return_counts=True)
             strings = spans_as_strings(lowered(own.data), own.starts[first], own.ends[first])
             words = [strings.take(pa.array(c[row], mask=c[row] < 0)) for c in columns]
-            yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[row])), *words, pa.array(n)], names=names)
+            yield pa.table([langs.dictionary.take(pa.array(lang[row])), *words, pa.array(n)], names=names)
 
     fields = [f"{name} string" for name in names[:-1]]
     return documents.mapInArrow(count, ", ".join([*fields, "n long"]))

@@ -59,6 +59,13 @@ def test_same_as_counting_every_phrase(spark):
     assert mined(frame, longest=3, least=300, first=10_000) == by_hand(rows, 3, 300, 10_000)
 
 
+def test_windows_are_added_up_within_a_task(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "HELD_WINDOWS", 20)
+    rows = [("a b c d a b c", "en"), ("a b, d c b a", None)] * 30
+    frame = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    assert mined(frame, least=30) == by_hand(rows, 5, 30, 2000) != []
+
+
 def test_tables_without_phrases(spark):
     assert mined(spark.createDataFrame([], "text string, lang string")) == []
     assert mined(spark.createDataFrame([(None, None), ("one", "en")], "text string, lang string"), least=1) == []
