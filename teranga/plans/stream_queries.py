@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from teranga.operators import bursts
 from teranga.session import new_scratch_dir
+from teranga.sinks.writers import encode_messages, publish_messages
 from teranga.sources.streams import read_landed_stream
 from teranga.sources.tables import table_path
 from teranga.streaming import monitors
@@ -65,6 +66,16 @@ def stream_anomaly_counts(spark: SparkSession, tables_dir: str, work_dir: str |
     return sink.current(spark)
 
 
+def anomaly_rate_alerts(spark: SparkSession, tables_dir: str, work_dir: str | None = None, sink: dict | None = None) -> DataFrame:
+    """Hours in which more than a tenth of the payments raised anomalies, also published as keyed messages."""
+    work = work_dir or new_scratch_dir(spark, "anomaly-rates")
+    rates = monitors.hourly_anomaly_rates(_landed(spark, tables_dir, "paiement_messages"))
+    _, updates = monitors.run_update_query(rates, f"{work}/updates", ["hour_start"], f"{work}/checkpoint")
+    alerts = monitors.anomaly_rate_alerts(updates.current(spark))
+    publish_messages(encode_messages(alerts, "hour_start", alerts.columns), sink or {"path": f"{work}/alerts"}, part="latest")
+    return alerts
+
+
 def stream_counters(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Final running totals of payment messages read, anomalies raised and rate messages read."""
     work = work_dir or new_scratch_dir(spark, "stream-counters")

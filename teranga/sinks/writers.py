@@ -93,12 +93,16 @@ def encode_messages(df: DataFrame, key: str, value_columns: list) -> DataFrame:
     return df.select(F.col(key).cast("string").alias("key"), encode_json(*value_columns).alias("value"))
 
 
-def publish_messages(messages: DataFrame, sink: dict) -> None:
+def publish_messages(messages: DataFrame, sink: dict, part: str | None = None) -> None:
     """Send ``(key, value)`` messages to a broker topic or to JSON files.
 
     ``sink`` is either ``{"kafka.bootstrap.servers": ..., "topic": ...}`` (with
-    ``acks=all``; delivery is at least once) or ``{"path": ...}``.
+    ``acks=all``; delivery is at least once) or ``{"path": ...}``.  Files of a
+    named ``part`` replace those that an earlier attempt left there.
     """
+    if "path" in sink and part:
+        messages.write.mode("overwrite").json(f"{sink['path'].rstrip('/')}/part={part}")
+        return
     if "path" in sink:
         messages.write.mode("append").json(sink["path"])
         return

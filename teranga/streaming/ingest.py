@@ -234,7 +234,7 @@ class PaymentIngest:
                 self.anomalies.write(stored_hits, batch_id)
                 encoded = anomaly_messages(hits)
                 if self.anomaly_sink:
-                    publish_messages(encoded, self.anomaly_sink)
+                    publish_messages(encoded, self.anomaly_sink, part=str(batch_id))
                 else:
                     self.messages.write(encoded.select("*", tag), batch_id)
             finally:

@@ -40,6 +40,10 @@ MESSAGE_KEYS = ["kafka_partition", "kafka_offset"]
 WINDOW_LENGTH = "1 hour"
 WINDOW_SLIDE = "15 minutes"
 
+# An alert is raised for a window in which more than this share of the payments raise anomalies.
+ALERT_WINDOW = "1 hour"
+ALERT_PERCENT = 10
+
 
 def _with_batch_id(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
@@ -136,6 +140,25 @@ def payment_counters(stream: DataFrame) -> DataFrame:
     )
 
 
+def hourly_anomaly_rates(stream: DataFrame, length: str = ALERT_WINDOW) -> DataFrame:
+    """Running counts per hour of arrival: payments that the rules can judge, and those that raise an anomaly.
+
+    Redelivered and rejected payments count at each delivery, landing copies don't; several hits count once.
+    """
+    decoded = decode_payment_fields(distinct_stream_messages(stream))
+    judged = F.col("montant").isNotNull() & F.col("transaction_id").isNotNull()
+    counted = decoded.groupBy(F.window("kafka_ts", length).alias("w")).agg(
+        F.count_if(judged).alias("n_payments"), F.count_if(F.size(message_hits()) > 0).alias("n_anomalous")
+    )
+    return counted.select(F.col("w.start").alias("hour_start"), "n_payments", "n_anomalous")
+
+
+def anomaly_rate_alerts(rates: DataFrame, percent: int = ALERT_PERCENT) -> DataFrame:
+    """The hours in which more than ``percent`` of the payments raise anomalies."""
+    high = rates.where(100 * F.col("n_anomalous") > percent * F.col("n_payments"))
+    return high.withColumn("anomaly_rate", F.col("n_anomalous") / F.col("n_payments"))
+
+
 def rate_counters(stream: DataFrame) -> DataFrame:
     """Running count of distinct rate messages read."""
     distinct = distinct_stream_messages(stream)
@@ -188,6 +211,15 @@ SELECT (SELECT COUNT(*) FROM decoded) AS payments_read, (SELECT COUNT(*) FROM hi
        (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM taux_messages)) AS rates_read
 """
 
+ANOMALY_RATE_ALERTS_SQL = JUDGED_PAYMENT_MESSAGES_SQL + MESSAGE_HITS_SQL + """
+, rates AS (
+  SELECT date_trunc('hour', kafka_ts) AS hour_start, COUNT(*) AS n_payments,
+         COUNT(*) FILTER ((kafka_partition, kafka_offset) IN (SELECT (kafka_partition, kafka_offset) FROM hits)) AS n_anomalous
+  FROM checked WHERE montant IS NOT NULL AND transaction_id IS NOT NULL GROUP BY 1)
+SELECT CAST(hour_start AS TIMESTAMP) AS hour_start, n_payments, n_anomalous, n_anomalous / n_payments::DOUBLE AS anomaly_rate
+FROM rates WHERE 10 * n_anomalous > n_payments
+"""
+
 LIVE_DAILY_TOTALS_SQL = JUDGED_PAYMENT_MESSAGES_SQL + FIRST_VALID_ARRIVALS_SQL + """
 SELECT CAST(timestamp_transaction AS DATE) AS date, COUNT(*) AS total_transactions,
        CAST(SUM(montant) AS DECIMAL(25,2)) AS montant_total_xof,

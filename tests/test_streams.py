@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
@@ -10,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, rows_of
+from teranga import schemas
 from teranga.operators import bursts, ingest, messages, reports, rules
 from teranga.sources.streams import read_landed_stream
 from teranga.sources.tables import read_table
@@ -94,6 +96,22 @@ def test_files_in_reverse_arrival_order_give_the_batch_result(spark, tmp_path):
         assert_same_rows(rows_of(got), rows_of(expected), ordered=False)
 
 
+def test_alerts_count_each_message_once(spark, tmp_path):
+    # Payments made up for the test: nine ordinary ones and one or two above the threshold an hour.
+    def message(offset, hour, amount):
+        value = f'{{"transaction_id": "t{offset}", "montant": {amount}, "pays": "SN", "statut": "SUCCESS"}}'
+        return 0, offset, dt.datetime(2024, 1, 1, hour, 59, 59), None, value
+
+    rows = [message(k, 1, 600000 if k == 0 else 5) for k in range(10)] + [message(20 + k, 2, 600000 if k < 2 else 5) for k in range(11)]
+    rows += [(0, 50, dt.datetime(2024, 1, 1, 2), None, "no payment"), (0, 51, dt.datetime(2024, 1, 1, 2), None, '{"montant": 1}')]
+    landed = spark.createDataFrame(rows, schemas.LANDED_MESSAGES)
+    for k, part in enumerate((landed.where("kafka_offset % 2 = 0"), landed, landed.where("kafka_offset < 5"))):
+        part.coalesce(1).write.parquet(str(tmp_path / "landed" / f"part{k}"))
+    rates = _current(spark, monitors.hourly_anomaly_rates(stream_of(spark, str(tmp_path / "landed"))), tmp_path, ["hour_start"])
+    assert sorted(tuple(r) for r in rates.collect()) == [(dt.datetime(2024, 1, 1, 1), 10, 1), (dt.datetime(2024, 1, 1, 2), 11, 2)]
+    assert [tuple(r) for r in monitors.anomaly_rate_alerts(rates).collect()] == [(dt.datetime(2024, 1, 1, 2), 11, 2, 2 / 11)]
+
+
 def test_stored_keys_are_not_shuffled_for_a_batch(spark):
     stored, keys = read_table(spark, TABLES, "paiements"), spark.createDataFrame([("a",)], "transaction_id string")
     plan = ingest.restrict_to_keys(stored, keys, ["transaction_id"], keys.count())._jdf.queryExecution().executedPlan().toString()
