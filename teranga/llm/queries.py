@@ -43,7 +43,7 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document is benchmark text; contaminated from a twentieth of its words on."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     found = decontamination.find_passages(documents, _table(spark, tables_dir, "benchmark"))
-    items = F.array_sort(F.array_distinct("matches.item_id"))
+    items = F.array_sort(F.array_distinct("matches.items"))
     return found.select(
         "doc_id",
         decontamination.word_count(F.col("text")).alias("n_words"),
