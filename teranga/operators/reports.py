@@ -279,12 +279,15 @@ _DETAIL_COLUMNS = (
 )
 
 
+def detail_columns(anomalies: DataFrame) -> DataFrame:
+    """Anomalies without the resolved flag, as exported."""
+    return anomalies.select(*_DETAIL_COLUMNS)
+
+
 def anomaly_details(anomalies: DataFrame, day: str) -> DataFrame:
     """The anomalies detected on ``day``, resolved or not, newest first, without the resolved flag."""
-    return (
-        anomalies.where(on_day(F.col("timestamp_detection"), day))
-        .select(*_DETAIL_COLUMNS)
-        .orderBy(F.desc_nulls_first("timestamp_detection"), "transaction_id", "type_anomalie")
+    return detail_columns(anomalies.where(on_day(F.col("timestamp_detection"), day))).orderBy(
+        F.desc_nulls_first("timestamp_detection"), "transaction_id", "type_anomalie"
     )
 
 

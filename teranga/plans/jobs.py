@@ -14,11 +14,11 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teranga.operators import catalog, reports, stats
+from teranga.operators import catalog, erasure, reports, stats
 from teranga.operators.ingest import load_blockers
 from teranga.operators.messages import judge_payment_messages, judge_rate_messages, to_stored_payments, to_stored_rates
 from teranga.operators.price_history import price_history
-from teranga.sinks.writers import write_dated, write_dated_partitions, write_table
+from teranga.sinks.writers import erase_from_dated, write_dated, write_dated_partitions, write_table
 from teranga.sources.tables import read_dated_catalogs
 
 
@@ -139,6 +139,52 @@ def catalog_price_history(spark: SparkSession, files: str, quarantine: str, days
     return price_history(judged.where("is_valid"))
 
 
+def erase_person(
+    payments: DataFrame,
+    anomalies: DataFrame,
+    cases: DataFrame,
+    landed: DataFrame,
+    person: erasure.Person,
+    out: str,
+    rejects: DataFrame | None = None,
+    exports: str | None = None,
+) -> DataFrame:
+    """Erase one person's data from payments, anomalies, fraud cases and landed messages, rejected ones and exports.
+
+    The four cleaned tables are written under ``out`` as ``paiements.parquet`` and so on, and cleaned ``rejects`` as
+    ``rejects.parquet``; a rerun replaces them. The dated exports ``paiements`` and ``anomalies/details`` under
+    ``exports`` are changed in place, on the days that hold the person's transactions. The old tables, and
+    ``out/work`` with what the job noted in between, are the caller's to delete.
+
+    Returns for each table the rows erased and kept.
+    """
+    spark = payments.sparkSession
+    paid, messages = erasure.mark_payments(payments, person), erasure.mark_messages(landed, person)
+    _write_new(erasure.transactions_of(paid, messages), f"{out}/work/transactions")
+    transactions = spark.read.parquet(f"{out}/work/transactions")
+    counts = []
+    for name, rows in {"paiements": paid, "anomalies": anomalies, "verdicts_fraude": cases, "paiement_messages": messages}.items():
+        kept = erasure.without_person(rows, transactions)
+        path = f"{out}/{name}.parquet"
+        _write_new(kept.drop("transaction_id") if name == "paiement_messages" else kept, path)
+        n_kept = spark.read.parquet(path).count()
+        before = landed if name == "paiement_messages" else rows
+        counts.append((name, before.count() - n_kept, n_kept))
+    if rejects is not None:
+        # Rejected messages are stored without their key, so they are found by their place in the topic as well.
+        place = ["kafka_partition", "kafka_offset"]
+        gone = landed.select(place).join(spark.read.parquet(f"{out}/paiement_messages.parquet"), place, "left_anti").distinct()
+        marked = erasure.mark_messages(rejects.withColumn("msg_key", F.lit(None).cast("string")), person)
+        own = marked.where(F.col("own")).select(place).unionByName(marked.join(transactions, "transaction_id", "left_semi").select(place))
+        _write_new(rejects.join(gone.unionByName(own).distinct(), place, "left_anti").select(rejects.columns), f"{out}/rejects.parquet")
+    if exports is not None:
+        snapshot, details = reports.snapshot_columns(payments).schema, reports.detail_columns(anomalies).schema
+        erase_from_dated(transactions, snapshot, exports, "paiements", "csv", ["timestamp_transaction", "transaction_id"], f"{out}/work/paiements")
+        newest = [F.desc_nulls_first("timestamp_detection"), "transaction_id", "type_anomalie"]
+        erase_from_dated(transactions, details, exports, "anomalies/details", "json", newest, f"{out}/work/details")
+    return spark.createDataFrame(counts, "dataset string, n_erased bigint, n_kept bigint")
+
+
 # DuckDB SQL stating the rows written per event date by the backfill.
 DATED_EXPORT_BACKFILL_SQL = """
 SELECT CAST(timestamp_transaction AS DATE) AS date, COUNT(*) AS n_rows FROM paiements GROUP BY 1 ORDER BY 1

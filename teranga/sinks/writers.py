@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from teranga.functions.expressions import JSON_OPTIONS, date_parts, encode_json
 
@@ -48,7 +49,7 @@ def write_dated(df: DataFrame, root: str, prefix: str, day: str, fmt: str = "csv
     return path
 
 
-def write_dated_partitions(df: DataFrame, date_col: str, root: str, prefix: str, fmt: str = "csv", order: list[str] | None = None) -> str:
+def write_dated_partitions(df: DataFrame, date_col: str, root: str, prefix: str, fmt: str = "csv", order: list | None = None) -> str:
     """Write rows of many days into their dated folders in one job.
 
     Rows are range-partitioned on ``order`` (defaulting to the date), so a
@@ -77,6 +78,30 @@ def write_dated_partitions(df: DataFrame, date_col: str, root: str, prefix: str,
     return path
 
 
+def erase_from_dated(transactions: DataFrame, schema: T.StructType, root: str, prefix: str, fmt: str, order: list, staging: str) -> None:
+    """Take the rows of some transactions out of a dated export, rewriting only the days that hold any.
+
+    ``schema`` is that of the exported rows and ``order`` their order in a day. What stays of these days is first
+    written to ``staging``, so a run that fails half-way can be repeated. A day that loses all its rows stays as an
+    empty folder.
+    """
+    spark = transactions.sparkSession
+    options = {**CSV_OPTIONS, "multiLine": "true"} if fmt == "csv" else JSON_OPTIONS
+    exported = spark.read.schema(schema).options(**options).format(fmt).load(f"{root.rstrip('/')}/{prefix}")
+    dated = exported.withColumn("_date", F.make_date("year", "month", "day")).drop("year", "month", "day")
+    days = [row[0] for row in dated.join(transactions, "transaction_id", "left_semi").select("_date").distinct().collect()]
+    if not days:
+        return
+    kept = dated.where(F.col("_date").isin(days)).join(transactions, "transaction_id", "left_anti")
+    kept.select(*schema.names, "_date").write.mode("overwrite").parquet(staging)
+    staged = spark.read.parquet(staging)
+    left = {row[0] for row in staged.select("_date").distinct().collect()}
+    write_dated_partitions(staged, "_date", root, prefix, fmt, order)
+    for day in days:
+        if day not in left:
+            write_dated(spark.createDataFrame([], schema), root, prefix, day.isoformat(), fmt)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write a whole table as Parquet to a new location (never over the one being read)."""
     df.write.mode(mode).parquet(path)
