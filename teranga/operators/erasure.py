@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from teranga.operators.messages import DECODE_PAYMENT_MESSAGES_SQL, MESSAGE_META, decode_payment_fields
+from teranga.operators.messages import DECODE_PAYMENT_MESSAGES_SQL, decode_text_keys
 
 
 def _without_spaces(text: Column) -> Column:
@@ -54,10 +54,10 @@ def mark_messages(landed: DataFrame, person: Person) -> DataFrame:
 
     Text that is no JSON object, such as a truncated message, is searched as a whole.
     """
-    decoded = decode_payment_fields(landed)
+    decoded = decode_text_keys(landed, ("transaction_id", "client_id", "numero_telephone"))
     key = person.owns(F.col("msg_key"), F.lit(None).cast("string"))
     own = key | person.owns(F.col("client_id"), F.col("numero_telephone")) | (~F.col("parsed") & person.named_in(F.col("msg_value")))
-    return decoded.select(*MESSAGE_META, "msg_value", "transaction_id", own.alias("own"))
+    return decoded.select(*landed.columns, "transaction_id", own.alias("own"))
 
 
 def transactions_of(*marked: DataFrame) -> DataFrame:

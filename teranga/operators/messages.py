@@ -124,6 +124,12 @@ def decode_payment_fields(msgs: DataFrame) -> DataFrame:
     )
 
 
+def decode_text_keys(msgs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The messages with ``parsed`` and some text fields of the value, decoded like payments but without the other keys."""
+    typed = _parse_object(msgs, keys)
+    return typed.select(*msgs.columns, "parsed", *[_text(k).alias(k) for k in keys])
+
+
 def decode_payment_messages(landed: DataFrame) -> DataFrame:
     """Decode every distinct landed payment message into payment fields.
 

@@ -13,7 +13,7 @@ from secrets import token_hex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teranga.operators import baskets, catalog, fraud_cases, messages, pseudonyms, publish, quality, reports, rules, sales, stats
+from teranga.operators import baskets, catalog, fraud_cases, habits, messages, pseudonyms, publish, quality, reports, rules, sales, stats
 from teranga.session import new_scratch_dir
 from teranga.sources.tables import read_table
 
@@ -330,6 +330,11 @@ def learned_anomaly_scoring(spark: SparkSession, tables_dir: str, train_until: s
     return fraud_cases.score_payments(*tables, train_until)
 
 
+def unusual_client_behaviour(spark: SparkSession, tables_dir: str, train_until: str = TRAIN_UNTIL) -> DataFrame:
+    """How far each payment from ``train_until`` on departs from its client's earlier ones."""
+    return habits.unusual_payments(_t(spark, tables_dir, "paiements"), train_until)
+
+
 def rule_effectiveness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fraud_cases.rule_effectiveness(_t(spark, tables_dir, "paiements"), _t(spark, tables_dir, "verdicts_fraude"))
 
