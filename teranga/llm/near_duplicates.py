@@ -1,20 +1,20 @@
-"""Near-duplicate documents by bottom-k sketches and exact Jaccard similarity.
-
-Every text becomes the set of its distinct word shingles. One hash function
-orders the shingles; the ``k`` smallest hashes are the text's sketch. Texts with
-equal sets form a class and go on as one row. Classes meet through inverted
-lists of their retained values, are filtered by what the union of two sketches
-shows of their similarity, and are linked only after their full sets are compared.
-
-Two texts of similarity 0.85 share each value of the union's sketch with
-probability 0.85, so they share half of 32 values but for about one pair in a
-million. Hence it is enough to look at the rarest half of a sketch (and one more
-value), which keeps passages that thousands of texts quote out of the lists.
+"""Near-duplicate documents by min-hash bands, bottom-k sketches and exact Jaccard similarity.
+
+Every text becomes the set of its distinct word shingles. Texts with equal sets
+form a class and go on as one row. Of each set, ``BANDS`` keys are kept, each made
+of the smallest values under ``ROWS`` hash functions. Two sets of similarity s share
+one key with probability s ** ROWS, so similar classes meet under some key, and
+those that only share common phrases hardly ever do.
+
+Classes that meet are filtered by their sketches, the ``k`` smallest shingle hashes,
+and are linked only after their full sets are compared. Two texts of similarity 0.85
+share half of 32 sketch values but for about one pair in a million. They miss each
+other under all keys once in 50 million pairs, and once in 300,000 at 0.8.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,14 @@ from .words import hashed_words, mix, shingles, slices
 
 #: Values kept of a text's shingle hashes.
 SKETCH_SIZE = 32
+#: Keys of a set, and hash functions behind each key.
+BANDS, ROWS = 24, 4
 #: Shingles that one task compares with each other at a time.
 CELL_SHINGLES = 400_000
+#: Sets that one task compares with each other at a time.
+CELL_SETS = 1000
+
+_FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -38,14 +44,29 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield np.unique(runs[start:end])
 
 
+def band_keys(sets: list[np.ndarray]) -> np.ndarray:
+    """``BANDS`` keys of each set, one row for each; zeros for an empty set."""
+    keys = np.zeros((len(sets), BANDS), np.uint64)
+    full = np.array([len(s) > 0 for s in sets], bool)
+    if full.any():
+        sizes = np.array([len(s) for s in sets])[full]
+        values, firsts = np.concatenate(sets), np.cumsum(sizes) - sizes
+        for k, factor in enumerate(_FACTORS):
+            band = k // ROWS
+            keys[full, band] = mix(keys[full, band] ^ np.minimum.reduceat(values * factor, firsts)) + np.uint64(band)
+    return keys
+
+
 def sketches(documents: DataFrame, width: int, k: int = SKETCH_SIZE) -> DataFrame:
-    """``doc_id``, set size, two checks that identify the set, and its ``k`` smallest hashes."""
+    """``doc_id``, set size, two checks that identify the set, its ``k`` smallest hashes, and its keys."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 sizes, first, second, kept = [], [], [], []
-                for values in shingle_sets(part.column(1), width):
+                sets = list(shingle_sets(part.column(1), width))
+                keys = band_keys(sets).view(np.int64).ravel()
+                for values in sets:
                     sizes.append(len(values))
                     first.append(values.sum(dtype=np.uint64))
                     second.append(mix(values).sum(dtype=np.uint64))
@@ -60,32 +81,31 @@ def sketches(documents: DataFrame, width: int, k: int = SKETCH_SIZE) -> DataFram
                             pa.array(np.cumsum([0, *map(len, kept)]), pa.int32()),
                             pa.array(np.concatenate([*kept, np.zeros(0, np.int64)])),
                         ),
+                        pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * BANDS, pa.int32()), pa.array(keys)),
                     ],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "sketch"],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "sketch", "bands"],
                 )
 
-    schema = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>"
+    schema = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, bands array<long>"
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, schema)
 
 
-def rare_values(classes: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
-    """``(rep, n_shingles, value)``: the values by which a class can meet a similar one.
+def meetings(classes: DataFrame, percent: int) -> DataFrame:
+    """``(group, node)``: the classes that share a key, once for all keys that the same classes share.
 
-    Values that one class alone retains fill the rarest half first; a class that
-    shares less than half of its sketch has no partner and drops out here.
+    A set so small that one shingle more makes it too different has no partner.
     """
-    values = classes.select("rep", "n_shingles", F.explode("sketch").alias("value"))
-    common = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
-    half = F.floor(F.least("n_shingles", F.lit(k)) / 2) + 1
-    alone = F.least("n_shingles", F.lit(k)) - F.size("shared")
-    return (
-        values.join(common, "value")
-        .groupBy("rep", "n_shingles")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("shared"))
-        .withColumn("take", (half - alone).cast("int"))
-        .where("take > 0")
-        .select("rep", "n_shingles", F.explode(F.expr("slice(shared, 1, take).value")).alias("value"))
+    keyed = classes.where(100 * F.col("n_shingles") >= percent * (F.col("n_shingles") + 1)).select(
+        F.col("rep").alias("node"), F.explode("bands").alias("group")
+    )
+    shared = (
+        keyed.groupBy("group")
+        .agg(F.count("*").alias("n"), F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("who"))
+        .where("n > 1")
+        .groupBy("n", "least", "who")
+        .agg(F.min("group").alias("group"))
     )
+    return keyed.join(shared.select("group"), "group")
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -116,17 +136,26 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def linked_pairs(sets: list[np.ndarray], percent: int, k: int = SKETCH_SIZE) -> np.ndarray:
-    """Boolean matrix: which pairs of sets have a Jaccard similarity of ``percent`` or more.
+def near_pairs(sketched: list[np.ndarray], sizes: np.ndarray, percent: int, k: int = SKETCH_SIZE) -> np.ndarray:
+    """Boolean matrix: which pairs of sets can be similar, by their sizes and their ``k`` smallest values.
 
     The number of values that two sketches share bounds the estimate from the
-    sketch of their union; pairs under half of it are not compared further.
+    sketch of their union; pairs under half of it are left out. Sketches that hold
+    the whole sets are compared exactly.
     """
+    shared = overlaps(sketched)
+    least, most = np.minimum(sizes[:, None], sizes[None, :]), np.maximum(sizes[:, None], sizes[None, :])
+    near = np.where(most <= k, 100 * shared >= percent * (least + most - shared), shared >= np.minimum(least, k) // 2)
+    near &= 100 * least >= percent * most
+    np.fill_diagonal(near, False)
+    return near
+
+
+def linked_pairs(sets: list[np.ndarray], percent: int, k: int = SKETCH_SIZE) -> np.ndarray:
+    """Boolean matrix: which pairs of sets have a Jaccard similarity of ``percent`` or more."""
     sizes = np.array([len(s) for s in sets])
     linked = np.zeros((len(sets), len(sets)), bool)
-    kept = np.minimum(sizes, k)
-    near = overlaps([s[:k] for s in sets]) >= np.minimum(kept[:, None], kept[None, :]) // 2
-    np.fill_diagonal(near, False)
+    near = near_pairs([s[:k] for s in sets], sizes, percent, k)
     some = np.flatnonzero(near.any(axis=1))
     if len(some) == 0:
         return linked
@@ -164,10 +193,10 @@ def near_duplicate_groups(
     count as one document for the component; a row without ``doc_id`` is its own
     group, without an id, and is kept.
 
-    Similar classes are first gathered into coarse clusters along the inverted
-    lists (one link per entry, no pairs). A cluster is compared in cells of
-    bounded size: small clusters share a cell, a large one is dealt over a grid
-    of cells in which every two members meet. A cell returns a spanning forest
+    Classes that share a key are first compared by their sketches; what may be
+    similar gathers in clusters, whose full sets are compared. Both comparisons run
+    in cells of bounded size: small groups share a cell, a large one is dealt over a
+    grid of cells in which every two members meet. A cell returns a spanning forest
     of its links, not the pairs.
     """
     signatures = stored(sketches(documents, width, k))
@@ -175,15 +204,15 @@ def near_duplicate_groups(
     classes = (
         signatures.where("n_shingles > 0 and doc_id is not null")
         .groupBy(*keys)
-        .agg(F.min("doc_id").alias("rep"), F.first("sketch").alias("sketch"))
-    )
-    entries = stored(rare_values(classes, k))
-    heads = entries.groupBy("value").agg(F.min("rep").alias("head"), F.count("*").alias("n")).where("n > 1")
-    clusters = connected_components(entries.join(heads, "value").select("rep", "head"), "rep", "head")
-    members = stored(
-        clusters.join(entries.groupBy(F.col("rep").alias("node")).agg(F.max("n_shingles").alias("n_shingles")), "node")
+        .agg(F.min("doc_id").alias("rep"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands"))
     )
-    links = connected_components(_links_in_cells(documents, members, width, percent, k, cell_shingles))
+    own = classes.select(F.col("rep").alias("node"), "n_shingles", "sketch")
+    met = _dealt(stored(meetings(classes, percent)).withColumn("weight", F.lit(1)), CELL_SETS)
+    clusters = connected_components(_links_by_sketches(met.join(own, "node"), percent, k))
+    sizes = own.groupBy("node").agg(F.greatest(F.max("n_shingles"), F.lit(cell_shingles // CELL_SETS)).alias("weight"))
+    members = stored(clusters.withColumnRenamed("component", "group").join(sizes, "node"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(_dealt(members, cell_shingles), "node")
+    links = connected_components(_links_by_texts(texts, width, percent, k))
     of_class = classes.select(*keys, "rep").join(links.withColumnRenamed("node", "rep"), "rep", "left")
     group = F.coalesce("component", "rep", "doc_id")
     return signatures.join(of_class, keys, "left").select(
@@ -194,40 +223,52 @@ def near_duplicate_groups(
     )
 
 
-def _links_in_cells(documents: DataFrame, members: DataFrame, width: int, percent: int, k: int, cell_shingles: int) -> DataFrame:
-    weights = members.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
-    total = weights.agg(F.sum("weight")).first()[0] or 0
-    bins = total // cell_shingles + 1
-    parts = F.ceil(F.col("weight") / cell_shingles).cast("int")
+def _dealt(members: DataFrame, capacity: int) -> DataFrame:
+    """``(node, group, cell)``: every two members of a group meet in some cell of at most about twice the capacity."""
+    weights = members.groupBy("group").agg(F.sum("weight").alias("total"))
+    bins = (weights.agg(F.sum("total")).first()[0] or 0) // capacity + 1
+    parts = F.ceil(F.col("total") / capacity).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    cells = members.join(weights, "component").withColumn("parts", parts).withColumn("own", own)
+    cells = members.join(weights, "group").withColumn("parts", parts).withColumn("own", own)
     grid = F.transform(
         F.sequence(F.lit(0), F.col("parts") - 1),
-        lambda other: F.struct(F.col("component").alias("bin"), F.least("own", other).alias("i"), F.greatest("own", other).alias("j")),
+        lambda other: F.struct(F.col("group").alias("bin"), F.least("own", other).alias("i"), F.greatest("own", other).alias("j")),
     )
     # A cell of one part with itself adds nothing: its members meet in every other cell of that part.
     grid = F.filter(grid, lambda cell: cell.i != cell.j)
-    shared_bin = F.array(F.struct(F.pmod(F.xxhash64("component"), F.lit(bins)).alias("bin"), F.lit(-1).alias("i"), F.lit(-1).alias("j")))
-    cells = cells.select(
-        F.col("node").alias("doc_id"), "component", F.when(F.col("parts") > 1, grid).otherwise(shared_bin).alias("cells")
-    )
+    shared_bin = F.array(F.struct(F.pmod(F.xxhash64("group"), F.lit(bins)).alias("bin"), F.lit(-1).alias("i"), F.lit(-1).alias("j")))
+    return cells.select("node", "group", F.explode(F.when(F.col("parts") > 1, grid).otherwise(shared_bin)).alias("cell"))
+
+
+def _forest(table: pa.Table, linked: Callable[[int, int], np.ndarray]) -> pa.Table:
+    """A spanning forest of the links within each group of a cell; ``linked`` gives them for a run of rows."""
+    nodes, group = table.column("node").to_numpy(), table.column("group").to_numpy()
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(nodes)]
+    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for start, end in zip(cuts, cuts[1:]):
+        if end - start > 1:
+            root = _roots(linked(start, end))
+            joined = np.flatnonzero(root != np.arange(end - start))
+            a.append(nodes[start:end][joined])
+            b.append(nodes[start:end][root[joined]])
+    return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
 
+def _links_by_sketches(members: DataFrame, percent: int, k: int) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("component").combine_chunks()
-        ids = table.column("doc_id").to_numpy()
-        component = table.column("component").to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(component)) + 1).tolist(), len(ids)]
+        table = table.sort_by("group").combine_chunks()
+        sizes = table.column("n_shingles").to_numpy()
+        values = table.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64)
+        sketched = np.split(values, np.cumsum(np.minimum(sizes, k))[:-1])
+        return _forest(table, lambda start, end: near_pairs(sketched[start:end], sizes[start:end], percent, k))
+
+    return members.groupBy("cell").applyInArrow(compare, "a long, b long")
+
+
+def _links_by_texts(members: DataFrame, width: int, percent: int, k: int) -> DataFrame:
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("group").combine_chunks()
         sets = [s for chunk in table.column("text").chunks for s in shingle_sets(chunk, width)]
-        a, b = [], []
-        for start, end in zip(cuts, cuts[1:]):
-            if end - start > 1:
-                root = _roots(linked_pairs(sets[start:end], percent, k))
-                linked = np.flatnonzero(root != np.arange(end - start))
-                a.append(ids[start:end][linked])
-                b.append(ids[start:end][root[linked]])
-        none = np.zeros(0, np.int64)
-        return pa.table({"a": np.concatenate([none, *a]), "b": np.concatenate([none, *b])})
-
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(cells, "doc_id")
-    texts = texts.select("doc_id", "text", "component", F.explode("cells").alias("cell"))
-    return texts.groupBy("cell").applyInArrow(compare, "a long, b long")
+        return _forest(table, lambda start, end: linked_pairs(sets[start:end], percent, k))
+
+    return members.groupBy("cell").applyInArrow(compare, "a long, b long")
