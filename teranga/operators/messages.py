@@ -71,7 +71,8 @@ def _parse_object(msgs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     outputs are new attributes, so a later filter on validity or on a decoded
     field stays above it; pushed below, the optimizer would substitute the
     parse into every reference of the filter and parse each message many
-    times over.
+    times over.  A generator works out an expression again at each place where
+    it stands, so the test for an object comes in a column of its own before.
     """
     msgs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     with_value = msgs.select(*msgs.columns, F.try_parse_json("msg_value").alias("_v"))
@@ -82,11 +83,12 @@ def _parse_object(msgs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         F.json_array_length(F.concat(F.lit("["), F.col("msg_value"), F.lit("]"))) == 1
     )
     is_object = F.coalesce(value.isNotNull() & F.col("msg_value").rlike(r"^\s*\{") & nothing_after, F.lit(False))
+    checked = with_value.withColumn("_object", is_object)
     types = [
-        F.when(is_object, F.schema_of_variant(F.variant_get(value, f"$.{k}", "variant"))).alias(f"_t_{k}") for k in keys
+        F.when(F.col("_object"), F.schema_of_variant(F.variant_get(value, f"$.{k}", "variant"))).alias(f"_t_{k}") for k in keys
     ]
-    typed = F.inline(F.array(F.struct(is_object.alias("parsed"), *types)))
-    return with_value.select(*msgs.columns, "_v", typed)
+    typed = F.inline(F.array(F.struct(F.col("_object").alias("parsed"), *types)))
+    return checked.select(*msgs.columns, "_v", typed)
 
 
 def _value(key: str, type_name: str) -> Column:

@@ -6,6 +6,7 @@ Every message below is made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from teranga import schemas
@@ -136,3 +137,9 @@ def test_values_that_end_in_a_line_break_are_not_accepted(spark):
     rates = ['{"taux": "0.00167\\n"}', '{"taux": "0.00167"}']
     got = by_offset(messages.rate_message_validation(landed(spark, rates)))
     assert not got[0].is_valid and got[1].is_valid
+
+
+def test_each_message_is_tested_once_for_being_an_object(spark):
+    landed = spark.createDataFrame([], schemas.LANDED_MESSAGES)
+    plan = messages.judge_payments(landed)._jdf.queryExecution().analyzed().toString()
+    assert len(re.findall("json_array_length|lengthOfJsonArray", plan)) == 2
