@@ -103,11 +103,17 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A sampled segmentation of every document: its length, its checksum, and whether it decodes to the text."""
+    """A sampled segmentation of every document: its pieces, their number and checksum, and whether they decode to the text."""
     pieces = piece_sampling.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     cut = documents.select("doc_id", piece_sampling.encode_checked(F.col("text"), F.col("doc_id"), pieces).alias("cut"))
-    return cut.select("doc_id", F.size("cut.ids").cast("long").alias("n_pieces"), F.hash("cut.ids").alias("pieces_hash"), "cut.lossless")
+    return cut.select(
+        "doc_id",
+        F.size("cut.ids").cast("long").alias("n_pieces"),
+        F.hash("cut.ids").alias("pieces_hash"),
+        "cut.lossless",
+        F.col("cut.ids").alias("pieces"),
+    )
 
 
 def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
