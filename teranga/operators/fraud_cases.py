@@ -103,15 +103,15 @@ def fraud_case_files(payments: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
-def payment_features(payments: DataFrame, anomalies: DataFrame, before: str) -> DataFrame:
+def payment_features(payments: DataFrame, anomalies: DataFrame, before: str, history: DataFrame | None = None) -> DataFrame:
     """The payments with the columns in ``CLASSES`` and ``NUMBERS``.
 
     ``to_client_mean`` compares the amount with the client's mean over payments before the given time, so nothing
-    that happens later bears on it. ``n_rules`` counts the rules that a payment trips now or has stored anomalies of.
+    that happens later bears on it. The mean is taken over ``history``, where the payments are only a part of all. ``n_rules`` counts the rules that a payment trips now or has stored anomalies of.
     """
     plain = lambda name: F.coalesce(F.upper(F.trim(name)), F.lit("-"))
     amount = F.log10(F.greatest(F.col("montant").cast("double"), F.lit(0.0)) + 1)
-    earlier = payments.where(F.col("timestamp_transaction") < F.lit(before).cast("timestamp_ntz")).where("client_id is not null")
+    earlier = (payments if history is None else history).where(F.col("timestamp_transaction") < F.lit(before).cast("timestamp_ntz")).where("client_id is not null")
     usual = earlier.groupBy("client_id").agg(F.avg(amount).alias("usual"))
     stored = anomalies.groupBy("transaction_id").agg(F.collect_set("type_anomalie").alias("stored_types"))
     joined = payments.join(usual, "client_id", "left").join(stored, "transaction_id", "left")
@@ -146,16 +146,20 @@ def score_payments(payments: DataFrame, anomalies: DataFrame, cases: DataFrame,
     were known then: later decisions, reopened cases decided later, and open cases teach nothing. Where either
     outcome is still missing there is nothing to learn, and scores are NULL.
     """
-    features = payment_features(payments, anomalies, train_until)
     start = F.lit(train_until).cast("timestamp_ntz")
     known = outcomes(cases, before=train_until)
-    later = features.where(F.col("timestamp_transaction") >= start)
-    past = features.where(F.col("timestamp_transaction") < start)
+    later = payment_features(payments.where(F.col("timestamp_transaction") >= start), anomalies, train_until, payments)
     kept = ["transaction_id", "client_id", "timestamp_transaction", "montant", F.col("n_rules").cast("int").alias("n_rules")]
-    labels = known.join(past.select("transaction_id"), "transaction_id").select(F.col("outcome") == FRAUD).distinct()
-    if labels.count() < 2:
-        return later.select(*kept, F.lit(None).cast("double").alias("score"))
-    scored = train_fraud_model(past, known).transform(later)
+    # Training passes over its rows several times, so only payments with an outcome get features, and these are kept.
+    decided = payments.where(F.col("timestamp_transaction") < start).join(known, "transaction_id", "left_semi")
+    past = payment_features(decided, anomalies, train_until, payments).persist()
+    try:
+        labels = known.join(past.select("transaction_id"), "transaction_id").select(F.col("outcome") == FRAUD).distinct()
+        if labels.count() < 2:
+            return later.select(*kept, F.lit(None).cast("double").alias("score"))
+        scored = train_fraud_model(past, known).transform(later)
+    finally:
+        past.unpersist()
     return scored.select(*kept, vector_to_array("probability")[1].alias("score"))
 
 

@@ -87,6 +87,15 @@ def test_later_decisions_teach_nothing(spark, odd_dir):
     assert fraud_cases.score_payments(paid, hits, cases.limit(0), until).where("score is not null").count() == 0
 
 
+def test_training_reads_only_decided_payments(spark, odd_dir, monkeypatch):
+    paid, hits, cases = [read_table(spark, odd_dir, name) for name in ("paiements", "anomalies", "verdicts_fraude")]
+    until, train, given = "2024-03-01 00:00:00", fraud_cases.train_fraud_model, []
+    monkeypatch.setattr(fraud_cases, "train_fraud_model", lambda rows, known: given.append(rows.count()) or train(rows, known))
+    fraud_cases.score_payments(paid, hits, cases, until)
+    past = paid.where(F.col("timestamp_transaction") < F.lit(until).cast("timestamp_ntz"))
+    assert given == [past.join(fraud_cases.outcomes(cases, before=until), "transaction_id").count()]
+
+
 def catalog_file(root, day, *lines):
     folder = f"{root}/year=2024/month=01/day={day}"
     os.makedirs(folder)
