@@ -31,12 +31,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from teranga import schemas
 from teranga.operators.ingest import first_valid_arrivals, restrict_to_keys
-from teranga.operators.messages import distinct_messages, judge_payments, judge_rates, to_stored_rates
+from teranga.operators.messages import PAYMENT_KEYS, distinct_messages, judge_payments, judge_rates, to_stored_rates
 from teranga.operators.publish import anomaly_messages
 from teranga.operators.rules import detect_message_anomalies
 from teranga.sinks.writers import publish_messages, write_batch
 
 MESSAGE_KEYS = ["kafka_partition", "kafka_offset"]
+# What a batch keeps of each judged payment message; the message itself is kept if it is rejected.
+JUDGED = [*MESSAGE_KEYS, "kafka_ts", *PAYMENT_KEYS, "_montant_exact", "reasons", "is_valid"]
 BATCH_ID = T.StructField("batch_id", T.LongType())
 
 SEEN = T.StructType([T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType()), BATCH_ID])
@@ -116,12 +118,15 @@ def _offset_ranges(msgs: DataFrame):
 def _unseen(batch: DataFrame, seen: Output, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """The batch's messages, once each, leaving out those processed by earlier batches.
 
-    Returns the batch's distinct messages (cached; the caller unpersists
-    them) and those not seen before.  Only the part of the seen-key
-    log within the batch's offset ranges is read: a landing copy has the
-    offsets of its original.
+    Returns the batch's distinct messages (cached if compared with earlier
+    ones; the caller unpersists them) and those not seen before.  Only the part
+    of the seen-key log within the batch's offset ranges is read: a landing copy
+    has the offsets of its original.
     """
-    msgs = distinct_messages(batch).persist()
+    msgs = distinct_messages(batch)
+    if seen.before(batch.sparkSession, batch_id).isEmpty():
+        return msgs, msgs
+    msgs = msgs.persist()
     in_ranges = _offset_ranges(msgs)
     earlier_keys = seen.before(batch.sparkSession, batch_id).where(in_ranges).select(*MESSAGE_KEYS)
     earlier = restrict_to_keys(earlier_keys, msgs, MESSAGE_KEYS)
@@ -213,6 +218,7 @@ class PaymentIngest:
         metrics = Observation(f"payment_batch_{batch_id}")
         judged = (
             judge_payments(unseen)
+            .select(*JUDGED, F.when(~F.col("is_valid"), F.col("msg_value")).alias("msg_value"))
             .observe(metrics, F.count(F.lit(1)).alias("messages"), F.count_if(~F.col("is_valid")).alias("rejected"))
             .persist()
         )

@@ -16,7 +16,7 @@ from teranga.operators import bursts, ingest, messages, reports, rules
 from teranga.sources.streams import read_landed_stream
 from teranga.sources.tables import read_table
 from teranga.streaming import monitors
-from teranga.streaming.ingest import STORED_PAYMENTS, PaymentIngest, run_payment_ingest, run_rate_ingest
+from teranga.streaming.ingest import SEEN, STORED_PAYMENTS, Output, PaymentIngest, _unseen, run_payment_ingest, run_rate_ingest
 
 TABLES = os.path.join(data_dir(), "sf0.01")
 
@@ -207,3 +207,16 @@ def test_state_goes_to_rocksdb_in_any_session(spark, tmp_path):
     stream = read_landed_stream(plain, os.path.join(TABLES, "taux_messages.parquet"))
     query, _ = monitors.run_update_query(monitors.rate_counters(stream), str(tmp_path / "u"), ["_k"], str(tmp_path / "c"))
     assert any("rocksdb" in name for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+
+
+def test_messages_are_cached_only_for_comparison_with_earlier_batches(spark, work_dir):
+    # The messages are made up for the test.
+    seen = Output(f"{work_dir}/seen", SEEN)
+    seen.create(spark)
+    batch = spark.createDataFrame([(0, n, dt.datetime(2024, 3, 1), "k", "v") for n in (1, 1, 2)], schemas.LANDED_MESSAGES)
+    first, unseen = _unseen(batch, seen, 0)
+    assert not first.is_cached and unseen.count() == 2
+    seen.write(unseen.where("kafka_offset = 1").select("kafka_partition", "kafka_offset"), 0)
+    later, unseen = _unseen(batch, seen, 1)
+    assert later.is_cached and [row.kafka_offset for row in unseen.collect()] == [2]
+    later.unpersist()
