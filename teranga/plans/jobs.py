@@ -159,7 +159,10 @@ def erase_person(
     Returns for each table the rows erased and kept.
     """
     spark = payments.sparkSession
-    paid, messages = erasure.mark_payments(payments, person), erasure.mark_messages(landed, person)
+    paid = erasure.mark_payments(payments, person)
+    # Kept as files, since several steps below need the marks and decoding is the costliest part.
+    _write_new(erasure.mark_messages(landed, person), f"{out}/work/messages")
+    messages = spark.read.parquet(f"{out}/work/messages")
     _write_new(erasure.transactions_of(paid, messages), f"{out}/work/transactions")
     transactions = spark.read.parquet(f"{out}/work/transactions")
     counts = []

@@ -66,6 +66,8 @@ def test_every_store_is_cleaned(spark, work_dir):
     }
     kept = spark.read.parquet(f"{work_dir}/out/paiement_messages.parquet")
     assert {row.kafka_offset for row in kept.collect()} == {4, 5} and kept.columns == landed.columns
+    marked = spark.read.parquet(f"{work_dir}/out/work/messages")
+    assert marked.count() == 6 and marked.where("own").count() == 3, "messages are decoded once and their marks kept"
     assert {row.kafka_offset for row in spark.read.parquet(f"{work_dir}/out/rejects.parquet").collect()} == {4, 5}
     left = spark.read.options(**CSV_OPTIONS).csv(dated_path(lake, "paiements", "2024-03-01")).collect()
     assert {row.transaction_id for row in left} == {"c", "e"}
