@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date-time accepted on the wire: date, 'T' or one space, time,
 # optional 1-6 digit fraction and an optional zone offset (Z or +/-HH:MM).
-ISO_TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?\z"
+ISO_TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?\z"
 
 # Text written for timestamps in JSON messages: microseconds, no zone.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -30,12 +30,7 @@ def parse_iso_timestamp(text: Column) -> Column:
     Text that does not have the accepted form, or names no real instant
     (31 February, hour 24), gives NULL.
     """
-    date_part = F.regexp_extract(text, ISO_TIMESTAMP_PATTERN, 1)
-    time_part = F.regexp_extract(text, ISO_TIMESTAMP_PATTERN, 2)
-    return F.when(
-        text.rlike(ISO_TIMESTAMP_PATTERN),
-        F.concat(date_part, F.lit(" "), time_part).try_cast("timestamp_ntz"),
-    )
+    return F.regexp_extract(text, ISO_TIMESTAMP_PATTERN, 1).try_cast("timestamp_ntz")
 
 
 def round_half_even_double(col: Column, places: int) -> Column:

@@ -8,8 +8,12 @@ quoted number.  Every check is a Column expression, so a bad message yields a
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from teranga import schemas
 from teranga.functions.expressions import fits_decimal, parse_iso_timestamp
@@ -42,6 +46,12 @@ NUMERIC_VARIANT_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 # Wide enough to hold any amount that could fit the stored column, exactly.
 EXACT_NUMBER = "decimal(38,18)"
 
+# Text that a JSON number, true, false, array or object could have as well as a string ('"Infinity"' is a huge number).
+NOT_SURELY_TEXT_PATTERN = r"^(-?[0-9][-+.0-9eE]*$|true$|false$|[\[{\"])"
+
+# Spark's JSON reader takes these by default, though they aren't JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 MESSAGE_META = ("kafka_partition", "kafka_offset", "kafka_ts", "msg_key")
 
 
@@ -56,17 +66,23 @@ def distinct_messages(landed: DataFrame) -> DataFrame:
     return landed.distinct()
 
 
-def _parse_object(msgs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Parse ``msg_value`` once and type each of ``keys``.
+def _parse_object(msgs: DataFrame, keys: tuple[str, ...], number: str | None = None) -> DataFrame:
+    """Parse ``msg_value`` and type each of ``keys``; the one that ``number`` names may be a number.
 
     Spark's JSON readers stop at the end of the first value and ignore what
     follows, so a value only counts as an object when ``[value,0]`` is an
     array of exactly two elements and ``[value]`` one of exactly one: text after
     the object breaks one of these arrays or changes its length.  Truncated text
-    fails the parse itself; of a repeated key, the last value counts.  Adds ``_v`` (the parsed value), ``parsed`` (true for a JSON object) and
+    fails the parse itself; of a repeated key, the last value counts.  Adds
+    ``_fields`` (the text of every key's value, or the number as a variant),
+    ``_v`` (the whole parsed value where it is needed), ``parsed`` (true for a JSON object) and
     ``_t_<key>``, the key's type name ('STRING', 'DECIMAL(9,2)', 'VOID' for
     null, NULL when absent).
 
+    Reading all keys as text takes far less time than asking a parsed value for
+    each.  Only a message with a key whose text doesn't tell its type is
+    parsed as a whole: one without text, or with text that could be a number, for example.
+
     ``parsed`` and the types come out of a one-row ``inline`` generator.  Its
     outputs are new attributes, so a later filter on validity or on a decoded
     field stays above it; pushed below, the optimizer would substitute the
@@ -75,29 +91,33 @@ def _parse_object(msgs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     it stands, so the test for an object comes in a column of its own before.
     """
     msgs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    with_value = msgs.select(*msgs.columns, F.try_parse_json("msg_value").alias("_v"))
-    value = F.col("_v")
-    # Valid JSON whose first character is '{' is an object: far cheaper to
-    # test than the type of the whole parsed value.
-    nothing_after = (F.json_array_length(F.concat(F.lit("["), F.col("msg_value"), F.lit(",0]"))) == 2) & (
-        F.json_array_length(F.concat(F.lit("["), F.col("msg_value"), F.lit("]"))) == 1
+    message = F.col("msg_value")
+    fields = T.StructType([T.StructField(k, T.VariantType() if k == number else T.StringType()) for k in keys])
+    read = F.from_json(F.concat(F.lit("["), message, F.lit("]")), T.ArrayType(fields), STRICT_JSON)
+    # Valid JSON whose first character is '{' is an object. If the first '}' is
+    # the last character, nothing follows the object.
+    nothing_after = (F.json_array_length(F.concat(F.lit("["), message, F.lit("]"))) == 1) & (
+        (F.instr(message, "}") == F.length(message)) | (F.json_array_length(F.concat(F.lit("["), message, F.lit(",0]"))) == 2)
     )
-    is_object = F.coalesce(value.isNotNull() & F.col("msg_value").rlike(r"^\s*\{") & nothing_after, F.lit(False))
-    checked = with_value.withColumn("_object", is_object)
-    types = [
-        F.when(F.col("_object"), F.schema_of_variant(F.variant_get(value, f"$.{k}", "variant"))).alias(f"_t_{k}") for k in keys
-    ]
-    typed = F.inline(F.array(F.struct(F.col("_object").alias("parsed"), *types)))
-    return checked.select(*msgs.columns, "_v", typed)
+    is_object = F.coalesce(F.col("_read").isNotNull() & message.rlike(r"^\s*\{") & nothing_after, F.lit(False))
+    texts = [k for k in keys if k != number]
+    with_fields = msgs.withColumn("_read", read).select(*msgs.columns, is_object.alias("_object"), F.get("_read", F.lit(0)).alias("_fields"))
+    sure = {k: F.when(~F.col(f"_fields.{k}").rlike(NOT_SURELY_TEXT_PATTERN), F.lit("STRING")).alias(f"_sure_{k}") for k in texts}
+    unsure = F.greatest(*[F.col(f"_sure_{k}").isNull() for k in texts], F.lit(False))
+    checked = with_fields.select("*", *sure.values()).withColumn("_v", F.when(F.col("_object") & unsure, F.try_parse_json(message)))
+    asked = {k: F.schema_of_variant(F.variant_get(F.col("_v"), f"$.{k}", "variant")) for k in texts}
+    names = {k: F.coalesce(F.col(f"_sure_{k}"), asked[k]) if k in asked else F.schema_of_variant(F.col(f"_fields.{k}")) for k in keys}
+    types = [F.when(F.col("_object"), names[k]).alias(f"_t_{k}") for k in keys]
+    return checked.select(*msgs.columns, "_fields", "_v", F.inline(F.array(F.struct(F.col("_object").alias("parsed"), *types))))
 
 
-def _value(key: str, type_name: str) -> Column:
-    return F.try_variant_get(F.col("_v"), f"$.{key}", type_name)
+def _value(number: str, type_name: str) -> Column:
+    return F.try_variant_get(F.col(f"_fields.{number}"), "$", type_name)
 
 
 def _text(key: str) -> Column:
     """The key's JSON string exactly; NULL for an absent key, JSON null or a non-string value."""
-    return F.when(F.col(f"_t_{key}") == "STRING", _value(key, "string"))
+    return F.when(F.col(f"_t_{key}") == "STRING", F.col(f"_fields.{key}"))
 
 
 def _is_number(key: str) -> Column:
@@ -111,7 +131,7 @@ def decode_payment_fields(msgs: DataFrame) -> DataFrame:
     sent, ``montant`` as a double, ``timestamp_transaction`` as text) and
     ``_montant_exact``, the JSON number as an exact decimal.
     """
-    df = _parse_object(msgs, PAYMENT_KEYS)
+    df = _parse_object(msgs, PAYMENT_KEYS, "montant")
     present = F.array_compact(F.array(*[F.when(F.col(f"_t_{k}").isNotNull(), F.lit(k)) for k in sorted(PAYMENT_KEYS)]))
     fields = {k: _text(k) for k in PAYMENT_TEXT_KEYS}
     fields["montant"] = F.when(_is_number("montant"), _value("montant", "double"))
@@ -161,7 +181,10 @@ def payment_rejection_reasons(decoded: DataFrame) -> Column:
     for key, limit in schemas.PAYMENT_TEXT_LIMITS.items():
         checks.append((F.coalesce(F.length(key) > limit, F.lit(False)), f"{key}_too_long"))
     per_check = F.array_compact(F.array(*[F.when(cond, F.lit(code)) for cond, code in checks]))
-    return F.when(F.col("parsed"), per_check).otherwise(F.array(F.lit("not_json_object")))
+    # Most messages pass every check, and need no list put together.
+    failed = reduce(or_, [cond for cond, _ in checks])
+    listed = F.when(failed, per_check).otherwise(F.array().cast("array<string>"))
+    return F.when(F.col("parsed"), listed).otherwise(F.array(F.lit("not_json_object")))
 
 
 def judge_payments(msgs: DataFrame) -> DataFrame:
@@ -217,11 +240,11 @@ def to_stored_payments(valid: DataFrame) -> DataFrame:
 def decode_rate_fields(msgs: DataFrame) -> DataFrame:
     """Decode rate messages, applying defaults for absent keys; keeps internal columns."""
     keys = ("devise_source", "devise_cible", "taux", "timestamp", "source")
-    df = _parse_object(msgs, keys)
+    df = _parse_object(msgs, keys, "taux")
     texts = {}
     for key, default in RATE_TEXT_DEFAULTS.items():
         texts[key] = F.when(F.col("parsed"), F.when(F.col(f"_t_{key}").isNull(), F.lit(default)).otherwise(_text(key)))
-    rate_text = _text("taux")
+    rate_text = F.when(F.col("_t_taux") == "STRING", _value("taux", "string"))
     rate_text_ok = F.coalesce(rate_text.rlike(PLAIN_DECIMAL_PATTERN), F.lit(False))
     taux = F.when(_is_number("taux"), _value("taux", "double")).when(
         rate_text_ok, rate_text.try_cast("double")

@@ -143,3 +143,17 @@ def test_each_message_is_tested_once_for_being_an_object(spark):
     landed = spark.createDataFrame([], schemas.LANDED_MESSAGES)
     plan = messages.judge_payments(landed)._jdf.queryExecution().analyzed().toString()
     assert len(re.findall("json_array_length|lengthOfJsonArray", plan)) == 2
+
+
+def test_plain_messages_are_not_parsed_for_each_key(spark):
+    columns = messages._parse_object(landed(spark, [FULL, FULL.replace('"SN"', "null")]), messages.PAYMENT_KEYS, "montant")
+    whole = {row.kafka_offset: row.whole for row in columns.selectExpr("kafka_offset", "_v is not null as whole").collect()}
+    assert whole == {0: False, 1: True}
+
+
+def test_types_that_text_does_not_tell(spark):
+    # Made-up values that look the same as text: only those in quotes are text.
+    values = ['"5"', "5", '"true"', "true", '"[1]"', "[1]", '"{}"', "{}", '""', "null", '"Infinity"', "1e400"]
+    decoded = by_offset(messages.decode_payment_messages(landed(spark, [FULL.replace('"SN"', v) for v in values])))
+    assert [decoded[i].pays for i in range(len(values))] == ["5", None, "true", None, "[1]", None, "{}", None, "", None, "Infinity", None]
+    assert all("pays" in decoded[i].present_keys for i in range(len(values)))
