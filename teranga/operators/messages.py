@@ -1,7 +1,7 @@
 """Decoding and validation of landed payment and exchange-rate messages.
 
-Each message value is parsed once into Spark's VARIANT type.  That keeps the
-distinctions the stored tables need and that typed fields lose: an absent key versus an explicit JSON null, and a JSON number versus a
+All keys of a message are read as text at once, and Spark's VARIANT type is asked
+where text doesn't tell the distinctions that the stored tables need: an absent key versus an explicit JSON null, and a JSON number versus a
 quoted number.  Every check is a Column expression, so a bad message yields a
 ``reasons`` array instead of stopping the job.
 """
