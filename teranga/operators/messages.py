@@ -99,7 +99,7 @@ def _parse_object(msgs: DataFrame, keys: tuple[str, ...], number: str | None = N
     nothing_after = (F.json_array_length(F.concat(F.lit("["), message, F.lit("]"))) == 1) & (
         (F.instr(message, "}") == F.length(message)) | (F.json_array_length(F.concat(F.lit("["), message, F.lit(",0]"))) == 2)
     )
-    is_object = F.coalesce(F.col("_read").isNotNull() & message.rlike(r"^\s*\{") & nothing_after, F.lit(False))
+    is_object = F.coalesce(F.col("_read").isNotNull() & (message.startswith("{") | message.rlike(r"^\s*\{")) & nothing_after, F.lit(False))
     texts = [k for k in keys if k != number]
     with_fields = msgs.withColumn("_read", read).select(*msgs.columns, is_object.alias("_object"), F.get("_read", F.lit(0)).alias("_fields"))
     sure = {k: F.when(~F.col(f"_fields.{k}").rlike(NOT_SURELY_TEXT_PATTERN), F.lit("STRING")).alias(f"_sure_{k}") for k in texts}

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from teranga import schemas
-from teranga.operators.ingest import first_valid_arrivals, restrict_to_keys
+from teranga.operators.ingest import BROADCAST_KEYS, first_valid_arrivals, restrict_to_keys
 from teranga.operators.messages import PAYMENT_KEYS, distinct_messages, judge_payments, judge_rates, to_stored_rates
 from teranga.operators.publish import anomaly_messages
 from teranga.operators.rules import detect_message_anomalies
@@ -181,28 +181,36 @@ class PaymentIngest:
         gone = self.withdrawn.read(spark).select("transaction_id", F.col("stored_in").alias("batch_id"))
         return self.payments.read(spark).join(gone, ["transaction_id", "batch_id"], "left_anti").drop("batch_id")
 
-    def _store(self, judged: DataFrame, batch_id: int, tag: Column) -> tuple[DataFrame, DataFrame]:
-        """Write the batch's first arrivals and what they replace; returns the rows stored and those withdrawn."""
+    def _store(self, judged: DataFrame, n: int, batch_id: int, tag: Column) -> tuple[DataFrame, DataFrame]:
+        """Write the first arrivals among ``n`` valid messages and what they replace; returns the rows stored and those withdrawn."""
         spark = judged.sparkSession
-        arrivals = first_valid_arrivals(judged, with_order=True).persist()
+        arrivals = first_valid_arrivals(judged, with_order=True)
+        nothing_before = self.arrivals.before(spark, batch_id).isEmpty()
+        # Many keys meet the stored payments in one join. Fewer, or those that earlier batches are searched for, are used several times.
+        one_join = nothing_before and n > BROADCAST_KEYS
+        if not one_join:
+            arrivals = arrivals.persist()
         try:
-            n = arrivals.count()
             added = arrivals
             if self.stored_payments_path:
                 base = spark.read.schema(schemas.PAYMENTS).parquet(self.stored_payments_path).select("transaction_id")
-                added = added.join(restrict_to_keys(base, arrivals, ["transaction_id"], n), "transaction_id", "left_anti")
-            # Each batch stores at most one row for an id, and the earliest arrival of all is the current one.
-            earlier = restrict_to_keys(self.arrivals.before(spark, batch_id), arrivals, ["transaction_id"], n)
-            first = F.min(F.struct("arrival", "batch_id")).alias("first")
-            earlier = earlier.groupBy("transaction_id").agg(first).select("transaction_id", F.col("first.arrival").alias("before"), F.col("first.batch_id").alias("stored_in"))
-            added = added.join(earlier, "transaction_id", "left").where("before is null or arrival < before").persist()
+                base = base if one_join else restrict_to_keys(base, arrivals, ["transaction_id"], n)
+                added = added.join(base, "transaction_id", "left_anti")
+            if nothing_before:
+                added = added.withColumn("stored_in", F.lit(None).cast("bigint")).persist()
+            else:
+                # Each batch stores at most one row for an id, and the earliest arrival of all is the current one.
+                earlier = restrict_to_keys(self.arrivals.before(spark, batch_id), arrivals, ["transaction_id"], n)
+                first = F.min(F.struct("arrival", "batch_id")).alias("first")
+                earlier = earlier.groupBy("transaction_id").agg(first).select("transaction_id", F.col("first.arrival").alias("before"), F.col("first.batch_id").alias("stored_in"))
+                added = added.join(earlier, "transaction_id", "left").where("before is null or arrival < before").persist()
             try:
                 names = [f.name for f in schemas.PAYMENTS.fields]
                 self.payments.write(added.select(*names, tag), batch_id)
                 self.arrivals.write(added.select("transaction_id", "arrival", tag), batch_id)
                 replaced = added.where("stored_in is not null").select("transaction_id", "stored_in")
                 old = self.payments.before(spark, batch_id).withColumnRenamed("batch_id", "stored_in")
-                if replaced.isEmpty():
+                if nothing_before or replaced.isEmpty():
                     old = spark.createDataFrame([], old.schema)
                 else:
                     old = restrict_to_keys(old, replaced, ["transaction_id", "stored_in"], n)
@@ -228,7 +236,7 @@ class PaymentIngest:
                 judged.where(~F.col("is_valid")).select("kafka_partition", "kafka_offset", "kafka_ts", "msg_value", "reasons", tag),
                 batch_id,
             )
-            stored, withdrawn = self._store(judged, batch_id, tag)
+            stored, withdrawn = self._store(judged, judged.where("is_valid").count(), batch_id, tag)
             for name, output in self.summary_outputs.items():
                 given, taken = (self.summaries[name](rows).withColumn("sign", F.lit(sign)) for rows, sign in ((stored, 1), (withdrawn, -1)))
                 output.write(given.unionByName(taken).select("*", tag), batch_id)

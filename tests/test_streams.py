@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import time
 
@@ -15,7 +16,7 @@ from teranga import schemas
 from teranga.operators import bursts, ingest, messages, reports, rules
 from teranga.sources.streams import read_landed_stream
 from teranga.sources.tables import read_table
-from teranga.streaming import monitors
+from teranga.streaming import ingest as stream_ingest, monitors
 from teranga.streaming.ingest import SEEN, STORED_PAYMENTS, Output, PaymentIngest, _unseen, run_payment_ingest, run_rate_ingest
 
 TABLES = os.path.join(data_dir(), "sf0.01")
@@ -220,3 +221,30 @@ def test_messages_are_cached_only_for_comparison_with_earlier_batches(spark, wor
     later, unseen = _unseen(batch, seen, 1)
     assert later.is_cached and [row.kafka_offset for row in unseen.collect()] == [2]
     later.unpersist()
+
+
+def test_many_first_payments_meet_the_store_in_one_join(spark, work_dir, monkeypatch):
+    """A first batch with many keys has no earlier arrivals to search and scans the stored payments once."""
+    searched = []
+    search = stream_ingest.restrict_to_keys
+    monkeypatch.setattr(stream_ingest, "restrict_to_keys", lambda *given: searched.append(given) or search(*given))
+    monkeypatch.setattr(stream_ingest, "BROADCAST_KEYS", 2, raising=False)
+
+    # Messages made up for this test: T1 comes twice, T2 is stored already and one value isn't JSON.
+    def message(offset, transaction, amount):
+        value = {"transaction_id": transaction, "montant": amount, "devise": "XOF", "methode_paiement": "WAVE", "timestamp_transaction": "2024-05-01T10:00:00", "statut": "SUCCESS"}
+        return (0, offset, dt.datetime(2024, 5, 1, 10, offset), transaction, json.dumps(value))
+
+    rows = [message(1, "T1", 10.0), message(2, "T1", 20.0), message(3, "T2", 30.0), message(4, "T3", 40.0), (0, 5, dt.datetime(2024, 5, 1, 11), "T4", "{")]
+    stored = spark.createDataFrame([("T2",)], "transaction_id string")
+    stored = stored.select("transaction_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.PAYMENTS if f.name != "transaction_id"])
+    stored.write.parquet(f"{work_dir}/stored")
+    handler = PaymentIngest(f"{work_dir}/out", f"{work_dir}/stored")
+    handler.prepare(spark)
+    handler(spark.createDataFrame(rows, schemas.LANDED_MESSAGES), 0)
+    assert not searched
+    # A later batch brings an earlier arrival of T3, which takes the stored one's place.
+    handler(spark.createDataFrame([(1, 1, dt.datetime(2024, 5, 1, 9), "T3", message(0, "T3", 50.0)[-1])], schemas.LANDED_MESSAGES), 1)
+    assert searched
+    current = handler.current_payments(spark).select("transaction_id", F.col("montant").cast("int")).collect()
+    assert sorted(map(tuple, current)) == [("T1", 10), ("T3", 50)]
